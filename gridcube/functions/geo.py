@@ -36,8 +36,8 @@ def into_frame(lon: Column | str, west: Column | str) -> Column:
 
 
 def decimal_text(text: Column | str, as_type: str = "double") -> Column:
-    """Trimmed text read as a finite decimal number, else null."""
-    t = F.trim(col_(text))
+    """Text without surrounding white space read as a decimal number, else null."""
+    t = F.regexp_replace(col_(text), r"^\s+|\s+$", "")
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast(as_type))
 
 

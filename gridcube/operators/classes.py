@@ -66,15 +66,23 @@ def quantile_breaks(day_cells: DataFrame, n: int = DEFAULT_CLASSES) -> DataFrame
     """Exact equal-frequency class limits: n per file, repeats kept.
 
     Break k is the value of rank ceil(k * N / n) among the N sorted valid
-    values, i.e. the smallest v with at least k * N / n values <= v.
+    values, i.e. the smallest v with at least k * N / n values <= v. Each
+    ranked value is expanded into the k that point at it, the integers in
+    (floor((r - 1) * n / N), floor(r * n / N)], so no join is needed.
     """
     v = valid_values(day_cells)
     w = Window.partitionBy("path").orderBy("value")
-    ranked = v.select("path", "value", F.row_number().over(w).alias("rank"))
-    sizes = v.groupBy("path").agg(F.count("*").alias("N"))
-    ks = sizes.select("path", "N", F.explode(F.sequence(F.lit(1), F.lit(n))).alias("k"))
-    ks = ks.withColumn("rank", F.expr(f"(CAST(k AS BIGINT) * N + {n - 1}) DIV {n}"))
-    out = ks.join(ranked, ["path", "rank"])
+    ranked = v.select(
+        "path",
+        "value",
+        F.row_number().over(w).cast("long").alias("r"),
+        F.count("*").over(Window.partitionBy("path")).alias("N"),
+    )
+    k_lo = F.expr(f"(r - 1) * {n} DIV N + 1")
+    k_hi = F.expr(f"r * {n} DIV N")
+    out = ranked.where(k_lo <= k_hi).select(
+        "path", "value", F.explode(F.sequence(k_lo, k_hi)).alias("k")
+    )
     return out.select("path", F.col("k").cast("int").alias("k"), F.col("value").cast("double").alias("break_value"))
 
 
@@ -83,9 +91,7 @@ def quantile_breaks_approx(
 ) -> DataFrame:
     """Approximate equal-frequency class limits from a one-pass quantile summary."""
     v = valid_values(day_cells)
-    fractions = F.transform(
-        F.sequence(F.lit(1), F.lit(n)), lambda k: k.cast("double") / lit_d(float(n))
-    )
+    fractions = F.lit([k / n for k in range(1, n + 1)])
     q = v.groupBy("path").agg(
         F.percentile_approx(F.col("value").cast("double"), fractions, accuracy).alias("q")
     )
@@ -149,31 +155,41 @@ def color_map(breaks: DataFrame, ramp_stops: DataFrame, ramp: str = DEFAULT_RAMP
 def class_of(cells: DataFrame, classes: DataFrame, keys: list[str]) -> DataFrame:
     """The lowest class whose upper limit is at or above each cell's value.
 
-    Cells and class limits of a file are merged into one ordering per file
-    (a cell sorts before a limit of equal value), and a running count of
-    the limits before each cell gives its class: no range join over the
-    classes. Cells with null values, or above the last limit, get null.
+    Cells and class limits of a file are merged into one ordering per file,
+    from high to low values with a limit sorting before a cell of equal
+    value (and equal limits from the highest class down), and each cell
+    takes the last limit seen before it: a running
+    window, with no range join and no join to the class table. Cells with
+    null values, or above the last limit, get class null and colour 0.
     """
+    key_types = {k: cells.schema[k].dataType for k in keys}
     c = cells.select(
-        "path", *keys, F.col("value").cast("double").alias("v"), F.lit(0).alias("kind")
+        "path",
+        *keys,
+        F.col("value").cast("double").alias("v"),
+        F.lit(0).alias("kind"),
+        F.lit(None).cast("int").alias("cid"),
+        F.lit(None).cast("long").alias("crgba"),
     )
     b = classes.select(
         "path",
-        *[F.lit(None).cast(cells.schema[k].dataType).alias(k) for k in keys],
+        *[F.lit(None).cast(t).alias(k) for k, t in key_types.items()],
         F.col("upper").alias("v"),
         F.lit(1).alias("kind"),
+        F.col("class_id").alias("cid"),
+        F.col("rgba").alias("crgba"),
     )
-    both = c.where(F.col("v").isNotNull()).unionByName(b)
-    w = Window.partitionBy("path").orderBy("v", "kind").rowsBetween(Window.unboundedPreceding, -1)
-    counted = both.withColumn("below", F.coalesce(F.sum("kind").over(w), F.lit(0).cast("long")))
-    n = classes.groupBy("path").agg(F.count("*").alias("n_classes"))
-    ranked = counted.where(F.col("kind") == 0).join(n, "path").select(
-        "path", *keys,
-        F.when(F.col("below") < F.col("n_classes"), (F.col("below") + 1).cast("int")).alias("class_id"),
+    both = c.unionByName(b)
+    w = Window.partitionBy("path").orderBy(
+        F.col("v").desc_nulls_first(), F.col("kind").desc(), F.col("cid").desc()
+    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    has_value = F.col("v").isNotNull()
+    class_id = F.when(has_value, F.last("cid", ignorenulls=True).over(w))
+    rgba = F.when(has_value, F.last("crgba", ignorenulls=True).over(w))
+    out = both.select("path", *keys, "kind", class_id.alias("class_id"), rgba.alias("rgba"))
+    return out.where(F.col("kind") == 0).select(
+        "path", *keys, "class_id", F.coalesce("rgba", F.lit(0).cast("long")).alias("rgba")
     )
-    out = cells.select("path", *keys).join(ranked, ["path", *keys], "left")
-    out = out.join(classes.select("path", "class_id", "rgba"), ["path", "class_id"], "left")
-    return out.select("path", *keys, "class_id", F.coalesce("rgba", F.lit(0).cast("long")).alias("rgba"))
 
 
 def colorize(day_cells: DataFrame, classes: DataFrame) -> DataFrame:

@@ -68,16 +68,53 @@ def curated_layout(curated: DataFrame) -> DataFrame:
     return curated.sortWithinPartitions("variable", "path", "t", "y", "x")
 
 
-def write_curated_cells(raw: Archive, location: str) -> Written:
-    """Write curated cells partitioned by variable and path, and quarantine."""
-    cur = cells.curate_cells(raw.grid_cells, raw.nc_variables, raw.nc_axes, by_day=True)
+def write_curated_cells(raw: Archive, location: str, grid_cells: DataFrame | None = None) -> Written:
+    """Write curated cells partitioned by variable and path, and quarantine.
+
+    ``grid_cells`` defaults to the archive's whole raw cell table.
+    """
+    raw_cells = raw.grid_cells if grid_cells is None else grid_cells
+    cur = cells.curate_cells(raw_cells, raw.nc_variables, raw.nc_axes, by_day=True)
     spark = raw.spark
     _write(curated_layout(cur), f"{location}/cells", ["variable", "path"])
-    _write(cells.quarantine_cells(raw.grid_cells, raw.nc_variables), f"{location}/quarantine")
+    _write(cells.quarantine_cells(raw_cells, raw.nc_variables), f"{location}/quarantine")
     table = spark.read.parquet(f"{location}/cells").select(*cells.CURATED_COLUMNS)
     return Written(table, spark.read.parquet(f"{location}/quarantine"))
 
 
+# Cut-off of the late-delivery merge: rows loaded before it form the stored
+# table, rows loaded at or after it are the update.
+LATE_CUTOFF = "2026-03-01T00:00:00Z"
+
+
+def upsert_late_cells(raw: Archive, location: str, cutoff: str = LATE_CUTOFF):
+    """Curate cells loaded before ``cutoff``, then upsert the later deliveries.
+
+    Returns the final table and the counts of inserted and replaced keys.
+    Rerunning with the same location changes nothing.
+    """
+    from gridcube.plans.upsert import upsert
+
+    spark = raw.spark
+    c = F.to_timestamp(F.lit(cutoff))
+    table = f"{location}/cells"
+    if not path_exists_marker(spark, f"{table}/_SUCCESS"):
+        write_curated_cells(raw, location, raw.grid_cells.where(F.col("loaded_at") < c))
+    late = raw.grid_cells.where(F.col("loaded_at") >= c)
+    update = cells.curate_cells(late, raw.nc_variables, raw.nc_axes)
+    counts = upsert(
+        spark, table, update, cells.CELL_KEY, ["variable", "path"], "loaded_at",
+        f"{location}/staging", spread=["t"],
+    )
+    return read_curated(spark, location), counts
+
+
+def path_exists_marker(spark: SparkSession, location: str) -> bool:
+    from gridcube.plans.upsert import path_exists
+
+    return path_exists(spark, location)
+
+
 def write_tiles(raw: Archive, location: str) -> Written:
     """Write the valid tiles table and the quarantined tiles with status."""
     _write(tiles.ingest_tiles(raw.grid_tiles, raw.nc_variables), f"{location}/tiles")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcube.operators import catalog, cells, coverage, points, tiles, windows, zonal
+from gridcube.operators import catalog, cells, classes, coverage, points, render, tiles, windows, zonal
 from gridcube.plans import jobs
 from gridcube.plans.workspace import Workspace
 from gridcube.session import fresh_location
@@ -311,3 +311,220 @@ def rotate180(spark: SparkSession, folder: str) -> DataFrame:
 def flip_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid tile mirrored left to right."""
     return tiles.flip_columns(Workspace(spark, folder).tiles)
+
+
+def tile_dump(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dump request, the first N tiles described."""
+    from gridcube.plans import report
+
+    return report.tile_dump(Workspace(spark, folder))
+
+
+# Colour classes ----------------------------------------------------------
+
+
+def _day(ws: Workspace, day: int) -> DataFrame:
+    return ws.selected.where(F.col("t") == day)
+
+
+def value_histogram(spark: SparkSession, folder: str, day: int = DEFAULT_DAY) -> DataFrame:
+    """Exact equal-width histogram of one day's valid values per file."""
+    return classes.value_histogram(_day(Workspace(spark, folder), day))
+
+
+def value_histogram_approx(spark: SparkSession, folder: str, day: int = DEFAULT_DAY) -> DataFrame:
+    """Merge-nearest-bins histogram sketch of one day's valid values per file."""
+    return classes.value_histogram_approx(_day(Workspace(spark, folder), day))
+
+
+def quantile_breaks(spark: SparkSession, folder: str, day: int = DEFAULT_DAY) -> DataFrame:
+    """Exact equal-frequency class limits of one day per file."""
+    return classes.quantile_breaks(_day(Workspace(spark, folder), day))
+
+
+def quantile_breaks_approx(spark: SparkSession, folder: str, day: int = DEFAULT_DAY) -> DataFrame:
+    """Approximate equal-frequency class limits of one day per file."""
+    return classes.quantile_breaks_approx(_day(Workspace(spark, folder), day))
+
+
+def color_map(spark: SparkSession, folder: str, day: int = DEFAULT_DAY) -> DataFrame:
+    """Colour classes from the blue-to-red ramp over each file's breaks."""
+    ws = Workspace(spark, folder)
+    return classes.color_map(classes.quantile_breaks(_day(ws, day)), ws.raw.ramp_stops)
+
+
+def colorize(spark: SparkSession, folder: str, day: int = DEFAULT_DAY) -> DataFrame:
+    """Class and colour of every cell of one day."""
+    ws = Workspace(spark, folder)
+    cells_of_day = _day(ws, day)
+    cmap = classes.color_map(classes.quantile_breaks(cells_of_day), ws.raw.ramp_stops)
+    return classes.colorize(cells_of_day, cmap)
+
+
+# Reports -----------------------------------------------------------------
+
+
+def request_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each request can run, or the first reason it cannot."""
+    from gridcube.plans import report
+
+    return report.request_status(Workspace(spark, folder))
+
+
+def region_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per report request and day: zone min, mean, max and point value.
+
+    Also writes the four series per request, the three day-0 images per
+    request and the status of every request below the session warehouse.
+    """
+    from gridcube.plans import report
+
+    ws = Workspace(spark, folder)
+    out = report.region_report(ws)
+    location = fresh_location(spark, "region_report")
+    status = report.request_status(ws)
+    status.write.mode("overwrite").parquet(f"{location}/status")
+    status = spark.read.parquet(f"{location}/status")
+    report.write_series(report.series_report(out), f"{location}/series")
+    render.write_images(spark, report.region_report_images(ws, status), f"{location}/images")
+    return out
+
+
+def series_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The four series of every report request, written one file per list."""
+    from gridcube.plans import report
+
+    series = report.series_report(report.region_report(Workspace(spark, folder)))
+    location = fresh_location(spark, "series")
+    report.write_series(series, location)
+    return spark.read.option("header", "true").schema(
+        "t int, value double, request_id bigint, series string"
+    ).csv(location).select("request_id", "series", "t", "value")
+
+
+def window_tiles(spark: SparkSession, folder: str) -> DataFrame:
+    """North-up window tile per report request and day."""
+    from gridcube.plans import report
+
+    return report.window_tiles(Workspace(spark, folder))
+
+
+def masked_window_tiles(spark: SparkSession, folder: str) -> DataFrame:
+    """North-up window tile per request and day, blanked outside the zone."""
+    from gridcube.plans import report
+
+    return report.window_tiles(Workspace(spark, folder), masked=True)
+
+
+def report_image_pixels(spark: SparkSession, folder: str) -> DataFrame:
+    """Colour of every pixel of each report's three day-0 images."""
+    from gridcube.plans import report
+
+    return report.report_image_pixels(Workspace(spark, folder))
+
+
+def region_report_images(spark: SparkSession, folder: str) -> DataFrame:
+    """Three PNG images of day 0 per report request."""
+    from gridcube.plans import report
+
+    return report.region_report_images(Workspace(spark, folder))
+
+
+def overview_image(spark: SparkSession, folder: str, day: int = DEFAULT_DAY) -> DataFrame:
+    """North-up PNG of one day per file, coloured by quantile classes."""
+    ws = Workspace(spark, folder)
+    cells_of_day = _day(ws, day)
+    cmap = classes.color_map(classes.quantile_breaks(cells_of_day), ws.raw.ramp_stops)
+    colored = classes.colorize(cells_of_day, cmap)
+    g = ws.regular_grids.select("path", "dlat", "dlon", "ny", "nx")
+    px = colored.join(g, "path").select(
+        "path",
+        F.when(F.col("dlat") > 0, F.col("ny") - 1 - F.col("y")).otherwise(F.col("y")).cast("int").alias("row"),
+        F.when(F.col("dlon") > 0, F.col("x")).otherwise(F.col("nx") - 1 - F.col("x")).cast("int").alias("col"),
+        "rgba",
+        F.col("nx").cast("int").alias("img_w"),
+        F.col("ny").cast("int").alias("img_h"),
+    )
+    imgs = render.render_png(px, ["path"], "img_w", "img_h")
+    return imgs.withColumn("t", F.lit(day))
+
+
+def render_png(spark: SparkSession, folder: str, day: int = DEFAULT_DAY) -> DataFrame:
+    """PNG of every zone window of one day, masked by its zone, per file."""
+    ws = Workspace(spark, folder)
+    cells_of_day = _day(ws, day)
+    cmap = classes.color_map(classes.quantile_breaks(cells_of_day), ws.raw.ramp_stops)
+    colored = classes.colorize(cells_of_day, cmap)
+    masked = zonal.mask_by_zone(ws.windows, ws.coverage("center"), colored.select(
+        "path", F.lit(day).alias("t"), "y", "x", F.col("rgba").alias("value")
+    ))
+    w = ws.windows.join(ws.regular_grids.select("path", "dlat", "dlon"), "path")
+    px = masked.join(w, ["zone_path", "ordinal", "path"]).where(
+        F.col("x").between(F.col("x_start"), F.col("x_stop"))
+    )
+    px = px.select(
+        "zone_path", "ordinal", "path", "x_start",
+        F.when(F.col("dlat") > 0, F.col("y_stop") - F.col("y")).otherwise(F.col("y") - F.col("y_start")).cast("int").alias("row"),
+        F.when(F.col("dlon") > 0, F.col("x") - F.col("x_start")).otherwise(F.col("x_stop") - F.col("x")).cast("int").alias("col"),
+        F.coalesce(F.col("value"), F.lit(0).cast("long")).alias("rgba"),
+        "n_cols", "n_rows",
+    )
+    return render.render_png(px, ["zone_path", "ordinal", "path", "x_start"], "n_cols", "n_rows")
+
+
+def write_images(spark: SparkSession, folder: str, day: int = DEFAULT_DAY) -> DataFrame:
+    """Write every file's overview PNG to a fresh folder; list what was written."""
+    imgs = render.image_names(overview_image(spark, folder, day), ["path"])
+    location = fresh_location(spark, "images")
+    render.write_images(spark, imgs, location)
+    return imgs.select("name", "width", "height", F.length("png").alias("n_bytes")).withColumn(
+        "folder", F.lit(location)
+    )
+
+
+# Late deliveries and streams -------------------------------------------
+
+
+def upsert_late_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated table of early deliveries, upserted in place with later ones."""
+    ws = Workspace(spark, folder)
+    table, _counts = jobs.upsert_late_cells(ws.raw, fresh_location(spark, "late_cells"))
+    return table
+
+
+def _source(folder: str, name: str) -> str:
+    """Stream source for a raw table: a glob matching exactly its Parquet
+    file or folder, since a file stream source needs a glob or a folder."""
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
+def ingest_cells_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated cells kept current by a stream over the raw cell files."""
+    from gridcube.streaming import ingest
+
+    ws = Workspace(spark, folder)
+    location = fresh_location(spark, "cells_stream")
+    ingest.ingest_cells_stream(spark, _source(folder, "grid_cells"), ws.raw.nc_variables, ws.raw.nc_axes, location)
+    return ingest.curated_table(spark, location)
+
+
+def describe_tiles_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Tile descriptions kept current by a stream over the raw tile files."""
+    from gridcube.streaming import ingest
+
+    ws = Workspace(spark, folder)
+    location = fresh_location(spark, "tiles_stream")
+    ingest.describe_tiles_stream(spark, _source(folder, "grid_tiles"), ws.raw.nc_variables, location)
+    return ingest.described_tiles(spark, location)
+
+
+def zonal_stats_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily zonal statistics kept current by a stream over the raw cells."""
+    from gridcube.streaming import ingest
+
+    ws = Workspace(spark, folder)
+    location = fresh_location(spark, "stats_stream")
+    ingest.zonal_stats_stream(
+        spark, _source(folder, "grid_cells"), ws.raw.nc_variables, ws.raw.nc_axes, ws.raw.zone_files, location
+    )
+    return ingest.stream_stats(spark, location)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcube.operators import catalog, cells, coverage, points, tiles, windows
+from gridcube.session import configure
 from gridcube.sources import zones as zone_source
 from gridcube.sources.tables import Archive
 
@@ -21,7 +22,7 @@ class Workspace:
     """Derived tables of the archive in ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+        self.spark = configure(spark)
         self.raw = Archive(spark, folder)
 
     @classmethod
@@ -67,6 +68,10 @@ class Workspace:
     def zones(self) -> DataFrame:
         return zone_source.read_zones(self.raw.zone_files)
 
+    @cached_property
+    def zones_quarantine(self) -> DataFrame:
+        return zone_source.zone_file_quarantine(self.raw.zone_files)
+
     @cached_property
     def first_zones(self) -> DataFrame:
         return zone_source.first_zone(self.zones)

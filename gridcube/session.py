@@ -26,10 +26,41 @@ REQUIRED_CONF = {
 WAREHOUSE_CONF = "gridcube.warehouse"
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Pandas UDFs and the image writer run in executor-side Python processes;
+    the package is zipped once per application and sent with ``addPyFile``.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    base = os.path.dirname(pkg)
+    fd, archive = tempfile.mkstemp(prefix="gridcube-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _dirs, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(root, f)
+                    z.write(full, os.path.relpath(full, base))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the SQL settings the operators assume; return the session."""
+    """Apply the SQL settings the operators assume and ship the package."""
     for key, value in REQUIRED_CONF.items():
         spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
@@ -53,11 +84,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def warehouse_root(spark: SparkSession) -> str:
-    """Shared folder under which jobs write their tables."""
+    """Shared folder under which jobs write their tables.
+
+    In order: the ``gridcube.warehouse`` setting, the checkpoint folder,
+    then the session's SQL warehouse folder.
+    """
     root = spark.conf.get(WAREHOUSE_CONF, None)
     if root:
         return root.rstrip("/")
-    return checkpoint_root(spark) + "/gridcube-tables"
+    ckpt = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if ckpt:
+        return ckpt.rstrip("/") + "/gridcube-tables"
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/gridcube-tables"
 
 
 def fresh_location(spark: SparkSession, name: str) -> str:
