@@ -57,8 +57,8 @@ def quarantine_reason() -> F.Column:
     )
 
 
-def _checked(grid_cells: DataFrame, nc_variables: DataFrame) -> DataFrame:
-    h = headers(nc_variables).withColumn("has_header", F.lit(True))
+def _checked(grid_cells: DataFrame, nc_variables: DataFrame, header_table: DataFrame | None = None) -> DataFrame:
+    h = (headers(nc_variables) if header_table is None else header_table).withColumn("has_header", F.lit(True))
     return grid_cells.join(h, ["path", "variable"], "left").withColumn(
         "reason", quarantine_reason()
     )
@@ -101,6 +101,7 @@ def curate_cells(
     nc_variables: DataFrame,
     nc_axes: DataFrame,
     by_day: bool = False,
+    header_table: DataFrame | None = None,
 ) -> DataFrame:
     """The curated cells: valid keys only, latest delivery, nulls, centres.
 
@@ -109,7 +110,7 @@ def curate_cells(
     aggregation, so one shuffle gives both the result and a write layout
     with one file-day per task.
     """
-    checked = _checked(grid_cells, nc_variables).where(F.col("reason").isNull())
+    checked = _checked(grid_cells, nc_variables, header_table).where(F.col("reason").isNull())
     cleaned = checked.withColumn("value", clean_value("value", "fill_value"))
     cleaned = cleaned.select(*CELL_KEY, "value", "loaded_at")
     if by_day:

@@ -109,6 +109,35 @@ def ramp_table(ramp_stops: DataFrame, ramp: str) -> DataFrame:
     )
 
 
+def ramp_color(p: F.Column, stops: F.Column) -> F.Column:
+    """Packed 0xRRGGBBAA colour at position ``p`` in [0, 1] of a ramp.
+
+    Each channel is interpolated linearly between the two stops whose
+    positions bracket ``p`` and rounded to the nearest integer, halves up.
+    Returns a struct of red, green, blue, alpha and rgba.
+    """
+    below = F.filter(stops, lambda s: s["position"] <= p)
+    above = F.filter(stops, lambda s: s["position"] > p)
+    s0 = F.coalesce(F.get(below, F.size(below) - 1), F.get(stops, 0))
+    s1 = F.coalesce(F.get(above, 0), s0)
+    span = s1["position"] - s0["position"]
+    frac = F.when(span > 0, (p - s0["position"]) / span).otherwise(lit_d(0.0))
+
+    def channel(c: str) -> F.Column:
+        a = s0[c].cast("double")
+        z = s1[c].cast("double")
+        return F.floor(a + frac * (z - a) + lit_d(0.5)).cast("int")
+
+    r, g, b, a = channel("red"), channel("green"), channel("blue"), channel("alpha")
+    rgba = r.cast("long") * 16777216 + g.cast("long") * 65536 + b.cast("long") * 256 + a.cast("long")
+    return F.struct(r.alias("red"), g.alias("green"), b.alias("blue"), a.alias("alpha"), rgba.alias("rgba"))
+
+
+def class_position(k: F.Column, n: F.Column) -> F.Column:
+    """Position (k - 1) / (n - 1) of class k of n on the ramp; 0 when n = 1."""
+    return F.when(n == 1, lit_d(0.0)).otherwise((k - 1).cast("double") / (n - 1).cast("double"))
+
+
 def color_map(breaks: DataFrame, ramp_stops: DataFrame, ramp: str = DEFAULT_RAMP) -> DataFrame:
     """One colour class per break, the ramp spread linearly over class positions."""
     n_per = breaks.groupBy("path").agg(F.max("k").alias("n"))
@@ -118,38 +147,49 @@ def color_map(breaks: DataFrame, ramp_stops: DataFrame, ramp: str = DEFAULT_RAMP
         F.col("k").alias("class_id"),
         F.lag("break_value").over(w).alias("lower"),
         F.col("break_value").alias("upper"),
-        F.when(F.col("n") == 1, lit_d(0.0))
-        .otherwise((F.col("k") - 1).cast("double") / (F.col("n") - 1).cast("double"))
-        .alias("p"),
+        class_position(F.col("k"), F.col("n")).alias("p"),
         F.lit(ramp).alias("ramp"),
     )
     b = b.join(F.broadcast(ramp_table(ramp_stops, ramp)), "ramp")
-    p = F.col("p")
-    below = F.filter("stops", lambda s: s["position"] <= p)
-    above = F.filter("stops", lambda s: s["position"] > p)
-    lo_stop = F.coalesce(F.get(below, F.size(below) - 1), F.get(F.col("stops"), 0))
-    hi_stop = F.coalesce(F.get(above, 0), lo_stop)
-    b = b.withColumns({"s0": lo_stop, "s1": hi_stop})
-    span = F.col("s1.position") - F.col("s0.position")
-    frac = F.when(span > 0, (p - F.col("s0.position")) / span).otherwise(lit_d(0.0))
+    c = b.select("path", "class_id", "lower", "upper", ramp_color(F.col("p"), F.col("stops")).alias("c"))
+    return c.select("path", "class_id", "lower", "upper", "c.red", "c.green", "c.blue", "c.alpha", "c.rgba")
 
-    def channel(c: str) -> F.Column:
-        a = F.col(f"s0.{c}").cast("double")
-        z = F.col(f"s1.{c}").cast("double")
-        return F.floor(a + frac * (z - a) + lit_d(0.5)).cast("int")
 
-    out = b.select(
-        "path", "class_id", "lower", "upper",
-        channel("red").alias("red"), channel("green").alias("green"),
-        channel("blue").alias("blue"), channel("alpha").alias("alpha"),
+def quantile_colors(
+    day_cells: DataFrame,
+    ramp_stops: DataFrame,
+    keys: list[str],
+    n: int = DEFAULT_CLASSES,
+    ramp: str = DEFAULT_RAMP,
+) -> DataFrame:
+    """Class and colour of each cell under the quantile classes of its own day.
+
+    With N valid values in a file-day and c of them strictly below a cell's
+    value, the lowest break at or above the value is break
+    floor(c * n / N) + 1, since break k has rank ceil(k * N / n). So the
+    class follows from the cell's rank and its colour from the class
+    position: the n classes are never materialised. Equal to colouring with
+    ``color_map`` of ``quantile_breaks`` of the same cells.
+    """
+    valid = day_cells.where(F.col("value").isNotNull())
+    w = Window.partitionBy("path").orderBy("value")
+    ranked = valid.select(
+        "path",
+        *keys,
+        (F.rank().over(w) - 1).cast("long").alias("c"),
+        F.count("*").over(Window.partitionBy("path")).alias("N"),
     )
-    rgba = (
-        F.col("red").cast("long") * 16777216
-        + F.col("green").cast("long") * 65536
-        + F.col("blue").cast("long") * 256
-        + F.col("alpha").cast("long")
+    k = (F.floor(F.col("c") * F.lit(n) / F.col("N")) + 1).cast("int")
+    ranked = ranked.withColumn("class_id", k).withColumn("ramp", F.lit(ramp))
+    ranked = ranked.join(F.broadcast(ramp_table(ramp_stops, ramp)), "ramp")
+    colored = ranked.select(
+        "path",
+        *keys,
+        "class_id",
+        ramp_color(class_position(F.col("class_id"), F.lit(n)), F.col("stops"))["rgba"].alias("rgba"),
     )
-    return out.withColumn("rgba", rgba)
+    out = day_cells.select("path", *keys).join(colored, ["path", *keys], "left")
+    return out.select("path", *keys, "class_id", F.coalesce("rgba", F.lit(0).cast("long")).alias("rgba"))
 
 
 def class_of(cells: DataFrame, classes: DataFrame, keys: list[str]) -> DataFrame:

@@ -356,9 +356,7 @@ def color_map(spark: SparkSession, folder: str, day: int = DEFAULT_DAY) -> DataF
 def colorize(spark: SparkSession, folder: str, day: int = DEFAULT_DAY) -> DataFrame:
     """Class and colour of every cell of one day."""
     ws = Workspace(spark, folder)
-    cells_of_day = _day(ws, day)
-    cmap = classes.color_map(classes.quantile_breaks(cells_of_day), ws.raw.ramp_stops)
-    return classes.colorize(cells_of_day, cmap)
+    return classes.quantile_colors(_day(ws, day), ws.raw.ramp_stops, ["y", "x"])
 
 
 # Reports -----------------------------------------------------------------
@@ -368,7 +366,7 @@ def request_status(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each request can run, or the first reason it cannot."""
     from gridcube.plans import report
 
-    return report.request_status(Workspace(spark, folder))
+    return Workspace(spark, folder).status
 
 
 def region_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -382,11 +380,9 @@ def region_report(spark: SparkSession, folder: str) -> DataFrame:
     ws = Workspace(spark, folder)
     out = report.region_report(ws)
     location = fresh_location(spark, "region_report")
-    status = report.request_status(ws)
-    status.write.mode("overwrite").parquet(f"{location}/status")
-    status = spark.read.parquet(f"{location}/status")
+    ws.status.write.mode("overwrite").parquet(f"{location}/status")
     report.write_series(report.series_report(out), f"{location}/series")
-    render.write_images(spark, report.region_report_images(ws, status), f"{location}/images")
+    render.write_images(spark, report.region_report_images(ws), f"{location}/images")
     return out
 
 
@@ -433,9 +429,7 @@ def region_report_images(spark: SparkSession, folder: str) -> DataFrame:
 def overview_image(spark: SparkSession, folder: str, day: int = DEFAULT_DAY) -> DataFrame:
     """North-up PNG of one day per file, coloured by quantile classes."""
     ws = Workspace(spark, folder)
-    cells_of_day = _day(ws, day)
-    cmap = classes.color_map(classes.quantile_breaks(cells_of_day), ws.raw.ramp_stops)
-    colored = classes.colorize(cells_of_day, cmap)
+    colored = classes.quantile_colors(_day(ws, day), ws.raw.ramp_stops, ["y", "x"])
     g = ws.regular_grids.select("path", "dlat", "dlon", "ny", "nx")
     px = colored.join(g, "path").select(
         "path",
@@ -452,9 +446,7 @@ def overview_image(spark: SparkSession, folder: str, day: int = DEFAULT_DAY) ->
 def render_png(spark: SparkSession, folder: str, day: int = DEFAULT_DAY) -> DataFrame:
     """PNG of every zone window of one day, masked by its zone, per file."""
     ws = Workspace(spark, folder)
-    cells_of_day = _day(ws, day)
-    cmap = classes.color_map(classes.quantile_breaks(cells_of_day), ws.raw.ramp_stops)
-    colored = classes.colorize(cells_of_day, cmap)
+    colored = classes.quantile_colors(_day(ws, day), ws.raw.ramp_stops, ["y", "x"])
     masked = zonal.mask_by_zone(ws.windows, ws.coverage("center"), colored.select(
         "path", F.lit(day).alias("t"), "y", "x", F.col("rgba").alias("value")
     ))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gridcube.operators import classes, coverage, points, render, windows, zonal
 from gridcube.operators.tiles import scatter
 from gridcube.plans.workspace import Workspace
+from gridcube.session import materialize_small
 
 REPORT = "report"
 DUMP = "dump"
@@ -68,7 +69,8 @@ def _report_requests(ws: Workspace) -> DataFrame:
     known = ws.selection.select("path")
     regular = ws.regular_grids.select("path")
     fz = ws.first_zones.select("zone_path", "ordinal")
-    return r.join(known, "path", "left_semi").join(regular, "path", "left_semi").join(fz, "zone_path")
+    out = r.join(known, "path", "left_semi").join(regular, "path", "left_semi").join(fz, "zone_path")
+    return materialize_small(out)
 
 
 def _requested_zones(ws: Workspace, req: DataFrame) -> DataFrame:
@@ -82,9 +84,9 @@ def _requested_grids(ws: Workspace, req: DataFrame) -> DataFrame:
 
 def _pair_coverage(ws: Workspace, req: DataFrame) -> DataFrame:
     """Centre coverage of each distinct requested (zone, file) pair."""
-    cov = coverage.zone_coverage(_requested_zones(ws, req), _requested_grids(ws, req), ws.raw.nc_axes, "center")
+    cov = coverage.zone_coverage(_requested_zones(ws, req), _requested_grids(ws, req), ws.axes, "center")
     pairs = req.select("zone_path", "ordinal", "path").distinct()
-    return cov.join(pairs, ["zone_path", "ordinal", "path"], "left_semi")
+    return materialize_small(cov.join(pairs, ["zone_path", "ordinal", "path"], "left_semi"))
 
 
 def _requested_cells(ws: Workspace, req: DataFrame) -> DataFrame:
@@ -161,7 +163,7 @@ def write_series(series: DataFrame, location: str) -> None:
 
 def _tile_requests(ws: Workspace, status: DataFrame | None = None) -> DataFrame:
     """Report requests that can produce window tiles (status ok, bad_point, off_grid)."""
-    status = status if status is not None else request_status(ws)
+    status = status if status is not None else ws.status
     keep = status.where(F.col("status").isin("ok", "bad_point", "off_grid")).select("request_id")
     return _report_requests(ws).join(keep, "request_id", "left_semi")
 
@@ -170,7 +172,7 @@ def _request_windows(ws: Workspace, req: DataFrame) -> DataFrame:
     env = windows.zone_envelope(_requested_zones(ws, req))
     w = windows.envelope_to_window(env, _requested_grids(ws, req))
     pairs = req.select("zone_path", "ordinal", "path").distinct()
-    return w.join(pairs, ["zone_path", "ordinal", "path"], "left_semi")
+    return materialize_small(w.join(pairs, ["zone_path", "ordinal", "path"], "left_semi"))
 
 
 def _oriented(cells: DataFrame, wins: DataFrame, grids: DataFrame) -> DataFrame:
@@ -240,10 +242,9 @@ def report_image_pixels(
     """Colour of every pixel of each request's whole, clipped and masked image."""
     req = _tile_requests(ws, status)
     cells = _requested_cells(ws, req).where(F.col("t") == day)
-    files = req.select("path").distinct()
-    day_cells = ws.selected.where(F.col("t") == day).join(files, "path", "left_semi")
-    cmap = classes.color_map(classes.quantile_breaks(day_cells, n), ws.raw.ramp_stops, ramp)
-    colored = classes.class_of(cells, cmap, ["y", "x"]).select("path", "y", "x", "rgba")
+    colored = classes.quantile_colors(cells, ws.raw.ramp_stops, ["y", "x"], n, ramp).select(
+        "path", "y", "x", "rgba"
+    )
 
     g = ws.regular_grids.select("path", "dlat", "dlon", "ny", "nx")
     whole = colored.join(g, "path").select(

@@ -1,8 +1,10 @@
 """Derived tables of one archive, built lazily and shared between operators.
 
-Nothing here runs a Spark job by itself: each property is a DataFrame plan
-over the raw tables, created on first use. Plans that appear twice in one
-query are deduplicated by Spark's exchange reuse.
+Each property is created on first use. Small derived tables (headers,
+grids, zones, windows, coverage, requests) are computed once and reused
+(``materialize_small``), which keeps query plans short; the cell tables
+stay lazy plans over the raw files, so filters and column pruning reach the
+Parquet scan.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcube.operators import catalog, cells, coverage, points, tiles, windows
-from gridcube.session import configure
+from gridcube.session import configure, materialize_small
 from gridcube.sources import zones as zone_source
 from gridcube.sources.tables import Archive
 
@@ -24,6 +26,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = configure(spark)
         self.raw = Archive(spark, folder)
+        self._coverage: dict[str, DataFrame] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, folder: str) -> "Workspace":
@@ -56,7 +59,9 @@ class Workspace:
     # Cells -------------------------------------------------------------
     @cached_property
     def curated(self) -> DataFrame:
-        return cells.curate_cells(self.raw.grid_cells, self.raw.nc_variables, self.raw.nc_axes)
+        return cells.curate_cells(
+            self.raw.grid_cells, self.raw.nc_variables, self.axes, header_table=self.headers
+        )
 
     @cached_property
     def selected(self) -> DataFrame:
@@ -66,7 +71,7 @@ class Workspace:
     # Zones -------------------------------------------------------------
     @cached_property
     def zones(self) -> DataFrame:
-        return zone_source.read_zones(self.raw.zone_files)
+        return materialize_small(zone_source.read_zones(self.raw.zone_files))
 
     @cached_property
     def zones_quarantine(self) -> DataFrame:
@@ -82,12 +87,23 @@ class Workspace:
 
     @cached_property
     def windows(self) -> DataFrame:
-        return windows.envelope_to_window(self.envelopes, self.regular_grids)
+        return materialize_small(windows.envelope_to_window(self.envelopes, self.regular_grids))
 
     def coverage(self, registration: str = "center") -> DataFrame:
-        return coverage.zone_coverage(
-            self.zones, self.regular_grids, self.raw.nc_axes, registration
-        )
+        if registration not in self._coverage:
+            self._coverage[registration] = materialize_small(
+                coverage.zone_coverage(self.zones, self.regular_grids, self.axes, registration)
+            )
+        return self._coverage[registration]
+
+    @cached_property
+    def axes(self) -> DataFrame:
+        """Axis coordinates, one row per (path, axis, idx)."""
+        return catalog.distinct_axes(self.raw.nc_axes)
+
+    @cached_property
+    def headers(self) -> DataFrame:
+        return catalog.headers(self.raw.nc_variables)
 
     # Requests ----------------------------------------------------------
     @cached_property
@@ -100,7 +116,14 @@ class Workspace:
 
     @cached_property
     def nearest(self) -> DataFrame:
-        return points.nearest_cell(self.points, self.raw.run_requests, self.grids, self.raw.nc_axes)
+        return materialize_small(points.nearest_cell(self.points, self.raw.run_requests, self.grids, self.axes))
+
+    @cached_property
+    def status(self) -> DataFrame:
+        """Whether each request can run, or the first reason it cannot."""
+        from gridcube.plans import report
+
+        return materialize_small(report.request_status(self))
 
     # Tiles -------------------------------------------------------------
     @cached_property

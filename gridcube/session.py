@@ -113,6 +113,23 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize_small(df: DataFrame) -> DataFrame:
+    """Compute a small derived table once and reuse it.
+
+    With a checkpoint folder named by the session the table is checkpointed
+    there, which also cuts its lineage; otherwise it is persisted (memory,
+    then disk), and lost blocks are recomputed from the lineage. Meant for
+    header, zone and request tables, never for cells.
+    """
+    from pyspark import StorageLevel
+
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    out = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out.count()
+    return out
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Hint a broadcast of ``df`` only when it has at most ``max_rows`` rows.
 
