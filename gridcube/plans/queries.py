@@ -372,27 +372,29 @@ def request_status(spark: SparkSession, folder: str) -> DataFrame:
 def region_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per report request and day: zone min, mean, max and point value.
 
-    Also writes the four series per request, the three day-0 images per
-    request and the status of every request below the session warehouse.
+    The report is written once below the session warehouse and read back;
+    from that stored table the job also writes the four series per request,
+    and it writes the three day-0 images per request and the status of
+    every request.
     """
     from gridcube.plans import report
 
     ws = Workspace(spark, folder)
-    out = report.region_report(ws)
     location = fresh_location(spark, "region_report")
+    report.region_report(ws).write.mode("overwrite").parquet(f"{location}/report")
+    stored = spark.read.parquet(f"{location}/report")
+    report.write_series(report.series_report(stored), f"{location}/series")
     ws.status.write.mode("overwrite").parquet(f"{location}/status")
-    report.write_series(report.series_report(out), f"{location}/series")
     render.write_images(spark, report.region_report_images(ws), f"{location}/images")
-    return out
+    return stored
 
 
 def series_report(spark: SparkSession, folder: str) -> DataFrame:
     """The four series of every report request, written one file per list."""
     from gridcube.plans import report
 
-    series = report.series_report(report.region_report(Workspace(spark, folder)))
     location = fresh_location(spark, "series")
-    report.write_series(series, location)
+    report.write_series(report.series_report(report.region_report(Workspace(spark, folder))), location)
     return spark.read.option("header", "true").schema(
         "t int, value double, request_id bigint, series string"
     ).csv(location).select("request_id", "series", "t", "value")
