@@ -27,8 +27,11 @@ def latest_delivery(cells: DataFrame, extra: list[str] | None = None) -> DataFra
     """
     extra = extra or []
     keys = CELL_KEY + extra
-    latest = cells.groupBy(*keys).agg(F.max(F.struct("loaded_at", "value")).alias("m"))
-    return latest.select(*keys, F.col("m.value").alias("value"), F.col("m.loaded_at").alias("loaded_at"))
+    # max_by keeps fixed-width buffers, so this stays a hash aggregate with
+    # map-side partial aggregation.
+    return cells.groupBy(*keys).agg(
+        F.max_by("value", "loaded_at").alias("value"), F.max("loaded_at").alias("loaded_at")
+    )
 
 
 def with_header(cells: DataFrame, nc_variables: DataFrame, how: str = "left") -> DataFrame:
@@ -129,10 +132,10 @@ def late_corrections(grid_cells: DataFrame) -> DataFrame:
     per_load = grid_cells.groupBy(*CELL_KEY, "loaded_at").agg(F.first("value").alias("value"))
     agg = per_load.groupBy(*CELL_KEY).agg(
         F.count("*").alias("n_deliveries"),
-        F.min(F.struct("loaded_at", "value")).alias("first"),
-        F.max(F.struct("loaded_at", "value")).alias("final"),
+        F.min_by("value", "loaded_at").alias("first_value"),
+        F.max_by("value", "loaded_at").alias("final_value"),
     )
-    f, g = F.col("first.value"), F.col("final.value")
+    f, g = F.col("first_value"), F.col("final_value")
     same = (F.isnan(f) & F.isnan(g)) | (~F.isnan(f) & ~F.isnan(g) & (f == g))
     return agg.where(F.col("n_deliveries") >= 2).select(
         *CELL_KEY,
