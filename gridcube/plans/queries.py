@@ -372,15 +372,23 @@ def request_status(spark: SparkSession, folder: str) -> DataFrame:
 def region_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per report request and day: zone min, mean, max and point value.
 
-    The report is written once below the session warehouse and read back;
-    from that stored table the job also writes the four series per request,
-    and it writes the three day-0 images per request and the status of
-    every request.
+    The requested files' cells are curated once into a stored table, from
+    which the report is computed, written below the session warehouse and
+    read back; from the stored report the job writes the four series per
+    request, and it also writes the three day-0 images per request and the
+    status of every request.
     """
     from gridcube.plans import report
 
     ws = Workspace(spark, folder)
     location = fresh_location(spark, "region_report")
+    # Curate the requested files' cells once; the series, point values and
+    # images all read this stored table.
+    requested = ws.requests.where(F.col("program") == report.REPORT).select(F.col("nc_path").alias("path"))
+    ws.selected.join(requested.distinct(), "path", "left_semi").write.mode("overwrite").parquet(
+        f"{location}/cells"
+    )
+    ws.use_curated(spark.read.parquet(f"{location}/cells"))
     report.region_report(ws).write.mode("overwrite").parquet(f"{location}/report")
     stored = spark.read.parquet(f"{location}/report")
     report.write_series(report.series_report(stored), f"{location}/series")

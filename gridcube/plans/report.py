@@ -61,8 +61,20 @@ def request_status(ws: Workspace) -> DataFrame:
     return j.select("request_id", "program", status.alias("status"))
 
 
+def _memo(ws: Workspace, key: str, build):
+    """Build a request-scoped table once per workspace."""
+    memo = ws.__dict__.setdefault("_report_memo", {})
+    if key not in memo:
+        memo[key] = build()
+    return memo[key]
+
+
 def _report_requests(ws: Workspace) -> DataFrame:
     """Report requests with a known regular file and a first polygon."""
+    return _memo(ws, "requests", lambda: _build_report_requests(ws))
+
+
+def _build_report_requests(ws: Workspace) -> DataFrame:
     r = ws.requests.where(F.col("program") == REPORT).select(
         "request_id", F.col("nc_path").alias("path"), F.col("zones_path").alias("zone_path")
     )
@@ -84,6 +96,12 @@ def _requested_grids(ws: Workspace, req: DataFrame) -> DataFrame:
 
 def _pair_coverage(ws: Workspace, req: DataFrame) -> DataFrame:
     """Centre coverage of each distinct requested (zone, file) pair."""
+    every = _memo(ws, "coverage", lambda: _build_pair_coverage(ws, _report_requests(ws)))
+    pairs = req.select("zone_path", "ordinal", "path").distinct()
+    return every.join(pairs, ["zone_path", "ordinal", "path"], "left_semi")
+
+
+def _build_pair_coverage(ws: Workspace, req: DataFrame) -> DataFrame:
     cov = coverage.zone_coverage(_requested_zones(ws, req), _requested_grids(ws, req), ws.axes, "center")
     pairs = req.select("zone_path", "ordinal", "path").distinct()
     return materialize_small(cov.join(pairs, ["zone_path", "ordinal", "path"], "left_semi"))
@@ -163,12 +181,23 @@ def write_series(series: DataFrame, location: str) -> None:
 
 def _tile_requests(ws: Workspace, status: DataFrame | None = None) -> DataFrame:
     """Report requests that can produce window tiles (status ok, bad_point, off_grid)."""
-    status = status if status is not None else ws.status
+    if status is None:
+        return _memo(ws, "tile_requests", lambda: _build_tile_requests(ws, ws.status))
+    return _build_tile_requests(ws, status)
+
+
+def _build_tile_requests(ws: Workspace, status: DataFrame) -> DataFrame:
     keep = status.where(F.col("status").isin("ok", "bad_point", "off_grid")).select("request_id")
-    return _report_requests(ws).join(keep, "request_id", "left_semi")
+    return materialize_small(_report_requests(ws).join(keep, "request_id", "left_semi"))
 
 
 def _request_windows(ws: Workspace, req: DataFrame) -> DataFrame:
+    every = _memo(ws, "windows", lambda: _build_request_windows(ws, _report_requests(ws)))
+    pairs = req.select("zone_path", "ordinal", "path").distinct()
+    return every.join(pairs, ["zone_path", "ordinal", "path"], "left_semi")
+
+
+def _build_request_windows(ws: Workspace, req: DataFrame) -> DataFrame:
     env = windows.zone_envelope(_requested_zones(ws, req))
     w = windows.envelope_to_window(env, _requested_grids(ws, req))
     pairs = req.select("zone_path", "ordinal", "path").distinct()

@@ -63,6 +63,11 @@ class Workspace:
             self.raw.grid_cells, self.raw.nc_variables, self.axes, header_table=self.headers
         )
 
+    def use_curated(self, table: DataFrame) -> None:
+        """Take curated cells from a stored table from now on."""
+        self.__dict__["curated"] = table.select(*cells.CURATED_COLUMNS)
+        self.__dict__.pop("selected", None)
+
     @cached_property
     def selected(self) -> DataFrame:
         """Curated cells of each file's selected data variable."""

@@ -11,14 +11,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# SQL settings every job relies on. ANSI mode stays on; the operators use
-# try_* functions where input may be malformed.
+# SQL settings the jobs rely on: adaptive execution coalesces small shuffle
+# partitions and splits skewed join partitions at run time. ANSI mode stays
+# on; the operators use try_* functions where input may be malformed.
 REQUIRED_CONF = {
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.python.filterPushdown.enabled": "true",
 }
 
 # Session setting naming a shared folder for written tables. When unset,
