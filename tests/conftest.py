@@ -51,6 +51,11 @@ def small():
     return os.path.join(data_dir(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def medium():
+    return os.path.join(data_dir(), "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def odd():
     return os.path.join(data_dir(), "odd")
