@@ -77,14 +77,18 @@ def zone_coverage(
     grids: DataFrame,
     nc_axes: DataFrame,
     registration: str = "center",
+    windows: DataFrame | None = None,
 ) -> DataFrame:
     """Cells (y, x) of each regular grid whose test point is inside each zone.
 
     ``registration='center'`` tests the cell centre; ``'shifted'`` tests a
     point one longitude step east and half a latitude step north of it.
+    ``windows``, when given, are the zones' windows for that registration
+    (with their ``turns``), so they are not computed again.
     """
     grids = grids.where(F.col("regular"))
-    windows = envelope_to_window(zone_envelope(zones), grids, registration)
+    if windows is None:
+        windows = envelope_to_window(zone_envelope(zones), grids, registration)
     g = grids.select("path", "lat0", "dlat", "lon0", "dlon")
     ox, oy = _offsets(registration)
     win = windows.join(g, "path").select(

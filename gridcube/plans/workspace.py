@@ -96,8 +96,9 @@ class Workspace:
 
     def coverage(self, registration: str = "center") -> DataFrame:
         if registration not in self._coverage:
+            known = self.windows if registration == "center" else None
             self._coverage[registration] = materialize_small(
-                coverage.zone_coverage(self.zones, self.regular_grids, self.axes, registration)
+                coverage.zone_coverage(self.zones, self.regular_grids, self.axes, registration, known)
             )
         return self._coverage[registration]
 

@@ -122,11 +122,14 @@ def materialize_small(df: DataFrame) -> DataFrame:
     """
     from pyspark import StorageLevel
 
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
+        # The checkpoint is written from the cached blocks, not recomputed.
+        out = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return out
+    cached.count()
+    return cached
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
