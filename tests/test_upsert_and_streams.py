@@ -63,3 +63,14 @@ def test_tile_stream_matches_batch(spark, small, scratch):
     out = os.path.join(scratch, "out")
     ingest.describe_tiles_stream(spark, src, raw.nc_variables, out, max_files=2)
     assert compare_rows(ingest.described_tiles(spark, out), small, DESCRIBE_TILES_SQL) == []
+
+
+def test_curated_write_rerun_leaves_same_table(spark, small, scratch):
+    raw = Archive(spark, small)
+    first = jobs.write_curated_cells(raw, scratch).table
+    n_first = first.count()
+    again = jobs.write_curated_cells(raw, scratch)
+    assert again.table.count() == n_first
+    assert compare_rows(again.table, small, INGEST_CELLS_SQL) == []
+    reasons = {r["reason"] for r in again.quarantine.select("reason").distinct().collect()}
+    assert reasons <= {"no_header", "outside_shape"}
