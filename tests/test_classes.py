@@ -77,3 +77,15 @@ def test_rank_colouring_equals_class_lookup(spark):
     ranked = classes.quantile_colors(d, stops, ["y", "x"], N_CLASSES, "r")
     assert {(r["path"], r["y"], r["x"]): (r["class_id"], r["rgba"]) for r in ranked.collect()} == looked_up
     assert looked_up[("a", 99, 99)] == (None, 0)
+
+
+def test_approx_breaks_rank_error_with_many_classes(spark):
+    d = day_cells(spark, seed=11)
+    n = 4096
+    vals = values(d)
+    for r in classes.quantile_breaks_approx(d, n).where("k % 97 = 1").collect():
+        v = vals[r["path"]]
+        lo = sum(1 for x in v if x < r["break_value"]) + 1
+        hi = sum(1 for x in v if x <= r["break_value"])
+        target = r["k"] * len(v) / n
+        assert max(lo - target, target - hi, 0) <= 0.001 * len(v) + 1
