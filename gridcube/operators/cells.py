@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcube.functions.geo import clean_value, is_missing, signed_lon
+from gridcube.functions.geo import clean_value, signed_lon
 from gridcube.operators.catalog import distinct_axes, headers
 
 CELL_KEY = ["path", "variable", "t", "y", "x"]

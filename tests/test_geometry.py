@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from gridcube.operators import catalog, coverage, points, windows
 from gridcube.sources import zones as zone_source

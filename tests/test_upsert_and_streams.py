@@ -6,7 +6,6 @@ import os
 import shutil
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from compare import compare_rows
 from gridcube.plans import jobs
