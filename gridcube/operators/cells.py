@@ -34,11 +34,6 @@ def latest_delivery(cells: DataFrame, extra: list[str] | None = None) -> DataFra
     )
 
 
-def with_header(cells: DataFrame, nc_variables: DataFrame, how: str = "left") -> DataFrame:
-    """Attach the declared shape and fill value of each cell's variable."""
-    return cells.join(headers(nc_variables), ["path", "variable"], how)
-
-
 def inside_shape() -> F.Column:
     """True when (t, y, x) lies inside the declared (time, lat, lon) shape."""
     t, y, x = F.col("t"), F.col("y"), F.col("x")

@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from gridcube.operators.catalog import grid_catalog
 
-TILE_COLUMNS = ["path", "t", "n_rows", "n_cols", "pixels"]
-
 # Default number of tiles read by a dump request.
 DEFAULT_DUMP_TILES = 7
 

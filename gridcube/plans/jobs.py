@@ -128,8 +128,3 @@ def write_tiles(raw: Archive, location: str) -> Written:
 def read_curated(spark: SparkSession, location: str) -> DataFrame:
     """Curated cells previously written by ``write_curated_cells``."""
     return spark.read.parquet(f"{location}/cells").select(*cells.CURATED_COLUMNS)
-
-
-def curated_counts(table: DataFrame) -> DataFrame:
-    """Rows per file and variable of a curated table (one small aggregate)."""
-    return table.groupBy("path", "variable").agg(F.count("*").alias("n_cells"))

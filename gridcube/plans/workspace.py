@@ -28,10 +28,6 @@ class Workspace:
         self.raw = Archive(spark, folder)
         self._coverage: dict[str, DataFrame] = {}
 
-    @classmethod
-    def of(cls, spark: SparkSession, folder: str) -> "Workspace":
-        return cls(spark, folder)
-
     # Headers -----------------------------------------------------------
     @cached_property
     def catalog(self) -> DataFrame:

@@ -102,16 +102,6 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     return f"{warehouse_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
-
-    Used where a derived table feeds several later stages, so that a lost
-    executor does not force a recomputation from the raw inputs.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def materialize_small(df: DataFrame) -> DataFrame:
     """Compute a small derived table once and reuse it.
 
