@@ -63,18 +63,25 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def session_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The checkpoint folder the session names, applied to its context, or None."""
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
+    if not root:
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        if named:
+            sc.setCheckpointDir(named)
+            root = sc.getCheckpointDir()
+    return root or None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
     Raises when the session names none, since a machine-local fallback would
     not survive the loss of an executor on a cluster.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
+    root = session_checkpoint_dir(spark)
     if not root:
         raise RuntimeError(
             "no checkpoint folder: set spark.checkpoint.dir to a shared location"
@@ -91,7 +98,7 @@ def warehouse_root(spark: SparkSession) -> str:
     root = spark.conf.get(WAREHOUSE_CONF, None)
     if root:
         return root.rstrip("/")
-    ckpt = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    ckpt = session_checkpoint_dir(spark)
     if ckpt:
         return ckpt.rstrip("/") + "/gridcube-tables"
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/gridcube-tables"
@@ -113,7 +120,7 @@ def materialize_small(df: DataFrame) -> DataFrame:
     from pyspark import StorageLevel
 
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if df.sparkSession.sparkContext.getCheckpointDir():
+    if session_checkpoint_dir(df.sparkSession):
         # The checkpoint is written from the cached blocks, not recomputed.
         out = cached.checkpoint(eager=True)
         cached.unpersist()
