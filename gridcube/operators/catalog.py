@@ -18,7 +18,7 @@ from gridcube.functions.geo import (
     into_frame,
 )
 
-# Names of the data variables, in the order the reference program searches.
+# Names a data variable may have; the first in file order is used.
 DATA_VARIABLE_NAMES = ("tasmin", "tasmax", "pr")
 
 # Tolerance, in degrees, for calling an axis regular.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gridcube.functions.geo import lit_d
 
-# The reference colours day 0 with this many equal-frequency classes.
+# Number of equal-frequency colour classes used for day images.
 DEFAULT_CLASSES = 32768
 DEFAULT_BINS = 80
 DEFAULT_RAMP = "blue_to_red"

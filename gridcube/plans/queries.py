@@ -17,7 +17,7 @@ from gridcube.plans.workspace import Workspace
 from gridcube.session import fresh_location
 from gridcube.sources import zones as zone_source
 
-# Defaults of the one-day operators: the reference reads day 0.
+# Default day of the one-day operators: the first day of each file.
 DEFAULT_DAY = 0
 
 
