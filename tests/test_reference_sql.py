@@ -12,7 +12,7 @@ from compare import compare_rows
 from gridcube.plans import queries
 from gridcube.plans.reference_sql import ORACLES
 
-# Slow in the reference engine or writing many files: checked on one archive.
+# Slow in DuckDB or writing many files: checked on one archive only.
 ONE_ARCHIVE = {"series_report", "region_report", "zonal_stats_stream", "ingest_cells_stream", "upsert_late_cells"}
 
 
