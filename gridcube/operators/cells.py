@@ -17,6 +17,8 @@ from gridcube.operators.catalog import distinct_axes, headers
 
 CELL_KEY = ["path", "variable", "t", "y", "x"]
 CURATED_COLUMNS = ["path", "variable", "t", "y", "x", "lat", "lon", "value", "loaded_at"]
+# Curated cells without centres, for operators that need only the values.
+VALUE_COLUMNS = ["path", "variable", "t", "y", "x", "value", "loaded_at"]
 
 
 def latest_delivery(cells: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -100,10 +102,12 @@ def curate_cells(
     nc_axes: DataFrame,
     by_day: bool = False,
     header_table: DataFrame | None = None,
+    centres: bool = True,
 ) -> DataFrame:
     """The curated cells: valid keys only, latest delivery, nulls, centres.
 
-    With ``by_day`` the rows are hash-partitioned by (variable, path, t)
+    With ``centres=False`` the two axis joins are skipped, for operators that
+    need only the values. With ``by_day`` the rows are hash-partitioned by (variable, path, t)
     before the latest delivery is taken; that partitioning satisfies the
     aggregation, so one shuffle gives both the result and a write layout
     with one file-day per task.
@@ -114,6 +118,8 @@ def curate_cells(
     if by_day:
         cleaned = cleaned.repartition("variable", "path", "t")
     latest = latest_delivery(cleaned)
+    if not centres:
+        return latest.select(*VALUE_COLUMNS)
     return attach_centres(latest, nc_axes).select(*CURATED_COLUMNS)
 
 

@@ -108,7 +108,7 @@ def scan_timestep(spark: SparkSession, folder: str, day: int = DEFAULT_DAY) -> D
 
 def _first_file(ws: Workspace) -> str | None:
     """The first file, by path, holding curated cells of its data variable."""
-    row = ws.selected.agg(F.min("path")).first()
+    row = ws.values.agg(F.min("path")).first()
     return row[0] if row else None
 
 
@@ -125,7 +125,7 @@ def scan_window(
     """
     ws = Workspace(spark, folder)
     path = path if path is not None else _first_file(ws)
-    c = ws.selected.where(
+    c = ws.values.where(
         (F.col("path") == F.lit(path))
         & F.col("y").between(*y_range)
         & F.col("x").between(*x_range)
@@ -139,14 +139,14 @@ def scan_cell(
     """One cell of a file, every day. Without ``path``, the first file by path."""
     ws = Workspace(spark, folder)
     path = path if path is not None else _first_file(ws)
-    c = ws.selected.where((F.col("path") == F.lit(path)) & (F.col("y") == y) & (F.col("x") == x))
+    c = ws.values.where((F.col("path") == F.lit(path)) & (F.col("y") == y) & (F.col("x") == x))
     return c.select("t", "value")
 
 
 def first_tile(spark: SparkSession, folder: str) -> DataFrame:
     """Cells of the earliest delivered day of each file's data variable."""
     ws = Workspace(spark, folder)
-    sel = ws.selected
+    sel = ws.values
     t0 = sel.groupBy("path").agg(F.min("t").alias("t"))
     return sel.join(t0, ["path", "t"], "left_semi").select("path", "t", "y", "x", "value")
 
@@ -155,7 +155,7 @@ def north_up(spark: SparkSession, folder: str) -> DataFrame:
     """Image position of every cell: north at the top, west at the left."""
     ws = Workspace(spark, folder)
     g = ws.regular_grids.select("path", "dlat", "dlon", "ny", "nx")
-    c = ws.selected.join(g, "path")
+    c = ws.values.join(g, "path")
     row = F.when(F.col("dlat") > 0, F.col("ny") - 1 - F.col("y")).otherwise(F.col("y"))
     col = F.when(F.col("dlon") > 0, F.col("x")).otherwise(F.col("nx") - 1 - F.col("x"))
     return c.select("path", "t", row.cast("int").alias("row"), col.cast("int").alias("col"), "value")
@@ -164,7 +164,7 @@ def north_up(spark: SparkSession, folder: str) -> DataFrame:
 def to_tiles(spark: SparkSession, folder: str) -> DataFrame:
     """Each file-day of curated cells packed into a row-major tile."""
     ws = Workspace(spark, folder)
-    return tiles.to_tiles(ws.selected, ws.shapes)
+    return tiles.to_tiles(ws.values, ws.shapes)
 
 
 # Zones -----------------------------------------------------------------
@@ -217,25 +217,25 @@ def zone_cell_counts(spark: SparkSession, folder: str) -> DataFrame:
 def clip_to_envelope(spark: SparkSession, folder: str) -> DataFrame:
     """Cells of each zone window, every day."""
     ws = Workspace(spark, folder)
-    return zonal.clip_to_envelope(ws.windows, ws.selected)
+    return zonal.clip_to_envelope(ws.windows, ws.values)
 
 
 def mask_by_zone(spark: SparkSession, folder: str) -> DataFrame:
     """Window cells of every day, blanked outside the zone."""
     ws = Workspace(spark, folder)
-    return zonal.mask_by_zone(ws.windows, ws.coverage("center"), ws.selected)
+    return zonal.mask_by_zone(ws.windows, ws.coverage("center"), ws.values)
 
 
 def zonal_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Daily min, mean and max inside each zone, per file."""
     ws = Workspace(spark, folder)
-    return zonal.zonal_daily_stats(ws.coverage("center"), ws.selected)
+    return zonal.zonal_daily_stats(ws.coverage("center"), ws.values)
 
 
 def zonal_daily_stats_shifted(spark: SparkSession, folder: str) -> DataFrame:
     """Daily zonal statistics with the shifted mask."""
     ws = Workspace(spark, folder)
-    return zonal.zonal_daily_stats(ws.coverage("shifted"), ws.selected)
+    return zonal.zonal_daily_stats(ws.coverage("shifted"), ws.values)
 
 
 def zonal_min(spark: SparkSession, folder: str) -> DataFrame:
@@ -272,7 +272,7 @@ def nearest_cell(spark: SparkSession, folder: str) -> DataFrame:
 def sample_points(spark: SparkSession, folder: str) -> DataFrame:
     """Daily series of each request's nearest cell."""
     ws = Workspace(spark, folder)
-    return points.sample_points(ws.nearest, ws.selected)
+    return points.sample_points(ws.nearest, ws.values)
 
 
 # Tiles of the second layout -------------------------------------------
@@ -324,7 +324,7 @@ def tile_dump(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _day(ws: Workspace, day: int) -> DataFrame:
-    return ws.selected.where(F.col("t") == day)
+    return ws.values.where(F.col("t") == day)
 
 
 def value_histogram(spark: SparkSession, folder: str, day: int = DEFAULT_DAY) -> DataFrame:
@@ -385,7 +385,7 @@ def region_report(spark: SparkSession, folder: str) -> DataFrame:
     # Curate the requested files' cells once; the series, point values and
     # images all read this stored table.
     requested = ws.requests.where(F.col("program") == report.REPORT).select(F.col("nc_path").alias("path"))
-    ws.selected.join(requested.distinct(), "path", "left_semi").write.mode("overwrite").parquet(
+    ws.values.join(requested.distinct(), "path", "left_semi").write.mode("overwrite").parquet(
         f"{location}/cells"
     )
     ws.use_curated(spark.read.parquet(f"{location}/cells"))

@@ -108,7 +108,7 @@ def _build_pair_coverage(ws: Workspace, req: DataFrame) -> DataFrame:
 
 
 def _requested_cells(ws: Workspace, req: DataFrame) -> DataFrame:
-    return ws.selected.join(req.select("path").distinct(), "path", "left_semi")
+    return ws.values.join(req.select("path").distinct(), "path", "left_semi")
 
 
 def region_report(ws: Workspace) -> DataFrame:
@@ -256,7 +256,7 @@ def window_tiles(ws: Workspace, masked: bool = False, status: DataFrame | None =
 
 def day_classes(ws: Workspace, day: int, n: int, ramp: str) -> DataFrame:
     """Colour classes of one day's values for every file."""
-    day_cells = ws.selected.where(F.col("t") == day)
+    day_cells = ws.values.where(F.col("t") == day)
     breaks = classes.quantile_breaks(day_cells, n)
     return classes.color_map(breaks, ws.raw.ramp_stops, ramp)
 

@@ -59,10 +59,28 @@ class Workspace:
             self.raw.grid_cells, self.raw.nc_variables, self.axes, header_table=self.headers
         )
 
+    @cached_property
+    def curated_values(self) -> DataFrame:
+        """Curated cells without centres (no axis joins)."""
+        return cells.curate_cells(
+            self.raw.grid_cells, self.raw.nc_variables, self.axes, header_table=self.headers, centres=False
+        )
+
+    @cached_property
+    def values(self) -> DataFrame:
+        """Curated values of each file's selected data variable, without centres."""
+        return cells.selected_cells(self.curated_values, self.selection)
+
     def use_curated(self, table: DataFrame) -> None:
-        """Take curated cells from a stored table from now on."""
-        self.__dict__["curated"] = table.select(*cells.CURATED_COLUMNS)
-        self.__dict__.pop("selected", None)
+        """Take curated cells from a stored table from now on.
+
+        A table without centres replaces only the values.
+        """
+        if "lat" in table.columns and "lon" in table.columns:
+            self.__dict__["curated"] = table.select(*cells.CURATED_COLUMNS)
+        self.__dict__["curated_values"] = table.select(*cells.VALUE_COLUMNS)
+        for derived in ("selected", "values"):
+            self.__dict__.pop(derived, None)
 
     @cached_property
     def selected(self) -> DataFrame:
