@@ -133,7 +133,7 @@ def pack_documents(
         pieces, held = [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*encode(text.as_py()), encode.end_id], np.uint32)
+                ids = np.append(encode(text.as_py()), np.uint32(encode.end_id))
                 pieces += [(doc_id, k, ids[k : k + row_tokens]) for k in range(0, len(ids), row_tokens)]
                 held += len(ids)
                 if held >= BLOCK_TOKENS:

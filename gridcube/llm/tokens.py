@@ -1,55 +1,31 @@
-"""Byte-pair token ids and counts of whole texts.
-
-Ids equal those of encoding each text in one call. Tokens never cross from a
-word into the white space after it, so a text is cut there and each distinct
-piece is encoded once for each Python worker.
-"""
+"""Byte-pair token ids of whole texts, from a vocabulary file."""
 
 from __future__ import annotations
 
 import base64
 import os
-import re
 from functools import lru_cache
-from itertools import chain
 
+import numpy as np
 import tiktoken
 
 RANKS = "byte_bpe_50k.tiktoken"
 # How the vocabulary's text is split before merging, as published with it.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-OTHER_SPACE = re.compile(r"[^\S \n]")
-# The memory of one worker's piece cache is bounded; longer pieces are rare.
-CACHED_PIECES = 400_000
-CACHED_LENGTH = 48
-
 
-class Encoder(dict):
-    """Token ids of text pieces, remembered; call it with a whole text."""
+class Encoder:
+    """Encodes texts; strings that look like special tokens are plain text."""
 
     def __init__(self, path: str):
-        super().__init__()
         with open(path, "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         self.end_id = len(ranks)  # the first id that no token uses
         self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
-    def __missing__(self, piece: str) -> list[int]:
-        ids = self.encoding.encode_ordinary(piece)
-        if len(piece) <= CACHED_LENGTH:
-            self[piece] = ids
-        return ids
-
-    def __call__(self, text: str | None) -> list[int]:
-        if not text:
-            return []
-        if OTHER_SPACE.search(text):  # a tab or the like may share a token with the spaces after it
-            return self.encoding.encode_ordinary(text)
-        if len(self) > CACHED_PIECES:
-            self.clear()
-        return list(chain.from_iterable(map(self.__getitem__, PIECE.findall(text))))
+    def __call__(self, text: str | None) -> np.ndarray:
+        """The text's ids; none for a null text."""
+        return self.encoding.encode_to_numpy(text or "", disallowed_special=())
 
 
 @lru_cache(maxsize=2)

@@ -11,13 +11,12 @@ from gridcube.llm import packing, token_totals, tokens
 ODD = ["", " ", "a", "  two  spaces \n\n then\n text ", "tab\t  and  hard space", "naïve Größe 日本語 🙂", "don't we'll 12345 #!?", "x" * 500, "\n", "a \n", "\r\n windows \r\n"]
 
 
-def test_pieces_encode_as_whole_texts():
+def test_ids_decode_to_the_text():
     encode = tokens.encoder()
-    rng = random.Random(1)
-    made = ["".join(rng.choices("ab1 \n\t'.é", k=rng.randrange(40))) for _ in range(3000)]
-    for text in ODD + made:
-        assert encode(text) == encode.encoding.encode_ordinary(text)
-    assert encode(None) == []
+    for text in [*ODD, "<|endoftext|>"]:
+        ids = encode(text)
+        assert encode.encoding.decode(ids.tolist()) == text and encode.end_id not in ids
+    assert len(encode(None)) == 0
 
 
 @pytest.mark.parametrize("seed", range(5))
