@@ -98,6 +98,23 @@ def distinct_axes(nc_axes: DataFrame) -> DataFrame:
     return nc_axes.dropDuplicates(["path", "axis", "idx"])
 
 
+def axis_arrays(nc_axes: DataFrame) -> DataFrame:
+    """Each file's coordinates as arrays by index: (path, lats, lons).
+
+    An index without a coordinate has a null.
+    """
+    axes = distinct_axes(nc_axes).where(F.col("axis").isin("lat", "lon"))
+    last = axes.groupBy("path", "axis").agg(F.max("idx").alias("last"))
+    every = last.select("path", "axis", F.explode(F.sequence(F.lit(0), F.col("last"))).alias("idx"))
+    full = every.join(axes, ["path", "axis", "idx"], "left")
+    at = F.struct("idx", "coord")
+    lists = full.groupBy("path").agg(
+        F.array_sort(F.collect_list(F.when(F.col("axis") == "lat", at))).alias("lats"),
+        F.array_sort(F.collect_list(F.when(F.col("axis") == "lon", at))).alias("lons"),
+    )
+    return lists.select("path", *(F.transform(c, lambda e: e["coord"]).alias(c) for c in ("lats", "lons")))
+
+
 def grid_axes(nc_axes: DataFrame) -> DataFrame:
     """Each file's grid: first centre, step and size per axis, and regularity."""
     ax = distinct_axes(nc_axes)

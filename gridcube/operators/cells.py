@@ -1,10 +1,10 @@
 """Cell curation: latest delivery per cell, fill values, centres, quarantine.
 
 ``grid_cells`` is the big table. Every operator here makes at most one
-shuffle of it, keyed on the full cell key (path, variable, t, y, x), so one
-large file does not pile up in one task. Header tables (catalog, axes) join
-by hash on small keys and are broadcast by the planner when its size
-estimate allows.
+shuffle of it, on the full cell key or on blocks of days, so one large file
+does not pile up in one task. File headers and axes have one row for each
+file: few are broadcast, many are repeated for each block of days and joined
+on it.
 """
 
 from __future__ import annotations
@@ -13,13 +13,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcube.functions.geo import clean_value, signed_lon
-from gridcube.operators.catalog import distinct_axes, headers
+from gridcube.operators.catalog import axis_arrays, headers
 
 CELL_KEY = ["path", "variable", "t", "y", "x"]
 CURATED_COLUMNS = ["path", "variable", "t", "y", "x", "lat", "lon", "value", "loaded_at"]
 # Curated cells without centres, for operators that need only the values.
 VALUE_COLUMNS = ["path", "variable", "t", "y", "x", "value", "loaded_at"]
 
+# Neighbouring days stay together in blocks; a file's blocks spread over tasks.
+BLOCK_DAYS, BLOCKS = 16, 32
+# Files whose headers and axes may be broadcast: some 20 kB each on a global
+# quarter-degree grid.
+BROADCAST_FILES = 2000
+
+
+def join_files(cells: DataFrame, files: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join of cells, with their ``block``, to a table of one row per file.
+
+    No join key names a file alone unless the table is broadcast: a large
+    file's cells are matched block by block.
+    """
+    if files.limit(BROADCAST_FILES + 1).count() <= BROADCAST_FILES:
+        return cells.join(F.broadcast(files), keys, "left")
+    repeated = files.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))))
+    return cells.join(repeated, [*keys, "block"], "left")
+
+
+def with_block(cells: DataFrame) -> DataFrame:
+    """Cells with the number of their block of days."""
+    return cells.withColumn("block", F.pmod(F.floor(F.col("t") / BLOCK_DAYS), F.lit(BLOCKS)).cast("int"))
+
 
 def latest_delivery(cells: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Per cell key, the row with the latest ``loaded_at``.
@@ -59,9 +82,7 @@ def quarantine_reason() -> F.Column:
 
 def _checked(grid_cells: DataFrame, nc_variables: DataFrame, header_table: DataFrame | None = None) -> DataFrame:
     h = (headers(nc_variables) if header_table is None else header_table).withColumn("has_header", F.lit(True))
-    return grid_cells.join(h, ["path", "variable"], "left").withColumn(
-        "reason", quarantine_reason()
-    )
+    return join_files(with_block(grid_cells), h, ["path", "variable"]).withColumn("reason", quarantine_reason())
 
 
 def quarantine_cells(grid_cells: DataFrame, nc_variables: DataFrame) -> DataFrame:
@@ -78,22 +99,18 @@ def fill_to_null(grid_cells: DataFrame, nc_variables: DataFrame) -> DataFrame:
     Rows of files without a header are kept, with only NaN nulled.
     """
     h = headers(nc_variables).select("path", "variable", "fill_value")
-    cells = grid_cells.join(h, ["path", "variable"], "left").withColumn(
+    cells = join_files(with_block(grid_cells), h, ["path", "variable"]).withColumn(
         "value", clean_value("value", "fill_value")
     )
-    return latest_delivery(cells).select("path", "variable", "t", "y", "x", "value")
+    return latest_delivery(cells, ["block"]).select("path", "variable", "t", "y", "x", "value")
 
 
 def attach_centres(cells: DataFrame, nc_axes: DataFrame) -> DataFrame:
     """Add each cell's centre: latitude as stored, longitude in [-180, 180)."""
-    ax = distinct_axes(nc_axes)
-    lat = ax.where(F.col("axis") == "lat").select(
-        "path", F.col("idx").alias("y"), F.col("coord").alias("lat")
-    )
-    lon = ax.where(F.col("axis") == "lon").select(
-        "path", F.col("idx").alias("x"), signed_lon("coord").alias("lon")
+    axes = axis_arrays(nc_axes).select("path", "lats", "lons")
+    return join_files(cells, axes, ["path"]).withColumns(
+        {"lat": F.get("lats", F.col("y")), "lon": signed_lon(F.get("lons", F.col("x")))}
     )
-    return cells.join(lat, ["path", "y"], "left").join(lon, ["path", "x"], "left")
 
 
 def curate_cells(
@@ -106,18 +123,18 @@ def curate_cells(
 ) -> DataFrame:
     """The curated cells: valid keys only, latest delivery, nulls, centres.
 
-    With ``centres=False`` the two axis joins are skipped, for operators that
-    need only the values. With ``by_day`` the rows are hash-partitioned by (variable, path, t)
-    before the latest delivery is taken; that partitioning satisfies the
-    aggregation, so one shuffle gives both the result and a write layout
-    with one file-day per task.
+    With ``centres=False`` the axis join is skipped, for operators that need
+    only the values. With ``by_day`` the rows are partitioned by blocks of a
+    file's days before the latest delivery is taken; that partitioning
+    satisfies the aggregation, so one shuffle gives both the result and a
+    write layout with many days of one file in each task.
     """
     checked = _checked(grid_cells, nc_variables, header_table).where(F.col("reason").isNull())
     cleaned = checked.withColumn("value", clean_value("value", "fill_value"))
-    cleaned = cleaned.select(*CELL_KEY, "value", "loaded_at")
+    cleaned = cleaned.select(*CELL_KEY, "block", "value", "loaded_at")
     if by_day:
-        cleaned = cleaned.repartition("variable", "path", "t")
-    latest = latest_delivery(cleaned)
+        cleaned = cleaned.repartition("path", "variable", "block")
+    latest = latest_delivery(cleaned, ["block"])
     if not centres:
         return latest.select(*VALUE_COLUMNS)
     return attach_centres(latest, nc_axes).select(*CURATED_COLUMNS)
@@ -129,8 +146,11 @@ def selected_cells(curated: DataFrame, selection: DataFrame) -> DataFrame:
 
 
 def late_corrections(grid_cells: DataFrame) -> DataFrame:
-    """Cells delivered at two or more distinct times, first and final values."""
-    per_load = grid_cells.groupBy(*CELL_KEY, "loaded_at").agg(F.first("value").alias("value"))
+    """Cells delivered at two or more distinct times, first and final values.
+
+    Both groupings use one shuffle, on the cell key.
+    """
+    per_load = grid_cells.repartition(*CELL_KEY).groupBy(*CELL_KEY, "loaded_at").agg(F.first("value").alias("value"))
     agg = per_load.groupBy(*CELL_KEY).agg(
         F.count("*").alias("n_deliveries"),
         F.min_by("value", "loaded_at").alias("first_value"),

@@ -86,34 +86,21 @@ def quantile_breaks(day_cells: DataFrame, n: int = DEFAULT_CLASSES) -> DataFrame
     return out.select("path", F.col("k").cast("int").alias("k"), F.col("value").cast("double").alias("break_value"))
 
 
-# Fractions sketched by quantile_breaks_approx; each class takes the nearest.
-SKETCH_POINTS = 1024
-
-
 def quantile_breaks_approx(
     day_cells: DataFrame, n: int = DEFAULT_CLASSES, accuracy: int = APPROX_ACCURACY
 ) -> DataFrame:
     """Approximate equal-frequency class limits from a one-pass quantile summary.
 
-    The summary is asked for m = min(n, 1024) evenly spaced fractions and
-    class k takes the one nearest k / n, so the rank error is at most
-    N / m + N / accuracy (below 0.001 * N for the defaults). Breaks are
-    values of the day and never decrease with k.
+    The summary is asked for all ``n`` evenly spaced fractions; the rank error
+    of each is at most N / accuracy. Breaks are values of the day and never
+    decrease with k.
     """
-    v = valid_values(day_cells)
-    m = min(n, SKETCH_POINTS)
-    fractions = F.lit([j / m for j in range(1, m + 1)])
-    q = v.groupBy("path").agg(
+    # One text literal instead of n expressions keeps the plan small.
+    fractions = F.split(F.lit(",".join(repr(k / n) for k in range(1, n + 1))), ",").cast("array<double>")
+    q = valid_values(day_cells).groupBy("path").agg(
         F.percentile_approx(F.col("value").cast("double"), fractions, accuracy).alias("q")
     )
-    pick = F.transform(
-        F.sequence(F.lit(1), F.lit(n)),
-        lambda k: F.get(
-            F.col("q"),
-            (F.greatest(F.lit(1), F.least(F.lit(m), F.floor(k * F.lit(m) / F.lit(n) + lit_d(0.5)))) - 1).cast("int"),
-        ),
-    )
-    e = q.select("path", F.posexplode(pick).alias("pos", "break_value"))
+    e = q.select("path", F.posexplode("q").alias("pos", "break_value"))
     return e.select("path", (F.col("pos") + 1).cast("int").alias("k"), "break_value")
 
 

@@ -108,9 +108,14 @@ class _WriteDone(WriterCommitMessage):
         self.count = count
 
 
+# Names that clusters give their object stores and mounts, as Arrow knows them.
+SCHEMES = {"s3a://": "s3://", "s3n://": "s3://", "dbfs:/": "/dbfs/"}
+
+
 class _ImageFileWriter(DataSourceWriter):
     def __init__(self, folder: str):
-        self.folder = folder.rstrip("/")
+        known = next((s for s in SCHEMES if folder.startswith(s)), "")
+        self.folder = (SCHEMES.get(known, "") + folder[len(known) :]).rstrip("/")
 
     def write(self, iterator):
         from pyarrow import fs
@@ -148,6 +153,10 @@ def write_images(spark: SparkSession, images: DataFrame, folder: str) -> None:
 
 
 def image_names(images: DataFrame, parts: list[str], suffix: str = ".png") -> DataFrame:
-    """Add a file name built from key columns, joined with underscores."""
-    name = F.concat_ws("_", *[F.col(p).cast("string") for p in parts])
-    return images.withColumn("name", F.concat(F.regexp_replace(name, "[^A-Za-z0-9_.=-]", "-"), F.lit(suffix)))
+    """Add a file name built from key columns, joined with underscores.
+
+    Characters that a file name cannot hold, and underscores within a part,
+    are percent-encoded, so that different keys have different names.
+    """
+    encoded = [F.replace(F.url_encode(F.col(p).cast("string")), F.lit("_"), F.lit("%5F")) for p in parts]
+    return images.withColumn("name", F.concat(F.concat_ws("_", *encoded), F.lit(suffix)))

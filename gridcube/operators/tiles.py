@@ -116,26 +116,24 @@ def flip_columns(tiles: DataFrame) -> DataFrame:
     )
 
 
-def scatter(entries: Column, size: Column) -> Column:
-    """A dense array of ``size`` values from (idx, value) entries; gaps are null.
+def scatter(tiles: DataFrame, size: Column) -> DataFrame:
+    """``entries`` of (idx, value) replaced by dense ``pixels``; gaps are null.
 
-    The entries are merged with one placeholder per index and sorted, then
-    the first entry of each index is kept: a real value sorts before its
-    placeholder. Runs in O(n log n) inside one row.
+    The entries are merged with one placeholder for each index and sorted,
+    then the first entry of each index is kept: a real value sorts before its
+    placeholder. The sorted array is a column of its own, so that looking at
+    an entry's neighbour does not sort again.
     """
     holes = F.transform(
         F.sequence(F.lit(0), size - 1),
         lambda i: F.struct(i.alias("idx"), F.lit(1).alias("hole"), F.lit(None).cast("float").alias("value")),
     )
     real = F.transform(
-        entries,
-        lambda e: F.struct(e["idx"].alias("idx"), F.lit(0).alias("hole"), e["value"].alias("value")),
+        "entries", lambda e: F.struct(e["idx"].alias("idx"), F.lit(0).alias("hole"), e["value"].alias("value"))
     )
-    merged = F.array_sort(F.concat(real, holes))
-    firsts = F.filter(
-        merged, lambda e, k: (k == 0) | (F.get(merged, k - 1)["idx"] != e["idx"])
-    )
-    return F.transform(firsts, lambda e: e["value"])
+    merged = tiles.withColumn("merged", F.array_sort(F.concat(real, holes))).drop("entries")
+    first = F.filter("merged", lambda e, k: (k == 0) | (F.get("merged", k - 1)["idx"] != e["idx"]))
+    return merged.withColumn("pixels", F.transform(first, lambda e: e["value"])).drop("merged")
 
 
 def to_tiles(cells: DataFrame, shapes: DataFrame) -> DataFrame:
@@ -150,11 +148,6 @@ def to_tiles(cells: DataFrame, shapes: DataFrame) -> DataFrame:
         F.collect_list(F.struct(idx.alias("idx"), F.col("value").alias("value"))).alias("entries")
     )
     size = (F.col("ny") * F.col("nx")).cast("int")
-    return grouped.select(
-        "path",
-        "variable",
-        "t",
-        F.col("ny").cast("int").alias("n_rows"),
-        F.col("nx").cast("int").alias("n_cols"),
-        scatter(F.col("entries"), size).alias("pixels"),
+    return scatter(grouped, size).select(
+        "path", "variable", "t", F.col("ny").cast("int").alias("n_rows"), F.col("nx").cast("int").alias("n_cols"), "pixels"
     )

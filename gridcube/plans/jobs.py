@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcube.operators import catalog, cells, tiles
+from gridcube.plans.upsert import UpsertCounts, content_id, path_exists, read_if_exists, upsert
 from gridcube.sources import zones as zone_source
 from gridcube.sources.tables import Archive
 
@@ -58,10 +59,10 @@ def write_zones(raw: Archive, location: str) -> Written:
 
 
 def curated_layout(curated: DataFrame) -> DataFrame:
-    """Sort curated cells, already partitioned by (variable, path, t), for writing.
+    """Sort curated cells, already partitioned by blocks of days, for writing.
 
-    Each task holds whole file-days, so it writes to few partition folders
-    while a large file's days spread over many tasks; sorting by (t, y, x)
+    Each task holds blocks of a file's days, so it writes few files of many
+    days each, while a large file still spreads over tasks; sorting by (t, y, x)
     gives row groups with tight statistics, so day, window and cell scans
     skip most of each file.
     """
@@ -87,32 +88,44 @@ def write_curated_cells(raw: Archive, location: str, grid_cells: DataFrame | Non
 LATE_CUTOFF = "2026-03-01T00:00:00Z"
 
 
-def upsert_late_cells(raw: Archive, location: str, cutoff: str = LATE_CUTOFF):
-    """Curate cells loaded before ``cutoff``, then upsert the later deliveries.
+def upsert_cells(raw: Archive, location: str, delivered: DataFrame) -> UpsertCounts:
+    """Merge raw cell rows into the curated cells below ``location``.
 
-    Returns the final table and the counts of inserted and replaced keys.
-    Rerunning with the same location changes nothing.
+    The counts of inserted and replaced keys are kept in a table beside the
+    cells, one row for each update, named by the update's content. An update
+    that is already there is not applied again.
     """
-    from gridcube.plans.upsert import upsert
-
     spark = raw.spark
-    c = F.to_timestamp(F.lit(cutoff))
-    table = f"{location}/cells"
-    if not path_exists_marker(spark, f"{table}/_SUCCESS"):
-        write_curated_cells(raw, location, raw.grid_cells.where(F.col("loaded_at") < c))
-    late = raw.grid_cells.where(F.col("loaded_at") >= c)
-    update = cells.curate_cells(late, raw.nc_variables, raw.nc_axes)
+    update_id = content_id(delivered)
+    log = read_if_exists(spark, f"{location}/updates")
+    known = log.where(F.col("update_id") == update_id).first() if log is not None else None
+    if known:
+        return UpsertCounts(known["inserted"], known["replaced"])
+    update = cells.curate_cells(delivered, raw.nc_variables, raw.nc_axes)
     counts = upsert(
-        spark, table, update, cells.CELL_KEY, ["variable", "path"], "loaded_at",
-        f"{location}/staging", spread=["t"],
+        spark, f"{location}/cells", update, cells.CELL_KEY, ["variable", "path"], "loaded_at",
+        f"{location}/staging/{update_id}", spread=["t"],
+    )
+    row = spark.range(1).select(
+        F.lit(update_id).alias("update_id"),
+        F.lit(counts.inserted).cast("long").alias("inserted"),
+        F.lit(counts.replaced).cast("long").alias("replaced"),
     )
-    return read_curated(spark, location), counts
+    row.write.mode("append").parquet(f"{location}/updates")
+    return counts
 
 
-def path_exists_marker(spark: SparkSession, location: str) -> bool:
-    from gridcube.plans.upsert import path_exists
+def upsert_late_cells(raw: Archive, location: str, cutoff: str = LATE_CUTOFF) -> tuple[DataFrame, UpsertCounts]:
+    """Curate cells loaded before ``cutoff``, then upsert the later deliveries.
 
-    return path_exists(spark, location)
+    Returns the final table and the counts of inserted and replaced keys.
+    Rerunning with the same location changes nothing.
+    """
+    c = F.to_timestamp(F.lit(cutoff))
+    if not path_exists(raw.spark, f"{location}/cells/_SUCCESS"):
+        write_curated_cells(raw, location, raw.grid_cells.where(F.col("loaded_at") < c))
+    counts = upsert_cells(raw, location, raw.grid_cells.where(F.col("loaded_at") >= c))
+    return read_curated(raw.spark, location), counts
 
 
 def write_tiles(raw: Archive, location: str) -> Written:

@@ -327,9 +327,11 @@ def _day(ws: Workspace, day: int) -> DataFrame:
     return ws.values.where(F.col("t") == day)
 
 
-def value_histogram(spark: SparkSession, folder: str, day: int = DEFAULT_DAY) -> DataFrame:
-    """Exact equal-width histogram of one day's valid values per file."""
-    return classes.value_histogram(_day(Workspace(spark, folder), day))
+def value_histogram(
+    spark: SparkSession, folder: str, day: int = DEFAULT_DAY, n: int = classes.DEFAULT_BINS
+) -> DataFrame:
+    """Exact equal-width histogram, of ``n`` bins, of one day's valid values per file."""
+    return classes.value_histogram(_day(Workspace(spark, folder), day), n)
 
 
 def value_histogram_approx(spark: SparkSession, folder: str, day: int = DEFAULT_DAY) -> DataFrame:
@@ -337,20 +339,30 @@ def value_histogram_approx(spark: SparkSession, folder: str, day: int = DEFAULT_
     return classes.value_histogram_approx(_day(Workspace(spark, folder), day))
 
 
-def quantile_breaks(spark: SparkSession, folder: str, day: int = DEFAULT_DAY) -> DataFrame:
-    """Exact equal-frequency class limits of one day per file."""
-    return classes.quantile_breaks(_day(Workspace(spark, folder), day))
+def quantile_breaks(
+    spark: SparkSession, folder: str, day: int = DEFAULT_DAY, n: int = classes.DEFAULT_CLASSES
+) -> DataFrame:
+    """Exact limits of ``n`` equal-frequency classes of one day per file."""
+    return classes.quantile_breaks(_day(Workspace(spark, folder), day), n)
 
 
-def quantile_breaks_approx(spark: SparkSession, folder: str, day: int = DEFAULT_DAY) -> DataFrame:
-    """Approximate equal-frequency class limits of one day per file."""
-    return classes.quantile_breaks_approx(_day(Workspace(spark, folder), day))
+def quantile_breaks_approx(
+    spark: SparkSession, folder: str, day: int = DEFAULT_DAY, n: int = classes.DEFAULT_CLASSES
+) -> DataFrame:
+    """Approximate limits of ``n`` equal-frequency classes of one day per file."""
+    return classes.quantile_breaks_approx(_day(Workspace(spark, folder), day), n)
 
 
-def color_map(spark: SparkSession, folder: str, day: int = DEFAULT_DAY) -> DataFrame:
-    """Colour classes from the blue-to-red ramp over each file's breaks."""
+def color_map(
+    spark: SparkSession,
+    folder: str,
+    day: int = DEFAULT_DAY,
+    n: int = classes.DEFAULT_CLASSES,
+    ramp: str = classes.DEFAULT_RAMP,
+) -> DataFrame:
+    """Colour classes from a ramp spread over each file's ``n`` breaks."""
     ws = Workspace(spark, folder)
-    return classes.color_map(classes.quantile_breaks(_day(ws, day)), ws.raw.ramp_stops)
+    return classes.color_map(classes.quantile_breaks(_day(ws, day), n), ws.raw.ramp_stops, ramp)
 
 
 def colorize(spark: SparkSession, folder: str, day: int = DEFAULT_DAY) -> DataFrame:
@@ -378,10 +390,14 @@ def region_report(spark: SparkSession, folder: str) -> DataFrame:
     request, and it also writes the three day-0 images per request and the
     status of every request.
     """
+    return _write_report(Workspace(spark, folder), fresh_location(spark, "region_report"))
+
+
+def _write_report(ws: Workspace, location: str) -> DataFrame:
+    """Write report, series, status and images of a workspace's requests."""
     from gridcube.plans import report
 
-    ws = Workspace(spark, folder)
-    location = fresh_location(spark, "region_report")
+    spark = ws.spark
     # Curate the requested files' cells once; the series, point values and
     # images all read this stored table.
     requested = ws.requests.where(F.col("program") == report.REPORT).select(F.col("nc_path").alias("path"))
@@ -397,6 +413,29 @@ def region_report(spark: SparkSession, folder: str) -> DataFrame:
     return stored
 
 
+def single_report(
+    spark: SparkSession,
+    folder: str,
+    nc_path: str | None = None,
+    zones_path: str | None = None,
+    lat_lon: str | None = None,
+) -> DataFrame:
+    """Report on one grid file, one zone file and one ``"lat,lon"`` point.
+
+    Without arguments, the inputs of the first request that can run. The
+    series, the three images and the status are written as for
+    ``region_report``, from which the rows differ only in having no request.
+    Only the given file's cells and the given zone file are read.
+    """
+    if nc_path is None:
+        ok = Workspace(spark, folder).status.where("program = 'report' and status = 'ok'").agg(F.min("request_id").alias("request_id"))
+        first = Workspace(spark, folder).requests.join(ok, "request_id").first()
+        nc_path, zones_path, lat_lon = (first["nc_path"], first["zones_path"], first["lat_lon"]) if first else ("", "", "")
+    ws = Workspace(spark, folder)
+    ws.raw = ws.raw.only(nc_path, zones_path, lat_lon)
+    return _write_report(ws, fresh_location(spark, "single_report")).drop("request_id")
+
+
 def series_report(spark: SparkSession, folder: str) -> DataFrame:
     """The four series of every report request, written one file per list."""
     from gridcube.plans import report
@@ -476,7 +515,9 @@ def render_png(spark: SparkSession, folder: str, day: int = DEFAULT_DAY) -> Data
 
 def write_images(spark: SparkSession, folder: str, day: int = DEFAULT_DAY) -> DataFrame:
     """Write every file's overview PNG to a fresh folder; list what was written."""
-    imgs = render.image_names(overview_image(spark, folder, day), ["path"])
+    drawn = fresh_location(spark, "drawn")
+    render.image_names(overview_image(spark, folder, day), ["path"]).write.parquet(drawn)
+    imgs = spark.read.parquet(drawn)
     location = fresh_location(spark, "images")
     render.write_images(spark, imgs, location)
     return imgs.select("name", "width", "height", F.length("png").alias("n_bytes")).withColumn(
@@ -487,10 +528,13 @@ def write_images(spark: SparkSession, folder: str, day: int = DEFAULT_DAY) -> Da
 # Late deliveries and streams -------------------------------------------
 
 
-def upsert_late_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """Curated table of early deliveries, upserted in place with later ones."""
+def upsert_late_cells(spark: SparkSession, folder: str, cutoff: str = jobs.LATE_CUTOFF) -> DataFrame:
+    """Curated table of early deliveries, upserted in place with later ones.
+
+    The job keeps the counts of inserted and replaced keys beside the table.
+    """
     ws = Workspace(spark, folder)
-    table, _counts = jobs.upsert_late_cells(ws.raw, fresh_location(spark, "late_cells"))
+    table, _ = jobs.upsert_late_cells(ws.raw, fresh_location(spark, "late_cells"), cutoff)
     return table
 
 

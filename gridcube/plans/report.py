@@ -118,7 +118,8 @@ def region_report(ws: Workspace) -> DataFrame:
     cov = _pair_coverage(ws, req)
     v = F.col("value")
     stats = (
-        cells.select("path", "t", "y", "x", "value")
+        zonal.cells_at(cells, cov)
+        .select("path", "t", "y", "x", "value")
         .join(zonal.broadcast_if_small(cov, zonal.BROADCAST_GEOMETRY_ROWS), ["path", "y", "x"])
         .groupBy("zone_path", "ordinal", "path", "t")
         .agg(
@@ -149,14 +150,10 @@ def region_report(ws: Workspace) -> DataFrame:
 
 def series_report(report: DataFrame) -> DataFrame:
     """The four daily series of each request in long form."""
-    parts = [
-        report.select("request_id", F.lit(name).alias("series"), "t", F.col(col).cast("double").alias("value"))
-        for name, col in REPORT_SERIES
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    series = F.array(
+        *(F.struct(F.lit(name).alias("series"), F.col(col).cast("double").alias("value")) for name, col in REPORT_SERIES)
+    )
+    return report.select("request_id", "t", F.explode(series).alias("s")).select("request_id", "s.series", "t", "s.value")
 
 
 def write_series(series: DataFrame, location: str) -> None:
@@ -204,8 +201,11 @@ def _build_request_windows(ws: Workspace, req: DataFrame) -> DataFrame:
     return materialize_small(w.join(pairs, ["zone_path", "ordinal", "path"], "left_semi"))
 
 
-def _oriented(cells: DataFrame, wins: DataFrame, grids: DataFrame) -> DataFrame:
-    """Window cells with their north-up (row, col) inside each window."""
+def _oriented(cells: DataFrame, wins: DataFrame, grids: DataFrame, coverage: DataFrame | None = None) -> DataFrame:
+    """Window cells with their north-up (row, col) inside each window.
+
+    With ``coverage``, only the cells inside each window's zone.
+    """
     g = grids.select("path", "dlat", "dlon")
     wc = wins.join(g, "path").select(
         "zone_path", "ordinal", "path", "x_start", "x_stop", "y_start", "y_stop", "n_rows", "n_cols", "dlat", "dlon"
@@ -217,21 +217,24 @@ def _oriented(cells: DataFrame, wins: DataFrame, grids: DataFrame) -> DataFrame:
         "zone_path", "ordinal", "path", "x_start", "y", "x", "n_rows", "n_cols",
         row.cast("int").alias("row"), col.cast("int").alias("col"),
     )
+    if coverage is not None:
+        wcells = wcells.join(coverage, [*WINDOW_KEY, "y", "x"], "left_semi")
     wcells = zonal.broadcast_if_small(wcells, zonal.BROADCAST_GEOMETRY_ROWS)
+    cells = zonal.cells_at(cells, wcells)
     return cells.select("path", "t", "y", "x", "value").join(wcells, ["path", "y", "x"])
 
 
-def _pack_windows(oriented: DataFrame, days: DataFrame, wins: DataFrame, value: F.Column) -> DataFrame:
+def _pack_windows(oriented: DataFrame, days: DataFrame, wins: DataFrame) -> DataFrame:
     key = ["zone_path", "ordinal", "path", "x_start", "t"]
     idx = (F.col("row") * F.col("n_cols") + F.col("col")).cast("int")
     grouped = oriented.groupBy(*key).agg(
-        F.collect_list(F.struct(idx.alias("idx"), value.alias("value"))).alias("entries")
+        F.collect_list(F.struct(idx.alias("idx"), "value")).alias("entries")
     )
     frame = wins.select("zone_path", "ordinal", "path", "x_start", "n_rows", "n_cols").join(days, "path")
-    full = frame.join(grouped, key, "left")
-    entries = F.coalesce("entries", F.array().cast("array<struct<idx:int,value:float>>"))
+    none = F.array().cast("array<struct<idx:int,value:float>>")
+    full = frame.join(grouped, key, "left").withColumn("entries", F.coalesce("entries", none))
     size = (F.col("n_rows") * F.col("n_cols")).cast("int")
-    return full.select(*key, "n_rows", "n_cols", scatter(entries, size).alias("pixels"))
+    return scatter(full, size).select(*key, "n_rows", "n_cols", "pixels")
 
 
 def window_tiles(ws: Workspace, masked: bool = False, status: DataFrame | None = None) -> DataFrame:
@@ -242,38 +245,26 @@ def window_tiles(ws: Workspace, masked: bool = False, status: DataFrame | None =
     req = _tile_requests(ws, status)
     cells = _requested_cells(ws, req)
     wins = _request_windows(ws, req)
-    o = _oriented(cells, wins, ws.regular_grids)
-    value = F.col("value")
-    if masked:
-        cov = _pair_coverage(ws, req).withColumn("inside", F.lit(True))
-        o = o.join(cov, ["zone_path", "ordinal", "path", "y", "x"], "left")
-        value = F.when(F.col("inside"), F.col("value"))
+    # A masked cell has no entry in its tile, like a missing one.
+    o = _oriented(cells, wins, ws.regular_grids, _pair_coverage(ws, req) if masked else None)
     days = cells.select("path", "t").distinct()
-    packed = _pack_windows(o, days, wins, value)
+    packed = _pack_windows(o, days, wins)
     out = req.join(packed, ["zone_path", "ordinal", "path"])
     return out.select("request_id", "x_start", "t", "n_rows", "n_cols", "pixels")
 
 
-def day_classes(ws: Workspace, day: int, n: int, ramp: str) -> DataFrame:
-    """Colour classes of one day's values for every file."""
-    day_cells = ws.values.where(F.col("t") == day)
-    breaks = classes.quantile_breaks(day_cells, n)
-    return classes.color_map(breaks, ws.raw.ramp_stops, ramp)
+WINDOW_KEY = ["zone_path", "ordinal", "path"]
 
 
-def report_image_pixels(
-    ws: Workspace,
-    day: int = 0,
-    n: int = classes.DEFAULT_CLASSES,
-    ramp: str = classes.DEFAULT_RAMP,
-    status: DataFrame | None = None,
-) -> DataFrame:
-    """Colour of every pixel of each request's whole, clipped and masked image."""
-    req = _tile_requests(ws, status)
+def _image_pixels(ws: Workspace, req: DataFrame, day: int, n: int, ramp: str) -> tuple[DataFrame, DataFrame]:
+    """Pixels of every distinct image that the requests need, with its size.
+
+    The first table has the whole images, by path; the second the clipped and
+    masked ones, by zone, file and placement. All take the colours of the
+    whole grid's classes.
+    """
     cells = _requested_cells(ws, req).where(F.col("t") == day)
-    colored = classes.quantile_colors(cells, ws.raw.ramp_stops, ["y", "x"], n, ramp).select(
-        "path", "y", "x", "rgba"
-    )
+    colored = classes.quantile_colors(cells, ws.raw.ramp_stops, ["y", "x"], n, ramp).select("path", "y", "x", "rgba")
 
     g = ws.regular_grids.select("path", "dlat", "dlon", "ny", "nx")
     whole = colored.join(g, "path").select(
@@ -283,31 +274,50 @@ def report_image_pixels(
         F.when(F.col("dlat") > 0, F.col("ny") - 1 - F.col("y")).otherwise(F.col("y")).cast("int").alias("row"),
         F.when(F.col("dlon") > 0, F.col("x")).otherwise(F.col("nx") - 1 - F.col("x")).cast("int").alias("col"),
         "rgba",
+        F.col("nx").alias("image_width"),
+        F.col("ny").alias("image_height"),
     )
-    whole = req.select("request_id", "path").join(whole, "path").drop("path")
 
-    wins = _request_windows(ws, req)
-    o = _oriented(colored.withColumn("t", F.lit(day)).withColumnRenamed("rgba", "value"), wins, ws.regular_grids)
+    o = _oriented(colored.withColumn("t", F.lit(day)).withColumnRenamed("rgba", "value"), _request_windows(ws, req), ws.regular_grids)
     cov = _pair_coverage(ws, req).withColumn("inside", F.lit(True))
-    o = o.join(cov, ["zone_path", "ordinal", "path", "y", "x"], "left")
-    clipped = o.select(
-        "zone_path", "ordinal", "path", F.lit("clipped").alias("image"), "x_start", "row", "col",
-        F.col("value").alias("rgba"),
+    blanked = F.when(F.col("inside"), F.col("value")).otherwise(F.lit(0).cast("long"))
+    images = F.array(
+        F.struct(F.lit("clipped").alias("image"), F.col("value").alias("rgba")),
+        F.struct(F.lit("masked").alias("image"), blanked.alias("rgba")),
     )
-    masked = o.select(
-        "zone_path", "ordinal", "path", F.lit("masked").alias("image"), "x_start", "row", "col",
-        F.when(F.col("inside"), F.col("value")).otherwise(F.lit(0).cast("long")).alias("rgba"),
+    windowed = o.join(cov, [*WINDOW_KEY, "y", "x"], "left").select(
+        *WINDOW_KEY, "x_start", "row", "col", F.col("n_cols").alias("image_width"), F.col("n_rows").alias("image_height"), F.explode(images).alias("i")
     )
-    win_images = req.join(clipped.unionByName(masked), ["zone_path", "ordinal", "path"]).select(
-        "request_id", "image", "x_start", "row", "col", "rgba"
-    )
-    return whole.select("request_id", "image", "x_start", "row", "col", "rgba").unionByName(win_images)
+    return whole, windowed.select(*WINDOW_KEY, "i.image", "x_start", "row", "col", "i.rgba", "image_width", "image_height")
+
+
+def report_image_pixels(
+    ws: Workspace,
+    day: int = 0,
+    n: int = classes.DEFAULT_CLASSES,
+    ramp: str = classes.DEFAULT_RAMP,
+    status: DataFrame | None = None,
+) -> DataFrame:
+    """Colour of every pixel of each request's whole, clipped and masked image."""
+    req = _tile_requests(ws, status)
+    whole, windowed = _image_pixels(ws, req, day, n, ramp)
+    columns = ["request_id", "image", "x_start", "row", "col", "rgba"]
+    return req.join(whole, "path").select(*columns).unionByName(req.join(windowed, WINDOW_KEY).select(*columns))
 
 
 def region_report_images(ws: Workspace, status: DataFrame | None = None) -> DataFrame:
-    """Per report request: PNGs of day 0, whole, clipped and masked."""
-    px = report_image_pixels(ws, status=status)
-    imgs = render.render_png(px, ["request_id", "image", "x_start"])
+    """Per report request: PNGs of day 0, whole, clipped and masked.
+
+    An image that several requests share is drawn once.
+    """
+    req = _tile_requests(ws, status)
+    whole, windowed = _image_pixels(ws, req, 0, classes.DEFAULT_CLASSES, classes.DEFAULT_RAMP)
+    size = ("image_width", "image_height")
+    columns = ["request_id", "image", "x_start", "width", "height", "png"]
+    imgs = req.join(render.render_png(whole, ["path", "image", "x_start"], *size), "path").select(*columns)
+    imgs = imgs.unionByName(
+        req.join(render.render_png(windowed, [*WINDOW_KEY, "image", "x_start"], *size), WINDOW_KEY).select(*columns)
+    )
     return render.image_names(imgs, ["request_id", "image", "x_start"]).select(
         "request_id", "image", "x_start", "name", "width", "height", "png"
     )

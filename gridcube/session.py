@@ -12,12 +12,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # SQL settings the jobs rely on: adaptive execution coalesces small shuffle
-# partitions and splits skewed join partitions at run time. ANSI mode stays
-# on; the operators use try_* functions where input may be malformed.
+# partitions and splits skewed join partitions at run time. Under ANSI rules
+# the size of a missing array is null; the operators use try_* functions where
+# input may be malformed.
 REQUIRED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.ansi.enabled": "true",
 }
 
 # Session setting naming a shared folder for written tables. When unset,
@@ -75,20 +77,6 @@ def session_checkpoint_dir(spark: SparkSession) -> str | None:
     return root or None
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session.
-
-    Raises when the session names none, since a machine-local fallback would
-    not survive the loss of an executor on a cluster.
-    """
-    root = session_checkpoint_dir(spark)
-    if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a shared location"
-        )
-    return root.rstrip("/")
-
-
 def warehouse_root(spark: SparkSession) -> str:
     """Shared folder under which jobs write their tables.
 

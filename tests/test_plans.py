@@ -31,3 +31,11 @@ def test_cell_scan_filters_reach_parquet(spark, small):
 def test_window_scan_prunes_columns(spark, small):
     scans = scans_of(plan_of(queries.scan_window(spark, small)), "grid_cells")
     assert scans and all("GreaterThanOrEqual(y,0)" in b and "LessThanOrEqual(x,3)" in b for b in scans)
+
+
+def test_cells_outside_zones_are_not_shuffled(spark, small):
+    """The semi-join to the zones' cells stands below the latest-delivery aggregate."""
+    df = queries.clip_to_envelope(spark, small)
+    logical = df._jdf.queryExecution().optimizedPlan().toString()
+    aggregate = logical.index("max_by(")
+    assert "LeftSemi" in logical[aggregate:]
