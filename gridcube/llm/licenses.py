@@ -49,7 +49,7 @@ NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 def word_pairs(words: Column) -> Column:
     """The distinct pairs of neighbouring words, as 64-bit hashes."""
     # Not by index into ``words`` for each word: the planner may then split the text anew each time.
-    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), F.xxhash64)
+    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda word, following: F.xxhash64(word, following))
     return F.array_distinct(F.slice(pairs, 1, F.greatest(F.size(words) - 1, F.lit(0))))
 
 
