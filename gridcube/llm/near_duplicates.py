@@ -5,14 +5,17 @@ shingles over a ring; the second orders the ring, and shifting it by one place
 at a time gives the order for each further signature value. Values are hashed
 in bands; documents that share a band are compared on their full shingle sets.
 
-Documents of one band are not all paired. Each is compared with one leader;
-what that leaves in separate groups is then compared across groups only.
+Documents of one band are not all paired. Each is compared with the band's
+leader. Documents that are still apart though they had a leader in common are
+then compared in blocks, inside tasks that return only what is needed to
+connect them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +23,6 @@ import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gridcube.llm.components import connected_components, stored
 from gridcube.session import broadcast_if_small, configure
@@ -28,9 +30,11 @@ from gridcube.sources import tables
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
-# A pair at the threshold shares no band in 4 of 10 million cases.
-BANDS, BAND_VALUES = 80, 8
+# A pair at the threshold shares no band in 5 of 10 million cases.
+BANDS, BAND_VALUES = 48, 6
 RING = 1 << 20
+# Members of one leader that a unit of work takes from each of two blocks.
+BLOCK_MEMBERS = 1000
 
 CACHED_WORDS = 500_000
 # Ids (8 bytes each) up to this number are broadcast to select documents.
@@ -126,46 +130,93 @@ def fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
     )
 
 
-def local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links within a batch to each band's first node, and those first nodes.
+def buckets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (bucket, node) from (node, digest, bands).
 
-    Rows are (bucket, node, leader); the leader is null for a first node, which
-    stands for its batch when the bands of all batches are compared.
+    Of equal shingle sets in a batch only the first has rows.
     """
     for batch in batches:
-        buckets = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.int64)
+        first = {digest: k for k, digest in reversed(list(enumerate(batch.column(1).to_pylist())))}
+        batch = batch.take(pa.array(sorted(first.values()), pa.int64()))
+        buckets = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.int64)
         nodes = np.repeat(batch.column(0).to_numpy(), BANDS)
-        order = np.lexsort((nodes, buckets))
-        buckets, nodes = buckets[order], nodes[order]
-        first = np.r_[True, buckets[1:] != buckets[:-1]][: len(buckets)]
-        leaders = nodes[np.flatnonzero(first)][np.cumsum(first) - 1]
-        links = np.unique(np.stack((nodes[~first], leaders[~first]), axis=1), axis=0)
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(np.concatenate((buckets[first], links[:, 0]))),
-                pa.array(np.concatenate((nodes[first], links[:, 0]))),
-                pa.array(np.concatenate((nodes[first], links[:, 1])), mask=np.arange(first.sum() + len(links)) < first.sum()),
-            ],
-            names=["bucket", "node", "leader"],
-        )
-
-
-def global_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links (a, b) of rows sorted by bucket and node to each bucket's first."""
-    last_bucket = last_leader = None
+        yield pa.RecordBatch.from_arrays([pa.array(buckets), pa.array(nodes)], names=["bucket", "node"])
+
+
+def follow_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs (leader, node) from rows sorted by bucket and node.
+
+    A bucket's first node leads it; only that node is held in memory.
+    """
+    last_bucket, leader = None, 0
     for batch in batches:
-        local = batch.column(2).is_valid().to_numpy(zero_copy_only=False)
-        nodes = batch.column(1).to_numpy()
-        done = np.stack((nodes[local], batch.column(2).drop_null().to_numpy()), axis=1)
-        buckets, nodes = batch.column(0).to_numpy()[~local], nodes[~local]
-        links = done
-        if len(buckets):
-            first = np.r_[buckets[0] != last_bucket, buckets[1:] != buckets[:-1]]
-            leaders = np.r_[0 if last_leader is None else last_leader, nodes[first]][np.cumsum(first)]
-            last_bucket, last_leader = buckets[-1], leaders[-1]
-            links = np.concatenate((done, np.stack((nodes, leaders), axis=1)[~first]))
-        links = np.unique(links, axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(links[:, 1]), pa.array(links[:, 0])], names=["a", "b"])
+        buckets, nodes = (c.to_numpy() for c in batch.columns)
+        if not len(buckets):
+            continue
+        first = np.r_[buckets[0] != last_bucket, buckets[1:] != buckets[:-1]]
+        leaders = np.r_[leader, nodes[first]][np.cumsum(first)]
+        last_bucket, leader = buckets[-1], leaders[-1]
+        pairs = np.unique(np.stack((leaders, nodes), axis=1)[~first], axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["leader", "node"])
+
+
+def connections(sets: list[np.ndarray], groups: np.ndarray, min_percent: int) -> np.ndarray:
+    """Each set's component, as the number of its first member.
+
+    Sets of one group count as connected; others if similar enough.
+    """
+    sizes = np.array([len(s) for s in sets])
+    tokens, places = np.unique(np.concatenate(sets), return_inverse=True)
+    shared = np.bincount(places)[places] > 1
+    owners, places = np.repeat(np.arange(len(sets)), sizes)[shared], np.unique(places[shared], return_inverse=True)[1]
+    order = np.argsort(places, kind="stable")
+    owners, places = owners[order], places[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for low in range(0, int(places[-1]) + 1 if len(places) else 0, 4096):
+        a, b = np.searchsorted(places, (low, low + 4096))
+        has = np.zeros((len(sets), 4096), np.float32)
+        has[owners[a:b], places[a:b] - low] = 1
+        common += has @ has.T
+    linked = 100 * common >= min_percent * (sizes[:, None] + sizes - common)
+    linked |= groups[:, None] == groups
+    component = np.arange(len(sets), dtype=np.int32)
+    while True:
+        least = np.where(linked, component, len(sets)).min(axis=1).astype(np.int32)
+        if (least == component).all():
+            return component
+        component = least
+
+
+def connect_members(rows: DataFrame, min_percent: int) -> DataFrame:
+    """Links (a, b) between groups among the members of each leader.
+
+    ``rows`` are (leader, node, group, shingles). A leader's members are dealt
+    into blocks, and each pair of blocks is one unit of work, so that neither
+    memory nor a single task bounds how many there may be.
+    """
+
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stream = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for _, members in groupby(stream, key=lambda row: row[:3]):
+            *_, nodes, groups, sets = zip(*members)
+            if len(set(groups)) == 1:
+                continue
+            nodes, groups = np.array(nodes), np.array(groups)
+            component = connections([np.frombuffer(s, np.uint64) for s in sets], groups, min_percent)
+            new = np.flatnonzero(groups != groups[component])
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[component[new]]), pa.array(nodes[new])], names=["a", "b"])
+
+    counts = rows.groupBy("leader").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
+    blocks = counts.filter("low < high").select("leader", F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    return (
+        rows.join(blocks, "leader")
+        .select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .select("leader", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "group", "shingles")
+        .repartition("leader", "low", "high")
+        .sortWithinPartitions("leader", "low", "high", "group", "node")
+        .mapInArrow(connect, "a long, b long")
+    )
 
 
 def similar(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
@@ -198,48 +249,36 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     rows = stored(fingerprints(documents, shingle_words), "fingerprints")
     # Equal sets are one class; everything below works on classes.
     classes = stored(
-        rows.filter("digest is not null").groupBy("digest").agg(F.min("node").alias("node"), F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("n")),
+        rows.filter("digest is not null").groupBy("digest").agg(F.min("node").alias("node"), F.min("doc_id").alias("least_id")),
         "shingle-set-classes",
     )
-    known = rows.filter("digest is not null").select("node", "bands")
-    leaders = (
-        known.mapInArrow(local_leaders, "bucket long, node long, leader long")
+    led = (
+        rows.filter("digest is not null")
+        .select("node", "digest", "bands")
+        .mapInArrow(buckets_of, "bucket long, node long")
         .repartition("bucket")
         .sortWithinPartitions("bucket", "node")
-        .mapInArrow(global_leaders, "a long, b long")
+        .mapInArrow(follow_leaders, "leader long, node long")
         .distinct()
     )
     class_of = rows.join(classes.select("digest", F.col("node").alias("class")), "digest").select("node", "class")
     pairs = stored(
-        leaders.join(class_of.select(F.col("node").alias("a"), F.col("class").alias("x")), "a")
-        .join(class_of.select(F.col("node").alias("b"), F.col("class").alias("y")), "b")
-        .filter("x != y")
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+        led.join(class_of, "node")
+        .select("leader", F.col("class").alias("member"))
+        .join(class_of.select(F.col("node").alias("leader"), "class"), "leader")
+        .filter("class != member")
+        .select(F.col("class").alias("a"), F.col("member").alias("b"))
         .distinct(),
         "near-duplicate-candidates",
     )
     touched = stored(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), "candidate-classes")
     sets = shingle_sets(documents, rows.join(touched, "node", "left_semi"), shingle_words)
-
     links = stored(similar(pairs, sets, min_percent), "near-duplicate-links")
     groups = connected_components(links)
-    # Members of a band that are still in different groups, whoever led them.
-    sized = touched.join(groups, "node", "left").join(classes.select("node", "n"), "node")
-    members = stored(
-        rows.select("node", "bands").join(sized, "node").select("node", "n", F.coalesce("component", "node").alias("group"), F.explode(bands_of("bands")).alias("bucket")),
-        "band-members",
-    )
-    split = members.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("bucket")
-    apart = members.join(split, "bucket", "left_semi")
-    x, y = apart.alias("x"), apart.alias("y")
-    close = (100 * F.least("x.n", "y.n") >= min_percent * F.greatest("x.n", "y.n")) & (F.col("x.group") != F.col("y.group"))
-    rest = (
-        x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.node") < F.col("y.node")) & close)
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-        .distinct()
-        .join(pairs, ["a", "b"], "left_anti")
-    )
-    more = stored(similar(rest, sets, min_percent), "near-duplicate-links")
+
+    members = pairs.select(F.col("a").alias("leader"), F.col("b").alias("node")).join(groups, "node", "left")
+    members = members.select("leader", "node", F.coalesce("component", "node").alias("group")).join(sets, "node")
+    more = stored(connect_members(members.select("leader", "node", "group", "shingles"), min_percent), "near-duplicate-links")
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
 
@@ -255,13 +294,6 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     )
 
 
-@F.arrow_udf(T.ArrayType(T.LongType()))
-def bands_of(packed: pa.Array) -> pa.Array:
-    """The band hashes packed in a binary column, as arrays."""
-    values = np.frombuffer(b"".join(packed.to_pylist()), np.int64)
-    return pa.ListArray.from_arrays(pa.array(range(0, len(values) + 1, BANDS), pa.int32()), pa.array(values))
-
-
 def shingle_sets(documents: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
     """(node, shingles) of the wanted fingerprint rows, from their texts."""
 

@@ -71,6 +71,17 @@ def test_signature_estimates_similarity():
     assert abs(same - (800 / 1200) ** nd.BAND_VALUES) < 0.06
 
 
+def test_members_connect_across_blocks(spark, monkeypatch):
+    """Links between members of one leader, none of them with the leader itself."""
+    monkeypatch.setattr(nd, "BLOCK_MEMBERS", 3)
+    sets = [np.arange(10 * (k // 4), 10 * (k // 4) + 40, dtype=np.uint64) + np.uint64(k % 4) for k in range(24)]
+    rows = [(1, k, k, bytearray(s.tobytes())) for k, s in enumerate(sets)] + [(2, k, 7, bytearray(sets[k].tobytes())) for k in range(5)]
+    df = spark.createDataFrame(rows, "leader long, node long, group long, shingles binary")
+    links = nd.connect_members(df, 80)
+    got = {r["node"]: r["component"] for r in components.connected_components(links).collect()}
+    assert got == {k: k // 4 * 4 for k in range(24)}
+
+
 def test_components_of_chains(spark):
     chain = [(k, k + 1) for k in range(40)] + [(100, 101), (105, 101)]
     rows = components.connected_components(spark.createDataFrame(chain, "a long, b long")).collect()
