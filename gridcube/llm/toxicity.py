@@ -9,6 +9,7 @@ never seen. Its forward-backward marginals are summed up for each document.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -22,8 +23,9 @@ from pyspark.sql import functions as F
 from gridcube.session import configure
 from gridcube.sources import tables
 
-# Labelled documents that training reads at most, a fixed random choice.
-TRAINING_DOCUMENTS = 8000
+# Toxic and other labelled documents that training reads at most, a fixed
+# random choice; about 15 MB of text.
+TRAINING_DOCUMENTS = (1000, 3000)
 THRESHOLD = 0.3
 # Documents with crc32(doc_id) modulo FOLDS equal to HELD_OUT never train.
 FOLDS, HELD_OUT = 4, 2
@@ -161,16 +163,23 @@ def train_field(documents: list[list[str]], toxic: list[bool]) -> Tagger:
     return tagger
 
 
-def train_tagger(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> Tagger:
-    """A tagger from at most ``limit`` labelled documents outside the held-out fold.
+def train_tagger(documents: DataFrame, labels: DataFrame, limits: tuple[int, int] = TRAINING_DOCUMENTS) -> Tagger:
+    """A tagger from at most ``limits`` toxic and other documents, none held out.
 
     Rows without a label do not train. Which rows are read depends on their
-    ids alone.
+    ids alone. Scores are set right for how common each label is among all
+    labels that may train.
     """
-    usable = labels.filter(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").toArrow().to_pydict()
-    return train_field([WORD.findall(text or "") for text in sample["text"]], [flag == 1 for flag in sample["toxic"]])
+    usable = labels.filter(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", (F.col("toxic") == 1).alias("bad"))
+    some = [usable.filter(F.col("bad") == bad).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit) for bad, limit in zip((True, False), limits)]
+    chosen = F.broadcast(some[0].union(some[1]))
+    sample = documents.select("doc_id", "text").join(chosen, "doc_id").select("text", "bad").toArrow().to_pydict()
+    tagger = train_field([[*map(sys.intern, WORD.findall(text or ""))] for text in sample["text"]], sample["bad"])
+    n_all = {row["bad"]: row["count"] for row in usable.groupBy("bad").count().collect()}
+    n_read = Counter(sample["bad"])
+    if len(n_all) == len(n_read) == 2:
+        tagger.summary[0] += np.log(n_all[True] / n_all[False]) - np.log(n_read[True] / n_read[False])
+    return tagger
 
 
 def held_out(doc_id: Column) -> Column:
