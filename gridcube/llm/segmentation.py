@@ -23,9 +23,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -122,6 +123,9 @@ class Pieces:
                 slot = (slot + 1) % len(self.keys)
             self.keys[slot], self.values[slot] = key, value
         self.numbers, self.known = Numbers(), self.build([])
+        spelled = {k: model.id_to_piece(k).replace("▁", " ").encode() for k in usable} | {int(k): bytes([b]) for b, k in enumerate(self.byte_ids)}
+        sizes = np.array([len(spelled.get(k, b"")) for k in range(len(model))])
+        self.spellings = np.frombuffer(b"".join(spelled[k] for k in sorted(spelled)), np.uint8), np.cumsum(sizes) - sizes, sizes
 
     def look_up(self, keys: np.ndarray) -> np.ndarray:
         """Piece ids, -1 for beginnings of pieces, -2 for anything else."""
@@ -374,14 +378,22 @@ def sample_segmentations(documents: DataFrame, samples: int = SAMPLES, seed: int
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(segment, SEGMENTED)
 
 
-def decode(model: str = MODEL, tokenizers: str | None = None):
-    """A column function that turns arrays of piece ids back into text."""
+def decode(ids: Column, model: str = MODEL, tokenizers: str | None = None) -> Column:
+    """The text, as binary, that each array of piece ids spells.
 
-    @F.arrow_udf(T.StringType())
-    def read(ids: pa.Array) -> pa.Array:
-        return pa.array(pieces_of(model, tokenizers).model.decode(ids.to_pylist()), pa.string())
+    A blank before the first word belongs to the encoding and is left out.
+    Ids that are no pieces spell nothing.
+    """
+
+    @F.arrow_udf(T.BinaryType())
+    def read(batch: pa.Array) -> pa.Array:
+        spelling, begins, sizes = pieces_of(model, tokenizers).spellings
+        used = np.asarray(batch.flatten()).astype(np.int64)
+        ends = np.r_[0, np.cumsum(sizes[used])][np.r_[0, np.cumsum(pc.fill_null(pc.list_value_length(batch), 0))]]
+        data = spelling[spread(begins[used], sizes[used])].tobytes()
+        return pa.array([data[a + (data[a : a + 1] == b" ") : b] for a, b in zip(ends.tolist(), ends[1:].tolist())], pa.binary())
 
-    return read
+    return read(ids)
 
 
 def segmented_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -391,4 +403,4 @@ def segmented_documents(spark: SparkSession, folder: str) -> DataFrame:
     except where it holds the model's blank mark, which decodes to a blank.
     """
     segmented = sample_segmentations(tables.read_table(configure(spark), folder, "documents"))
-    return segmented.withColumn("text_crc32", F.crc32(decode()(F.col("ids")).cast("binary")))
+    return segmented.withColumn("text_crc32", F.crc32(decode(F.col("ids"))))

@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from gridcube.llm import segmentation as sg
 
@@ -70,7 +71,7 @@ def test_round_trip_whatever_the_partitions(spark):
     df = spark.createDataFrame([(k if k != 3 else None, t, 1) for k, t in enumerate(texts)], "doc_id long, text string, sample int")
 
     def drawn(parts):
-        rows = sg.sample_segmentations(df.repartition(parts), 3).withColumn("text", sg.decode()("ids")).collect()
+        rows = sg.sample_segmentations(df.repartition(parts), 3).withColumn("text", sg.decode(F.col("ids")).cast("string")).collect()
         return sorted(((r["doc_id"], r["sample"], tuple(r["ids"]), round(r["log_probability"], 6), round(r["inclusion"], 6), r["text"]) for r in rows), key=str)
 
     few, many = drawn(1), drawn(6)
