@@ -43,7 +43,8 @@ WORDS = re.compile("▁*[^▁]+|▁+")
 ODD = np.uint64(0x9E3779B97F4A7C15)
 MIX = np.uint64(0xD6E8FEB86659FD93)
 TABLE_BITS = 19
-KEPT_NODES = 1_500_000
+KEPT_NODES = 1_000_000
+DECODED_ROWS = 64
 
 SEGMENTED = "doc_id long, sample int, ids array<int>, log_probability double, inclusion double"
 
@@ -388,10 +389,14 @@ def decode(ids: Column, model: str = MODEL, tokenizers: str | None = None) -> Co
     @F.arrow_udf(T.BinaryType())
     def read(batch: pa.Array) -> pa.Array:
         spelling, begins, sizes = pieces_of(model, tokenizers).spellings
-        used = np.asarray(batch.flatten()).astype(np.int64)
-        ends = np.r_[0, np.cumsum(sizes[used])][np.r_[0, np.cumsum(pc.fill_null(pc.list_value_length(batch), 0))]]
-        data = spelling[spread(begins[used], sizes[used])].tobytes()
-        return pa.array([data[a + (data[a : a + 1] == b" ") : b] for a, b in zip(ends.tolist(), ends[1:].tolist())], pa.binary())
+        texts = []
+        for start in range(0, len(batch), DECODED_ROWS):
+            some = batch.slice(start, DECODED_ROWS)
+            used = np.asarray(some.flatten())
+            ends = np.r_[0, np.cumsum(sizes[used])][np.r_[0, np.cumsum(pc.fill_null(pc.list_value_length(some), 0))]]
+            data = spelling[spread(begins[used], sizes[used])].tobytes()
+            texts += [data[a + (data[a : a + 1] == b" ") : b] for a, b in zip(ends.tolist(), ends[1:].tolist())]
+        return pa.array(texts, pa.binary())
 
     return read(ids)
 

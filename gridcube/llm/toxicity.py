@@ -36,7 +36,8 @@ BEGINNINGS = (5, 7)
 # A token is labelled toxic if its word is so many times as frequent, by
 # documents, among toxic ones, where at least so many have it.
 MIN_LIFT, MIN_DOCUMENTS = 12, 3
-STEPS = 60
+STEPS = 30
+CHAIN_WORDS = 100
 
 SCORES = "score double, spans array<struct<start: int, end: int, probability: double>>"
 
@@ -85,8 +86,9 @@ class Tagger:
         known = self.known
         if len(known) > 500_000:
             known.clear()
-        for word in set(words) - known.keys():
-            known[word] = float(np.exp(np.clip(self.bias + self.weights[slots(word)].sum(), -20, 20)))
+        if new := list({word for word in words if word not in known}):
+            weights = self.weights[np.array([slots(word) for word in new])].sum(axis=1)
+            known.update(zip(new, np.exp(np.clip(self.bias + weights, -20, 20)).tolist()))
         return np.fromiter(map(known.__getitem__, words), np.float64, len(words))
 
     def marginals(self, documents: list[list[str]]) -> list[np.ndarray]:
@@ -120,15 +122,19 @@ def train_field(documents: list[list[str]], toxic: list[bool]) -> Tagger:
     n_clean = max(1, len(toxic) - n_toxic)
     lexicon = {w for w, n in counts[True].items() if n >= MIN_DOCUMENTS and (n / n_toxic) / ((counts[False][w] + 0.5) / n_clean) >= MIN_LIFT}
 
+    # A document trains as chains that advance side by side: its first one, and
+    # all that hold a word of the lexicon.
+    cuts = ((words[k : k + CHAIN_WORDS], flag, k) for words, flag in zip(documents, toxic) for k in range(0, len(words), CHAIN_WORDS))
+    chains = [(words, flag) for words, flag, k in cuts if k == 0 or not lexicon.isdisjoint(map(str.lower, words))]
     vocabulary: dict[str, int] = {}
-    tokens = np.array([vocabulary.setdefault(w.lower(), len(vocabulary)) for words in documents for w in words], np.int64)
+    tokens = np.array([vocabulary.setdefault(w.lower(), len(vocabulary)) for words, _ in chains for w in words], np.int64)
     features = np.array([slots(word) for word in vocabulary], np.int64).reshape(-1, 1 + len(BEGINNINGS))
     bad = np.array([word in lexicon for word in vocabulary], bool)
-    sizes = np.array([len(words) for words in documents], np.int64)
-    labels = (bad[tokens] & np.repeat(np.array(toxic, bool), sizes)).astype(np.float64)
+    sizes = np.array([len(words) for words, _ in chains], np.int64)
+    labels = (bad[tokens] & np.repeat(np.array([flag for _, flag in chains], bool), sizes)).astype(np.float64)
     starts = np.cumsum(sizes) - sizes
     linked = np.ones(len(tokens), bool)
-    linked[(starts + sizes - 1)[sizes > 0]] = False
+    linked[starts + sizes - 1] = False
     linked = np.flatnonzero(linked)
     seen = np.array([[((1 - labels[linked]) * (1 - labels[linked + 1])).sum(), ((1 - labels[linked]) * labels[linked + 1]).sum()], [(labels[linked] * (1 - labels[linked + 1])).sum(), (labels[linked] * labels[linked + 1]).sum()]])
 
