@@ -3,8 +3,8 @@
 Text that compresses far better than prose is repetitive; text that hardly
 compresses is noise. Both limits depend on length, because a short text
 compresses worse than a long one of the same kind. Whole documents and
-fixed-size chunks are measured, so that a long document cannot hide a
-repetitive or random half behind an unremarkable average.
+their chunks, which cover every byte, are measured, so that a long document
+cannot hide a repetitive or random half behind an unremarkable average.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from gridcube.sources import tables
 # bytes / raw bytes. Below the first length no ratio is informative.
 BANDS = ((256, 0.30, 0.85), (1024, 0.28, 0.70), (8192, 0.24, 0.65))
 CHUNK_BYTES = 4096
-# Share of a document's full chunks that may lie outside their band.
+# Share of a document's bytes that may lie in chunks outside their band.
 MAX_BAD_CHUNKS = 0.3
 
 MIN_WORDS = 10
@@ -46,6 +46,17 @@ def in_band(ratio: float, size: int) -> bool:
     return at < 0 or BANDS[at][1] <= ratio <= BANDS[at][2]
 
 
+def chunks_of(data: bytes) -> list[bytes]:
+    """The text in chunks; the last one is as long as what is left.
+
+    A rest too short to judge joins the chunk before it.
+    """
+    starts = [*range(0, len(data), CHUNK_BYTES)]
+    if len(starts) > 1 and len(data) - starts[-1] < BANDS[0][0]:
+        starts.pop()
+    return [data[a:b] for a, b in zip(starts, [*starts[1:], len(data)])]
+
+
 def repeated_words(words: list[bytes]) -> int:
     """Words inside a window of five that the text holds twice or more."""
     windows = list(zip(*(words[k:] for k in range(WINDOW))))
@@ -75,9 +86,11 @@ def judge_text(text: str | None, compressor: zstandard.ZstdCompressor) -> tuple:
     failed = len(words) < MIN_WORDS or 100 * repeats > MAX_REPEAT_PERCENT * len(words)
 
     ratio = len(compressor.compress(data)) / len(data) if data else 0.0
-    chunks = [data[k : k + CHUNK_BYTES] for k in range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)]
-    bad = sum(not in_band(len(compressor.compress(c)) / CHUNK_BYTES, CHUNK_BYTES) for c in chunks)
-    kept = not failed and in_band(ratio, len(data)) and bad <= MAX_BAD_CHUNKS * len(chunks)
+    chunks = chunks_of(data)
+    # A single chunk is the whole text, whose ratio is known.
+    ratios = [ratio] if len(chunks) == 1 else [len(compressor.compress(c)) / len(c) for c in chunks]
+    bad = [len(c) for c, r in zip(chunks, ratios) if not in_band(r, len(c))]
+    kept = not failed and in_band(ratio, len(data)) and sum(bad) <= MAX_BAD_CHUNKS * len(data)
     return (
         len(words),
         len(text) - sum(map(text.count, SPACES)),
@@ -88,7 +101,7 @@ def judge_text(text: str | None, compressor: zstandard.ZstdCompressor) -> tuple:
         kept,
         ratio,
         len(chunks),
-        bad,
+        len(bad),
     )
 
 

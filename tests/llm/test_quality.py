@@ -49,6 +49,24 @@ def test_bands(spark):
     assert not dull["base_failed"] and not dull["kept"]
 
 
+def test_noise_after_the_last_full_chunk():
+    rng = random.Random(7)
+    vocabulary = ["".join(rng.choices("etaoinshrdlu", k=rng.randrange(2, 9))) for _ in range(900)]
+    prose = " ".join(rng.choices(vocabulary, k=3000)).encode()
+    noise = "".join(rng.choices(string.ascii_letters + string.digits + " ", k=4000)).encode()
+    compressor = quality.zstandard.ZstdCompressor(level=3, write_content_size=False)
+    ratio, n_chunks, n_bad = quality.judge_text((prose[:4096] + noise).decode(), compressor)[-3:]
+    assert quality.in_band(ratio, 8096) and (n_chunks, n_bad) == (2, 1)
+    assert not quality.judge_text((prose[:4096] + noise).decode(), compressor)[6]
+    assert quality.judge_text(prose[:8096].decode(), compressor)[6]
+
+
+@pytest.mark.parametrize("size,lengths", [(0, []), (100, [100]), (4096, [4096]), (4196, [4196]), (4352, [4096, 256]), (12000, [4096, 4096, 3808])])
+def test_chunks_cover_the_text(size, lengths):
+    data = bytes(k % 251 for k in range(size))
+    assert [len(c) for c in quality.chunks_of(data)] == lengths and b"".join(quality.chunks_of(data)) == data
+
+
 def test_keeps_columns_and_empty_tables(spark):
     df = spark.createDataFrame([(1, PROSE, "x"), (2, None, None)], "doc_id long, text string, kept string")
     good = quality.keep_good(df)
