@@ -1,13 +1,17 @@
-"""Licence notices found by Dice similarity of word pairs.
-
-Each line of a text, and each text as a whole, is normalised to lower-case
-words and compared with known notices. Two word-pair sets A and B score
-2 * |A and B| / (|A| + |B|). Only notices whose size lets them reach the
-wanted score are compared with a passage, and only those that share a pair.
+"""Licence notices and full licence texts, by Dice similarity of word pairs.
+
+Each line of a text, each text as a whole, and windows as long as a notice are
+normalised to lower-case words and compared with known notices. Two word-pair
+sets A and B score 2 * |A and B| / (|A| + |B|). Windows run across line breaks
+and lie where a rare word pair stands as far from their start as in the
+notice. A text is compared only with notices of which it holds enough rare
+pairs; without them no passage can reach the wanted score.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,78 +44,142 @@ NOTICES = (
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("LGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    # The full Creative Commons texts open with these sentences.
+    *(
+        (f"CC-{code}-4.0", f"By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of this Creative Commons {name} 4.0 International Public License (\"Public License\").")
+        for code, name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"))
+    ),
 )
+# Full texts; a file is named after its licence, with _N where there are several.
+FULL_TEXTS = tuple((path.stem.partition("_")[0], path.read_text()) for path in sorted(Path(__file__).with_name("license_texts").glob("*.txt")))
 
 # Anything else in a lower-case text separates words.
 NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
-def word_pairs(words: Column) -> Column:
-    """The distinct pairs of neighbouring words, as 64-bit hashes."""
+def running_pairs(words: Column) -> Column:
+    """The pairs of neighbouring words in their order, as 64-bit hashes."""
     # Not by index into ``words`` for each word: the planner may then split the text anew each time.
     pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda word, following: F.xxhash64(word, following))
-    return F.array_distinct(F.slice(pairs, 1, F.greatest(F.size(words) - 1, F.lit(0))))
+    return F.slice(pairs, 1, F.greatest(F.size(words) - 1, F.lit(0)))
+
+
+def word_pairs(words: Column) -> Column:
+    """The distinct pairs of neighbouring words, as 64-bit hashes."""
+    return F.array_distinct(running_pairs(words))
 
 
 def normalised_words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), NO_WORD), "")
 
 
-def notice_pairs(spark: SparkSession, notices: tuple[tuple[str, str], ...]) -> DataFrame:
-    """One row for each word pair of each notice, with the notice's size."""
-    rows = spark.range(1).select(
-        F.explode(F.array(*(F.struct(F.lit(k).alias("notice"), F.lit(name).alias("license"), F.lit(text).alias("wording")) for k, (name, text) in enumerate(notices)))).alias("n")
+def notice_table(spark: SparkSession, notices: tuple[tuple[str, str], ...], min_dice: float) -> DataFrame:
+    """One row for each notice, with its word pairs and its rare ones.
+
+    A passage that scores ``min_dice`` shares at least ``min_dice / (2 -
+    min_dice)`` of the notice's pairs, so it misses few enough of the ``rare``
+    ones to hold ``needed`` of them. Pairs of long words count as rare.
+    """
+    rows = spark.range(1).select(F.explode(F.array(*(F.struct(F.lit(name).alias("license"), F.lit(text).alias("wording")) for name, text in notices))).alias("n"))
+    words = rows.select("n.license", normalised_words(F.col("n.wording")).alias("words"))
+    by_length = F.array_sort(F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.struct((-F.length(a) - F.length(b)).alias("rank"), F.xxhash64(a, b).alias("pair"))))
+    paired = words.select(
+        "license",
+        running_pairs(F.col("words")).alias("in_order"),
+        word_pairs(F.col("words")).alias("notice_pairs"),
+        # The last word has no follower and so no length; nulls come first.
+        F.array_distinct(F.transform(F.filter(by_length, lambda p: p["rank"].isNotNull()), lambda p: p["pair"])).alias("ranked"),
     )
-    words = rows.select("n.notice", "n.license", normalised_words(F.col("n.wording")).alias("words"))
-    pairs = words.select("notice", "license", word_pairs(F.col("words")).alias("pairs"))
-    return pairs.select("notice", "license", F.size("pairs").alias("notice_size"), F.explode("pairs").alias("pair"))
+    size = F.size("notice_pairs")
+    may_miss = size - F.ceil(size * (min_dice / (2 - min_dice)) - 1e-9).cast("int")
+    needed = 1 + F.floor(size / 12).cast("int")
+    return paired.select("license", "in_order", "notice_pairs", needed.alias("needed"), F.slice("ranked", 1, may_miss + needed).alias("rare"))
+
+
+def dice(pairs: Column, others: Column) -> Column:
+    """Similarity of two arrays of word pairs; repeated pairs count once."""
+    return 2 * F.size(F.array_intersect(pairs, others)) / (F.size(F.array_distinct(pairs)) + F.size(others))
 
 
 def license_passages(
-    documents: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, min_dice: float = MIN_DICE
+    documents: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, min_dice: float = MIN_DICE, windows: bool = False
 ) -> DataFrame:
     """Passages that match a licence notice: (doc_id, line, license, dice).
 
     Reads ``doc_id`` and ``text`` only. ``line`` counts from 0 and is -1 for
-    the whole text, which is compared too if it has several lines. Of several
-    notices of one licence the best score counts; ties between licences are
-    all returned. Null and empty texts match nothing.
+    the whole text, which is compared too if it has several lines. With
+    ``windows``, notices inside longer passages or across lines are found as
+    well; ``line`` is then where they begin. Of several notices of one licence
+    the best score counts; ties between licences are all returned. Null and
+    empty texts match nothing.
     """
-    reach = (2 - min_dice) / min_dice  # sizes further apart than this factor cannot score min_dice
-    templates = notice_pairs(documents.sparkSession, notices)
-    longest = max(len(text.split()) for _, text in notices) * 2 * reach  # in words; a hyphenated word counts as two
+    # The notices are constants of this module or an argument of its caller, never data.
+    table = notice_table(documents.sparkSession, notices, min_dice)
+    all_rare = table.agg(F.array_distinct(F.flatten(F.collect_list("rare"))).alias("all_rare"))
+    near = (
+        documents.select("doc_id", "text", running_pairs(normalised_words(F.col("text"))).alias("pairs"))
+        .join(F.broadcast(all_rare), F.arrays_overlap("all_rare", "pairs"))
+        .select("doc_id", "text", "pairs", F.array_intersect("all_rare", "pairs").alias("held"))
+        .join(F.broadcast(table), (F.size("held") >= F.col("needed")) & (F.size(F.array_intersect("rare", "held")) >= F.col("needed")))
+        .select("doc_id", "text", "pairs", "license", "in_order", "notice_pairs", F.array_intersect("rare", "held").alias("shared"))
+    )
+
+    longest = max(len(text.split()) for _, text in notices) * 2 * (2 - min_dice) / min_dice  # in words; a hyphenated word counts as two
     lines = F.split("text", "\n")
-    passages = documents.select("doc_id", F.posexplode(F.when(F.size(lines) > 1, F.concat(lines, F.array("text"))).otherwise(lines)).alias("at", "passage"), F.size(lines).alias("n_lines"))
-    sized = (
-        passages.filter(F.length("passage") <= F.lit(int(longest * 20)))
-        .select("doc_id", F.when(F.col("at") < F.col("n_lines"), F.col("at")).otherwise(-1).alias("line"), normalised_words(F.col("passage")).alias("words"))
-        .select("doc_id", "line", word_pairs(F.col("words")).alias("pairs"))
-        .select("doc_id", "line", F.size("pairs").alias("size"), F.explode("pairs").alias("pair"))
+    passages = F.transform(
+        F.filter(
+            F.transform(F.when(F.size(lines) > 1, F.concat(lines, F.array("text"))).otherwise(lines), lambda passage, at: F.struct(at.alias("at"), passage.alias("passage"))),
+            lambda p: F.length(p["passage"]) <= F.lit(int(longest * 20)),
+        ),
+        lambda p: F.struct(p["at"].alias("line"), word_pairs(normalised_words(p["passage"])).alias("found")),
     )
-    near = (F.col("size") <= F.col("notice_size") * reach) & (F.col("notice_size") <= F.col("size") * reach)
-    # The notices are constants of this module or an argument of its caller, never data.
-    return (
-        sized.join(F.broadcast(templates), "pair")
-        .filter(near)
-        .groupBy("doc_id", "line", "notice", "license", "size", "notice_size")
-        .agg(F.count_distinct("pair").alias("common"))
-        .withColumn("dice", 2 * F.col("common") / (F.col("size") + F.col("notice_size")))
-        .filter(F.col("dice") >= min_dice)
-        .groupBy("doc_id", "line", "license")
-        .agg(F.max("dice").alias("dice"))
+    if windows:
+        passages = F.concat(passages, notice_windows(min_dice))
+    words_of = F.transform(lines, lambda line, at: F.array_repeat(at, F.size(normalised_words(line))))
+    scored = (
+        near.select("*", F.size(lines).alias("n_lines"), F.flatten(words_of).alias("line_of"))
+        .select("doc_id", "license", "notice_pairs", "n_lines", F.explode(passages).alias("p"))
+        .select("doc_id", F.when(F.col("p.line") < F.col("n_lines"), F.col("p.line")).otherwise(-1).alias("line"), "license", dice(F.col("p.found"), F.col("notice_pairs")).alias("dice"))
     )
+    return scored.filter(F.col("dice") >= min_dice).groupBy("doc_id", "line", "license").agg(F.max("dice").alias("dice"))
+
+
+def notice_windows(min_dice: float) -> Column:
+    """Windows as long as the notice that score ``min_dice``: (line, found).
+
+    Works on a text's running ``pairs``, the line of each word (``line_of``),
+    and the notice's pairs ``in_order``, of which the text holds the rare ones
+    ``shared``. Each place of a rare pair gives one start.
+    """
+
+    def window(start: Column) -> Column:
+        return F.slice("pairs", F.greatest(start, F.lit(0)) + 1, F.size("in_order") + F.least(start, F.lit(0)))
+
+    def first_line(start: Column) -> Column:
+        """The line of the first word pair that the notice has too."""
+        first = F.get(F.array_intersect(window(start), F.col("notice_pairs")), F.lit(0))
+        return F.get("line_of", F.greatest(start, F.lit(0)) + F.array_position(window(start), first).cast("int") - 1)
+
+    places = F.transform("pairs", lambda pair, at: F.when(F.array_contains("shared", pair), at + 1 - F.array_position("in_order", pair).cast("int")))
+    good = F.filter(F.array_distinct(F.array_compact(places)), lambda start: dice(window(start), F.col("notice_pairs")) >= min_dice)
+    return F.transform(good, lambda start: F.struct(first_line(start).alias("line"), F.array_distinct(window(start)).alias("found")))
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the licences it names, best match first.
 
     Documents without a notice have an empty list and a null best licence.
+    ``n_passages`` counts the lines on which a notice of the licence begins.
     """
     documents = tables.read_table(configure(spark), folder, "documents")
     found = (
-        license_passages(documents)
+        license_passages(documents, NOTICES + FULL_TEXTS, windows=True)
         .groupBy("doc_id", "license")
-        .agg(F.max("dice").alias("dice"), F.count("*").alias("n_passages"))
+        .agg(F.max("dice").alias("dice"), F.greatest(F.count_if(F.col("line") >= 0), F.lit(1)).cast("long").alias("n_passages"))
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct((-F.col("dice")).alias("rank"), "license", "dice", "n_passages"))).alias("found"))
         .select("doc_id", F.transform("found", lambda m: F.struct(m["license"].alias("license"), m["dice"].alias("dice"), m["n_passages"].alias("n_passages"))).alias("licenses"))

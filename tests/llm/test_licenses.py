@@ -1,6 +1,7 @@
 """Licence matching against a brute-force score of every line and notice."""
 
 import re
+import textwrap
 
 from gridcube.llm import licenses
 
@@ -51,3 +52,32 @@ def test_every_document_is_reported(spark, small):
     for r in rows:
         assert {m["license"] for m in r["licenses"]} == {name for _, name in brute(docs[r["doc_id"]])}
         assert (r["best_license"] is None) == (not r["licenses"])
+
+
+def test_wrapped_embedded_and_full_licences(spark, scratch):
+    full = dict(licenses.FULL_TEXTS)
+    header = next(text for name, text in licenses.NOTICES if name == "GPL-3.0" and text.startswith("This program"))
+    other = "The ferry left before dawn while gulls circled over the nets.\n" * 40
+    cases = [  # text, best licence, whether its match is exact; all made up around real notices
+        (textwrap.fill("Copyright (c) 2020 A. Writer. " + full["MIT"], 80), "MIT", True),
+        ("#!/bin/sh\n" + textwrap.indent(textwrap.fill(header, 70), "# ") + "\nexit 0\n" + other, "GPL-3.0", True),
+        ("We wrote this in spring. Released under the MIT License. Send us your thoughts about it.", "MIT", True),
+        (other + full["GPL-3.0"] + other, "GPL-3.0", True),
+        (other + full["GPL-2.0"], "GPL-2.0", True),
+        (full["Apache-2.0"].replace("Contributor", "Giver"), "Apache-2.0", True),
+        (other + full["BSD"].replace("COPYRIGHT HOLDERS", "REGENTS") + other, "BSD", True),
+        (other, None, False),
+    ]
+    spark.createDataFrame([(k, text) for k, (text, _, _) in enumerate(cases)], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    rows = {r["doc_id"]: r for r in licenses.license_scan(spark, scratch).collect()}
+    assert [rows[k]["best_license"] for k in range(len(cases))] == [best for _, best, _ in cases]
+    assert [rows[k]["best_dice"] == 1 for k in range(len(cases))] == [exact for _, _, exact in cases]
+    assert [(m["license"], m["n_passages"]) for m in rows[2]["licenses"]] == [("MIT", 1)]
+
+
+def test_full_texts_match_as_a_whole_inside_others(spark):
+    other = "Nobody on deck spoke, although the captain hummed an old tune.\n" * 5
+    texts = [(k, other + text + other) for k, (_, text) in enumerate(licenses.FULL_TEXTS)]
+    df = spark.createDataFrame(texts, "doc_id long, text string")
+    found = licenses.license_passages(df, licenses.FULL_TEXTS, windows=True).filter("dice = 1").select("doc_id", "license").distinct().collect()
+    assert {tuple(r) for r in found} >= {(k, name) for k, (name, _) in enumerate(licenses.FULL_TEXTS)}
