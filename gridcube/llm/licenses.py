@@ -128,14 +128,10 @@ def license_passages(
         .select("doc_id", "text", "pairs", "license", "in_order", "notice_pairs", F.array_intersect("rare", "held").alias("shared"))
     )
 
-    longest = max(len(text.split()) for _, text in notices) * 2 * (2 - min_dice) / min_dice  # in words; a hyphenated word counts as two
     lines = F.split("text", "\n")
     passages = F.transform(
-        F.filter(
-            F.transform(F.when(F.size(lines) > 1, F.concat(lines, F.array("text"))).otherwise(lines), lambda passage, at: F.struct(at.alias("at"), passage.alias("passage"))),
-            lambda p: F.length(p["passage"]) <= F.lit(int(longest * 20)),
-        ),
-        lambda p: F.struct(p["at"].alias("line"), word_pairs(normalised_words(p["passage"])).alias("found")),
+        F.when(F.size(lines) > 1, F.concat(lines, F.array("text"))).otherwise(lines),
+        lambda passage, at: F.struct(at.alias("line"), word_pairs(normalised_words(passage)).alias("found")),
     )
     if windows:
         passages = F.concat(passages, notice_windows(min_dice))

@@ -45,6 +45,12 @@ def test_matches_brute_force(spark):
     assert set(want) == {0, 1, 2, 3, 4}
 
 
+def test_a_long_line_of_one_repeated_notice(spark):
+    text = "Licensed under CC BY-NC 4.0. " * 200
+    rows = licenses.license_passages(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert {(r["line"], r["license"]): r["dice"] for r in rows} == brute(text) and rows
+
+
 def test_every_document_is_reported(spark, small):
     rows = licenses.license_scan(spark, small).collect()
     docs = {d["doc_id"]: d["text"] for d in spark.read.parquet(f"{small}/documents.parquet").collect()}
