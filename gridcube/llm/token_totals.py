@@ -65,31 +65,39 @@ def commit(changes: DataFrame, ledger: str, batch: str) -> None:
     )
 
 
-def totals(spark: SparkSession, ledger: str) -> DataFrame:
+def totals(spark: SparkSession, ledger: str, load: str | None = None) -> DataFrame:
     """Documents and tokens for each key, one attempt of each batch counting.
 
     Keys whose documents are all deleted stay, with zeros. Null sources and
-    languages are keys of their own.
+    languages are keys of their own. With ``load``, the totals of that batch
+    alone stand beside the current ones.
     """
+    sums = {"n_documents": F.col("documents"), "n_tokens": F.col("tokens")}
+    if load is not None:
+        loaded = F.col("batch") == load
+        sums |= {"n_loaded_documents": F.when(loaded, F.col("documents")).otherwise(0), "n_loaded_tokens": F.when(loaded, F.col("tokens")).otherwise(0)}
     entries = spark.read.parquet(ledger)
     counted = entries.groupBy("batch").agg(F.min("attempt").alias("attempt"))
     return (
         entries.join(counted, ["batch", "attempt"], "left_semi")
         .groupBy(*KEYS)
-        .agg(F.sum("documents").alias("n_documents"), F.sum("tokens").alias("n_tokens"))
+        .agg(*(F.sum(column).alias(name) for name, column in sums.items()))
     )
 
 
 def token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Token totals of the corpus without exact copies.
+    """Token totals of the corpus, without exact copies and with them.
 
-    Every document is counted and inserted as one batch. A second batch takes
-    out each document whose text another with a smaller id also has.
+    Every document is counted and inserted as one batch, whose totals are
+    ``n_loaded_documents`` and ``n_loaded_tokens``. A second batch takes out
+    all rows of each text but one, that with the smallest id; rows without an
+    id come last.
     """
     documents = tables.read_table(configure(spark), folder, "documents")
     path = fresh_location(spark, "token-counts")
     documents.select(
         "doc_id",
+        F.monotonically_increasing_id().alias("row"),
         "source",
         "lang",
         F.lit(RANKS.partition(".")[0]).alias("tokenizer"),
@@ -97,8 +105,8 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
         token_count(F.col("text")).alias("n_tokens"),
     ).write.parquet(path)
     counted = spark.read.parquet(path)
-    first = counted.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+    first = counted.groupBy("digest").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")).select("first.row")
     ledger = fresh_location(spark, "token-ledger")
     commit(inserted(counted), ledger, "load")
-    commit(deleted(counted.join(first, "doc_id", "left_anti")), ledger, "withdraw copies")
-    return totals(spark, ledger)
+    commit(deleted(counted.join(first, "row", "left_anti")), ledger, "withdraw copies")
+    return totals(spark, ledger, "load")

@@ -79,3 +79,12 @@ def test_corpus_totals(spark, small):
             want[d["source"], d["lang"]] += len(encode.encoding.encode_ordinary(d["text"]))
     got = {(r["source"], r["lang"]): r["n_tokens"] for r in token_totals.token_totals(spark, small).collect()}
     assert {k: v for k, v in got.items() if v} == want
+
+
+def test_totals_with_and_without_copies(spark, scratch):
+    rows = [(1, "one two", "a"), (2, "one two", "a"), (None, "one two", "a"), (None, "three", "a"), (3, "four", "b"), (3, "four", "b"), (None, None, None)]
+    spark.createDataFrame([(*r, "en") for r in rows], "doc_id long, text string, source string, lang string").write.parquet(f"{scratch}/documents.parquet")
+    got = {r["source"]: (r["n_documents"], r["n_tokens"], r["n_loaded_documents"], r["n_loaded_tokens"]) for r in token_totals.token_totals(spark, scratch).collect()}
+    size = {text: len(tokens.encoder()(text)) for _, text, _ in rows}
+    two, three, four = size["one two"], size["three"], size["four"]
+    assert got == {"a": (2, two + three, 4, 3 * two + three), "b": (1, four, 2, 2 * four), None: (1, 0, 1, 0)}
