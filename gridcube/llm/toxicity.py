@@ -36,8 +36,9 @@ BEGINNINGS = (5, 7)
 # A token is labelled toxic if its word is so many times as frequent, by
 # documents, among toxic ones, where at least so many have it.
 MIN_LIFT, MIN_DOCUMENTS = 12, 3
-STEPS = 30
-CHAIN_WORDS = 100
+STEPS = 60
+# Words of a training chain, and chains in memory at a time.
+CHAIN_WORDS, BATCH_CHAINS = 100, 4000
 
 SCORES = "score double, spans array<struct<start: int, end: int, probability: double>>"
 
@@ -113,6 +114,21 @@ def evidence(words: list[str], marginals: np.ndarray) -> list[float]:
     return [1.0, np.log1p(marginals.sum()), np.log1p(distinct), min(distinct, 2.0), np.log1p(len(words)) / 10]
 
 
+def shortfall(tokens: np.ndarray, labels: np.ndarray, sizes: np.ndarray, word_odds: np.ndarray, links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Labels less what the field expects: for each token, and for each link."""
+    starts = np.cumsum(sizes) - sizes
+    odds = word_odds[tokens]
+    before, after = chain(odds, starts, sizes, links)
+    joint = before * after
+    linked = np.ones(len(tokens), bool)
+    linked[starts + sizes - 1] = False
+    linked = np.flatnonzero(linked)
+    seen = np.bincount(2 * labels[linked] + labels[linked + 1], minlength=4).reshape(2, 2)
+    follow = odds[linked + 1] * after[linked + 1]
+    pairs = np.array([[np.full(len(linked), links[0, 0]), links[0, 1] * follow], [before[linked] * links[1, 0], before[linked] * links[1, 1] * follow]])
+    return labels - joint / (1 + joint), seen - (pairs / pairs.sum(axis=(0, 1))).sum(axis=2)
+
+
 def train_field(documents: list[list[str]], toxic: list[bool]) -> Tagger:
     """Fit the field to labelled tokens and the summary to labelled documents."""
     counts = {flag: Counter() for flag in (True, False)}
@@ -122,40 +138,32 @@ def train_field(documents: list[list[str]], toxic: list[bool]) -> Tagger:
     n_clean = max(1, len(toxic) - n_toxic)
     lexicon = {w for w, n in counts[True].items() if n >= MIN_DOCUMENTS and (n / n_toxic) / ((counts[False][w] + 0.5) / n_clean) >= MIN_LIFT}
 
-    # A document trains as chains that advance side by side: its first one, and
-    # all that hold a word of the lexicon.
-    cuts = ((words[k : k + CHAIN_WORDS], flag, k) for words, flag in zip(documents, toxic) for k in range(0, len(words), CHAIN_WORDS))
-    chains = [(words, flag) for words, flag, k in cuts if k == 0 or not lexicon.isdisjoint(map(str.lower, words))]
+    # All words train, as chains that advance side by side, one batch after another.
     vocabulary: dict[str, int] = {}
-    tokens = np.array([vocabulary.setdefault(w.lower(), len(vocabulary)) for words, _ in chains for w in words], np.int64)
+    tokens = np.fromiter((vocabulary.setdefault(w.lower(), len(vocabulary)) for words in documents for w in words), np.int32)
     features = np.array([slots(word) for word in vocabulary], np.int64).reshape(-1, 1 + len(BEGINNINGS))
     bad = np.array([word in lexicon for word in vocabulary], bool)
-    sizes = np.array([len(words) for words, _ in chains], np.int64)
-    labels = (bad[tokens] & np.repeat(np.array([flag for _, flag in chains], bool), sizes)).astype(np.float64)
-    starts = np.cumsum(sizes) - sizes
-    linked = np.ones(len(tokens), bool)
-    linked[starts + sizes - 1] = False
-    linked = np.flatnonzero(linked)
-    seen = np.array([[((1 - labels[linked]) * (1 - labels[linked + 1])).sum(), ((1 - labels[linked]) * labels[linked + 1]).sum()], [(labels[linked] * (1 - labels[linked + 1])).sum(), (labels[linked] * labels[linked + 1]).sum()]])
+    labels = bad[tokens] & np.repeat(np.array(toxic, bool), [len(words) for words in documents])
+    sizes = np.array([min(CHAIN_WORDS, len(words) - k) for words in documents for k in range(0, len(words), CHAIN_WORDS)], np.int64)
+    ends = np.cumsum(sizes)
 
     tagger = Tagger(np.zeros(SLOTS), -4.0, np.ones((2, 2)), np.zeros(5))
     pull, pull_bias, pull_links = np.full(SLOTS, 1e-8), 1e-8, np.full((2, 2), 1e-8)
     log_links = np.zeros((2, 2))
     for _ in range(STEPS if len(tokens) else 0):  # gradient ascent, each weight at its own pace
         word_odds = np.exp(np.clip(tagger.bias + tagger.weights[features].sum(axis=1), -20, 20))
-        odds = word_odds[tokens]
-        before, after = chain(odds, starts, sizes, tagger.links)
-        joint = before * after
-        missing = labels - joint / (1 + joint)
-        by_word = np.bincount(tokens, missing, len(vocabulary))
+        by_word, change = np.zeros(len(vocabulary)), -0.05 * log_links
+        for k in range(0, len(sizes), BATCH_CHAINS):
+            some = sizes[k : k + BATCH_CHAINS]
+            words = slice(ends[k] - sizes[k], ends[k + len(some) - 1])
+            missing, links_missing = shortfall(tokens[words], labels[words], some, word_odds, tagger.links)
+            by_word += np.bincount(tokens[words], missing, len(vocabulary))
+            change += links_missing
         step = np.bincount(features.ravel(), np.repeat(by_word, features.shape[1]), SLOTS) - 0.05 * tagger.weights
         pull += step**2
         tagger.weights += step / np.sqrt(pull)
-        pull_bias += missing.sum() ** 2
-        tagger.bias += missing.sum() / np.sqrt(pull_bias)
-        follow = odds[linked + 1] * after[linked + 1]
-        pairs = np.array([[np.full(len(linked), tagger.links[0, 0]), tagger.links[0, 1] * follow], [before[linked] * tagger.links[1, 0], before[linked] * tagger.links[1, 1] * follow]])
-        change = seen - (pairs / pairs.sum(axis=(0, 1))).sum(axis=2) - 0.05 * log_links
+        pull_bias += by_word.sum() ** 2
+        tagger.bias += by_word.sum() / np.sqrt(pull_bias)
         pull_links += change**2
         log_links = np.clip(log_links + 0.3 * change / np.sqrt(pull_links), -4, 4)
         tagger.links = np.exp(log_links)

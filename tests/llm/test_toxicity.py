@@ -25,6 +25,16 @@ def test_marginals_match_enumeration():
         assert np.allclose(got[start : start + size], mass / total)
 
 
+def test_clean_words_late_in_a_text_count():
+    # "zorkface" is a made-up insult; harmless words with its beginning come only after 150 other words.
+    filler = [f"w{k}" for k in range(150)]
+    clean = [filler + [f"zorkf{chr(97 + k)}{end}" for end in ("lower", "ield", "low")] * 5 for k in range(20)]
+    toxic = [filler[:50] + ["zorkface"] for _ in range(20)]
+    tagger = toxicity.train_field(toxic + clean, [True] * 20 + [False] * 20)
+    insult, harmless = tagger.marginals([["w1", "zorkface", "w2"], ["w1", "zorkfruit", "w2"]])
+    assert insult[1] > 0.5 and harmless[1] < 0.01
+
+
 def test_held_out_accuracy(spark, medium):
     folder = medium.replace("sf0.01", "sf0.1")
     rows = toxicity.toxicity_scores(spark, folder).drop("spans").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").collect()
