@@ -19,19 +19,15 @@ from collections.abc import Callable
 from hashlib import sha256
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcube.llm.components import stored
-from gridcube.session import configure
-from gridcube.sources import tables
 
 FAN_OUT = 8
 SUPERBLOCK_STEPS = 3
 SUPERBLOCK = FAN_OUT**SUPERBLOCK_STEPS
 
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-
 NODES = "tree string, at long, n long, digest string"
 # What lies beside a superblock's path to the root: before and after it in each run, from below to above.
 OUTER = "tree string, at long, before array<string>, after array<string>, subroot string, root string"
@@ -182,18 +178,3 @@ def verified_manifest(documents: DataFrame, found: Column) -> DataFrame:
     for nodes in levels[-2::-1]:
         outer = superblocks_down(nodes, outer, outer_nodes, OUTER)
     return superblocks_down(leaves, outer, proofs, PROVED)
-
-
-def tampered_leaf() -> Column:
-    """Each row's digest after a made-up change: every third text in lower case.
-
-    A third of the ids, by checksum, have A to Z in their text lower-cased.
-    """
-    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
-    return leaf_digest(F.when(changed, F.translate("text", CAPITALS, CAPITALS.lower())).otherwise(F.col("text")))
-
-
-def checked_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Proofs of all documents, tried on a copy in which some texts changed."""
-    documents = tables.read_table(configure(spark), folder, "documents")
-    return verified_manifest(documents, tampered_leaf())

@@ -1,16 +1,21 @@
 """The dataset manifest against a tree built in one piece."""
 
 from hashlib import sha256
-from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
 
 from gridcube.llm import manifest
 
+
 COLUMNS = "doc_id long, source string, lang string, n_chars long, text string, digest string, tree int"
 
 
+def reversed_leaf():
+    # A made-up corruption: every third text backwards.
+    return manifest.leaf_digest(F.when(F.col("doc_id") % 3 == 0, F.reverse("text")).otherwise(F.col("text")))
+
+
 def h(text):
     return sha256(text.encode()).hexdigest()
 
@@ -48,8 +53,8 @@ def expected(rows):
     for name, (paths, subroot), above in zip(names, built, crown):
         for row, path in zip(trees[name], paths):
             text = row[4]
-            if text is not None and row[0] is not None and crc32(str(row[0]).encode()) % 3 == 0:
-                text = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text)
+            if text is not None and row[0] is not None and row[0] % 3 == 0:
+                text = text[::-1]
             folded = leaf(row, text)
             for before, after in path + above:
                 folded = h(before + folded + after)
@@ -59,7 +64,7 @@ def expected(rows):
 
 def found(spark, rows):
     df = spark.createDataFrame([(*row, "x", 1) for row in rows], COLUMNS)
-    return sorted((tuple(r) for r in manifest.verified_manifest(df, manifest.tampered_leaf()).collect()), key=str)
+    return sorted((tuple(r) for r in manifest.verified_manifest(df, reversed_leaf()).collect()), key=str)
 
 
 def test_odd_rows(spark):
@@ -78,11 +83,3 @@ def test_many_superblocks(spark, monkeypatch):
     rows = [(k * 7 % 1301, "s", "en" if k % 10 else "de", 1, f"Row {k}") for k in range(1301)]
     assert found(spark, rows) == expected(rows)
     assert manifest.steps_up(1) == 0 and manifest.steps_up(9) == 2 and manifest.steps_up(10**9) == 3
-
-
-def test_whole_table(spark, small):
-    rows = manifest.checked_manifest(spark, small)
-    table = spark.read.parquet(f"{small}/documents.parquet")
-    assert [tuple(r) for r in rows.sort("doc_id").collect()] == sorted(expected([tuple(r) for r in table.select("doc_id", "source", "lang", "n_chars", "text").collect()]))
-    kept = rows.join(table, "doc_id").filter(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 != 0)
-    assert kept.filter("not verified").isEmpty() and not rows.filter("not verified").isEmpty()
