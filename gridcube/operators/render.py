@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
 
+from gridcube.sources.files import open_folder
+
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
 
@@ -108,19 +110,12 @@ class _WriteDone(WriterCommitMessage):
         self.count = count
 
 
-# Names that clusters give their object stores and mounts, as Arrow knows them.
-SCHEMES = {"s3a://": "s3://", "s3n://": "s3://", "dbfs:/": "/dbfs/"}
-
-
 class _ImageFileWriter(DataSourceWriter):
     def __init__(self, folder: str):
-        known = next((s for s in SCHEMES if folder.startswith(s)), "")
-        self.folder = (SCHEMES.get(known, "") + folder[len(known) :]).rstrip("/")
+        self.folder = folder
 
     def write(self, iterator):
-        from pyarrow import fs
-
-        filesystem, root = fs.FileSystem.from_uri(self.folder)
+        filesystem, root = open_folder(self.folder)
         filesystem.create_dir(root, recursive=True)
         n = 0
         for row in iterator:
