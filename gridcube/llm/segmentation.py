@@ -20,6 +20,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, islice
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -37,16 +38,21 @@ MODEL = "piece_bpe_32k.model"
 SAMPLES = 2
 # Piece probabilities fall with their rank like 1 / (rank + SHIFT) ** SHARPNESS.
 SHIFT, SHARPNESS = 20.0, 1.5
-BLOCK_CHARACTERS = 500_000
+BLOCK_CHARACTERS = 400_000
 
+# Pieces lie within these parts of a text, and in most models within the finer ones.
 WORDS = re.compile("▁*[^▁]+|▁+")
+LETTERS = r"\W\d_¹²³¼½¾"
+FINE_WORDS = re.compile(f"▁*(?:[^{LETTERS}]+|(?:(?!▁)[{LETTERS}])+)|▁+")
 ODD = np.uint64(0x9E3779B97F4A7C15)
 MIX = np.uint64(0xD6E8FEB86659FD93)
 TABLE_BITS = 19
-KEPT_NODES = 1_000_000
+# Beyond so many nodes only the most frequent one in so many words is kept.
+KEPT_NODES, KEPT_SHARE = 1_000_000, 4
 DECODED_ROWS = 64
 
 SEGMENTED = "doc_id long, sample int, ids array<int>, log_probability double, inclusion double"
+CHECKSUM = "text_crc32"
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -96,7 +102,8 @@ class Numbers(dict):
 class Pieces:
     """A model's pieces, with a hash table of them and their beginnings.
 
-    The lattices of words already met are kept, up to ``KEPT_NODES``.
+    The lattices of words already met are kept; when there are too many, those
+    of the most frequent ones stay.
     """
 
     def __init__(self, path: str):
@@ -111,6 +118,7 @@ class Pieces:
         found: dict[int, int] = {}
         texts = [model.id_to_piece(k) for k in usable]
         self.longest = max(map(len, texts))
+        self.words = FINE_WORDS if all(FINE_WORDS.fullmatch(text) for text in texts) else WORDS
         for k, text in zip(usable, texts):
             key = np.zeros(1, np.uint64)
             for n, character in enumerate(text, 1):
@@ -123,7 +131,7 @@ class Pieces:
             while self.keys[slot]:
                 slot = (slot + 1) % len(self.keys)
             self.keys[slot], self.values[slot] = key, value
-        self.numbers, self.known = Numbers(), self.build([])
+        self.numbers, self.known, self.met = Numbers(), self.build([]), np.zeros(0, np.int64)
         spelled = {k: model.id_to_piece(k).replace("▁", " ").encode() for k in usable} | {int(k): bytes([b]) for b, k in enumerate(self.byte_ids)}
         sizes = np.array([len(spelled.get(k, b"")) for k in range(len(model))])
         self.spellings = np.frombuffer(b"".join(spelled[k] for k in sorted(spelled)), np.uint8), np.cumsum(sizes) - sizes, sizes
@@ -143,11 +151,16 @@ class Pieces:
     def lattice(self, texts: list[list[str]]) -> tuple[Lattice, np.ndarray]:
         """A lattice of all words of the texts, and each word's number in it."""
         if len(self.known.degree) > KEPT_NODES:
-            self.numbers, self.known = Numbers(), self.build([])
+            often = np.argsort(-self.met, kind="stable")[: len(self.met) // KEPT_SHARE]
+            kept = list(map(list(self.numbers).__getitem__, often.tolist()))
+            self.numbers, self.known, self.met = Numbers(zip(kept, range(len(kept)))), self.build(kept), self.met[often] // 2
         before = len(self.numbers)
         words = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(texts)), np.int64, sum(map(len, texts)))
         if len(self.numbers) > before:
             self.known = self.known.joined(self.build(list(islice(self.numbers, before, None))))
+        met = np.bincount(words, minlength=len(self.numbers))
+        met[: len(self.met)] += self.met
+        self.met = met
         return self.known, words
 
     def build(self, words: list[str]) -> Lattice:
@@ -199,6 +212,16 @@ class Pieces:
         log_share = log_edge + total[target] - total[source]
         return Lattice(np.cumsum(sizes) - sizes, first_edge, degree, target, piece, log_share)
 
+    def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[bytes]:
+        """What runs of ``counts`` piece ids spell, without a first blank.
+
+        A blank before the first word belongs to the encoding.
+        """
+        spelling, begins, sizes = self.spellings
+        ends = np.r_[0, np.cumsum(sizes[ids])][np.r_[0, np.cumsum(counts)]]
+        data = spelling[spread(begins[ids], sizes[ids])].tobytes()
+        return [data[a + (data[a : a + 1] == b" ") : b] for a, b in zip(ends.tolist(), ends[1:].tolist())]
+
     def spell(self, pieces: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids with spelled characters as byte pieces, and their owners."""
         rare = np.flatnonzero(pieces < 0)
@@ -326,9 +349,12 @@ def draw(lattice: Lattice, words: np.ndarray, sizes: np.ndarray, keys: np.ndarra
     yield texts, bound
 
 
-def sample_block(pieces: Pieces, ids: list, texts: list[str | None], samples: int, seed: int) -> Iterator[pa.RecordBatch]:
-    """Rows of ``SEGMENTED`` for a block of texts, sample by sample."""
-    split = [WORDS.findall(pieces.model.normalize(text or "")) for text in texts]
+def sample_block(pieces: Pieces, ids: list, texts: list[str | None], samples: int, seed: int, checksums: bool = False) -> Iterator[pa.RecordBatch]:
+    """Rows of ``SEGMENTED`` for a block of texts, sample by sample.
+
+    With ``checksums``, that of the decoded text is a last column.
+    """
+    split = [pieces.words.findall(pieces.model.normalize(text or "")) for text in texts]
     sizes = np.array([len(s) for s in split], np.int64)
     lattice, words = pieces.lattice(split)
     keys = np.array([xxhash.xxh3_64_intdigest(str(key) if key is not None else f"text {text}", seed) for key, text in zip(ids, texts)], np.uint64)
@@ -337,7 +363,8 @@ def sample_block(pieces: Pieces, ids: list, texts: list[str | None], samples: in
     threshold[more] = limit
     for number, (who, path, length, log_probability, _) in enumerate(drawn):
         spelled, owner = pieces.spell(lattice.piece[path], np.repeat(np.arange(len(who)), length))
-        offsets = np.r_[0, np.cumsum(np.bincount(owner, minlength=len(who)))].astype(np.int32)
+        counts = np.bincount(owner, minlength=len(who))
+        offsets = np.r_[0, np.cumsum(counts)].astype(np.int32)
         with np.errstate(over="ignore"):
             inclusion = -np.expm1(-np.exp(log_probability - threshold[who]))
         columns = [
@@ -347,10 +374,14 @@ def sample_block(pieces: Pieces, ids: list, texts: list[str | None], samples: in
             pa.array(log_probability),
             pa.array(inclusion),
         ]
-        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "sample", "ids", "log_probability", "inclusion"])
+        names = ["doc_id", "sample", "ids", "log_probability", "inclusion"]
+        if checksums:
+            columns.append(pa.array(list(map(crc32, pieces.decode(spelled, counts))), pa.int64()))
+            names.append(CHECKSUM)
+        yield pa.RecordBatch.from_arrays(columns, names=names)
 
 
-def sample_segmentations(documents: DataFrame, samples: int = SAMPLES, seed: int = 5, model: str = MODEL, tokenizers: str | None = None) -> DataFrame:
+def sample_segmentations(documents: DataFrame, samples: int = SAMPLES, seed: int = 5, model: str = MODEL, tokenizers: str | None = None, checksums: bool = False) -> DataFrame:
     """Distinct random segmentations of each whole text.
 
     Reads ``doc_id`` and ``text``. Each row yields up to ``samples`` rows,
@@ -359,7 +390,9 @@ def sample_segmentations(documents: DataFrame, samples: int = SAMPLES, seed: int
     own, ``inclusion`` the probability that it is among the samples given the
     bound of the next one (1 if there is no next one), as weights for
     estimates need it. The draw depends on the id alone, and on the text where
-    the id is null, so that repeated rows have equal samples.
+    the id is null, so that repeated rows have equal samples. With
+    ``checksums``, the last column ``text_crc32`` is that of the text which the
+    ids decode to.
     """
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -371,12 +404,12 @@ def sample_segmentations(documents: DataFrame, samples: int = SAMPLES, seed: int
                 texts.append(text)
                 held += len(text or "")
                 if held >= BLOCK_CHARACTERS:
-                    yield from sample_block(pieces, ids, texts, samples, seed)
+                    yield from sample_block(pieces, ids, texts, samples, seed, checksums)
                     ids, texts, held = [], [], 0
             if ids:
-                yield from sample_block(pieces, ids, texts, samples, seed)
+                yield from sample_block(pieces, ids, texts, samples, seed, checksums)
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(segment, SEGMENTED)
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(segment, SEGMENTED + (f", {CHECKSUM} long" if checksums else ""))
 
 
 def decode(ids: Column, model: str = MODEL, tokenizers: str | None = None) -> Column:
@@ -388,15 +421,10 @@ def decode(ids: Column, model: str = MODEL, tokenizers: str | None = None) -> Co
 
     @F.arrow_udf(T.BinaryType())
     def read(batch: pa.Array) -> pa.Array:
-        spelling, begins, sizes = pieces_of(model, tokenizers).spellings
-        texts = []
-        for start in range(0, len(batch), DECODED_ROWS):
-            some = batch.slice(start, DECODED_ROWS)
-            used = np.asarray(some.flatten())
-            ends = np.r_[0, np.cumsum(sizes[used])][np.r_[0, np.cumsum(pc.fill_null(pc.list_value_length(some), 0))]]
-            data = spelling[spread(begins[used], sizes[used])].tobytes()
-            texts += [data[a + (data[a : a + 1] == b" ") : b] for a, b in zip(ends.tolist(), ends[1:].tolist())]
-        return pa.array(texts, pa.binary())
+        pieces = pieces_of(model, tokenizers)
+        slices = (batch.slice(start, DECODED_ROWS) for start in range(0, len(batch), DECODED_ROWS))
+        texts = chain.from_iterable(pieces.decode(np.asarray(some.flatten()), np.asarray(pc.fill_null(pc.list_value_length(some), 0))) for some in slices)
+        return pa.array(list(texts), pa.binary())
 
     return read(ids)
 
@@ -407,5 +435,4 @@ def segmented_documents(spark: SparkSession, folder: str) -> DataFrame:
     ``text_crc32`` is that of the decoded text, equal to the document's own
     except where it holds the model's blank mark, which decodes to a blank.
     """
-    segmented = sample_segmentations(tables.read_table(configure(spark), folder, "documents"))
-    return segmented.withColumn("text_crc32", F.crc32(decode(F.col("ids"))))
+    return sample_segmentations(tables.read_table(configure(spark), folder, "documents"), checksums=True)

@@ -82,3 +82,5 @@ def test_round_trip_whatever_the_partitions(spark):
     assert kinds[1] == kinds[2] == 1 and kinds[0] == kinds[7] == 3
     assert len({tuple(r[2]) for r in few if r[0] == 7}) == 3
     assert sg.sample_segmentations(df.limit(0)).count() == 0
+    checked = sg.sample_segmentations(df, checksums=True).join(df.select("doc_id", "text"), "doc_id")
+    assert checked.filter(F.col("text_crc32") != F.crc32(F.coalesce("text", F.lit("")).cast("binary"))).isEmpty()
