@@ -1,8 +1,8 @@
-"""Connected components of a graph given as a table of links."""
+"""Stored tables, keys of texts, and connected components of a table of links."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcube.session import fresh_location
@@ -19,6 +19,15 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
+def text_key(text: Column) -> Column:
+    """A 128-bit key that equal texts share, null ones too.
+
+    Results that depend on a text alone are joined to their rows by it,
+    whatever ids the rows have.
+    """
+    return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node reaches: (node, component).
 

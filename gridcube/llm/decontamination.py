@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridcube.llm.components import text_key
 from gridcube.session import configure, fresh_location
 from gridcube.sources import tables
 
@@ -56,25 +57,31 @@ def benchmark_pairs(benchmark: DataFrame) -> DataFrame:
 
 
 def occurrences(documents: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Where documents hold any benchmark pair: (doc_id, at, pair)."""
+    """Where texts hold any benchmark pair: (key, total, at, pair).
+
+    ``key`` is that of the text, ``total`` its number of words. Equal texts
+    repeat their rows.
+    """
     wanted = small(pairs.select("pair").distinct())
-    words = documents.select("doc_id", words_of(F.col("text")).alias("words"))
-    found = words.select("doc_id", F.posexplode(pairs_of(F.col("words"))).alias("at", "pair")).join(wanted, "pair", "left_semi")
+    words = documents.select(text_key(F.col("text")).alias("key"), words_of(F.col("text")).alias("words"))
+    total = F.size("words").alias("total")
+    found = words.select("key", total, F.posexplode(pairs_of(F.col("words"))).alias("at", "pair")).join(wanted, "pair", "left_semi")
     alone = pairs.filter("n_words = 1").select("pair").distinct()
     if not alone.isEmpty():  # an item of one word occurs whatever follows it
         single = F.transform("words", lambda word: F.xxhash64(word, F.lit("")))
-        found = found.unionByName(words.select("doc_id", F.posexplode(single).alias("at", "pair")).join(small(alone), "pair", "left_semi")).distinct()
-    return found.select("doc_id", "at", "pair")
+        found = found.unionByName(words.select("key", total, F.posexplode(single).alias("at", "pair")).join(small(alone), "pair", "left_semi"))
+    return found.select("key", "total", "at", "pair")
 
 
 def contaminated_spans(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """Benchmark passages in documents: (doc_id, item_id, start, end).
+    """Benchmark passages in texts: (key, total, item_id, start, end).
 
+    ``key`` is the ``text_key`` of the text and ``total`` its number of words.
     ``start`` and ``end`` (exclusive) count words; every word between them lies
     in an occurrence of a window of that item. A window is ``window``
-    consecutive words of an item, or the whole item if it is shorter. Texts
-    without words, null ones included, have no spans. Other columns than
-    ``doc_id``, ``item_id`` and ``text`` are ignored.
+    consecutive words of an item, or the whole item if it is shorter. Equal
+    texts have their spans once. Texts without words, null ones included, have
+    none. Other columns than ``item_id`` and ``text`` are ignored.
     """
     spark = documents.sparkSession
     pairs = benchmark_pairs(benchmark)
@@ -95,56 +102,67 @@ def contaminated_spans(documents: DataFrame, benchmark: DataFrame, window: int =
         .distinct()
     )
     # An item's first word would stand at this place of the document; it may lie before its start.
-    aligned = found.join(small(rarest), "pair").select("doc_id", "item_id", "copy", (F.col("at") - F.col("place")).alias("origin")).distinct()
-    expected = aligned.join(small(pairs), ["item_id", "copy"]).select("doc_id", "item_id", "copy", "origin", "n_words", "place", "pair", (F.col("origin") + F.col("place")).alias("at"))
-    present = expected.filter("at >= 0").join(found, ["doc_id", "at", "pair"])
-    alignment = ["doc_id", "item_id", "copy", "origin", "n_words"]
+    aligned = found.join(small(rarest), "pair").select("key", "total", "item_id", "copy", (F.col("at") - F.col("place")).alias("origin")).distinct()
+    expected = aligned.join(small(pairs), ["item_id", "copy"]).select("key", "total", "item_id", "copy", "origin", "n_words", "place", "pair", (F.col("origin") + F.col("place")).alias("at"))
+    present = expected.filter("at >= 0").join(found, ["key", "at", "pair"], "left_semi")
+    alignment = ["key", "total", "item_id", "copy", "origin", "n_words"]
     run = F.col("place") - F.row_number().over(Window.partitionBy(*alignment).orderBy("place"))
     return (
         present.withColumn("run", run)
         .groupBy(*alignment, "run")
         .agg(F.min("at").alias("start"), (F.max("at") + F.when(F.col("n_words") == 1, 1).otherwise(2)).alias("end"))
         .filter(F.col("end") - F.col("start") >= F.least(F.lit(window), F.col("n_words")))
-        .select("doc_id", "item_id", "start", "end")
+        .select("key", "total", "item_id", "start", "end")
         .distinct()
     )
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """Hit words and items of each document that holds a benchmark window.
+    """Hit words and items of each text that holds a benchmark window.
 
-    Columns: doc_id, n_hit, n_items, items_sha256 (of the sorted, comma-joined
-    item ids).
+    Columns: key (the ``text_key``), n_hit, n_items, items_sha256 (of the
+    sorted, comma-joined item ids), contaminated.
     """
     spans = contaminated_spans(documents, benchmark, window)
-    before = Window.partitionBy("doc_id").orderBy("start", "end", "item_id").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("key").orderBy("start", "end", "item_id").rowsBetween(Window.unboundedPreceding, -1)
     fresh = F.greatest(F.col("end") - F.greatest("start", F.coalesce("reached", F.lit(0))), F.lit(0))
     return (
         spans.withColumn("reached", F.max("end").over(before))
-        .groupBy("doc_id")
+        .groupBy("key", "total")
         .agg(F.sum(fresh).cast("long").alias("n_hit"), F.sort_array(F.collect_set("item_id")).alias("items"))
-        .select("doc_id", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"))
+        .select(
+            "key",
+            "n_hit",
+            F.size("items").cast("long").alias("n_items"),
+            F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+            (HIT_SHARE * F.col("n_hit") >= F.col("total")).alias("contaminated"),
+        )
     )
 
 
 def contamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Every document with its words, hit words, items and verdict."""
-    words = documents.select("doc_id", F.size(words_of(F.col("text"))).cast("long").alias("n_words"))
-    hit = F.coalesce("n_hit", F.lit(0))
-    return words.join(contamination(documents, benchmark), "doc_id", "left").select(
+    """Every document with its words, hit words, items and verdict.
+
+    The result depends on the text alone: repeated rows have equal results,
+    and rows with a null id or one that others share have their own.
+    """
+    text = F.col("text")
+    words = documents.select("doc_id", text_key(text).alias("key"), F.size(words_of(text)).cast("long").alias("n_words"))
+    return words.join(contamination(documents, benchmark), "key", "left").select(
         "doc_id",
         "n_words",
-        hit.alias("n_hit"),
+        F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce("n_items", F.lit(0)).alias("n_items"),
         F.coalesce("items_sha256", F.sha2(F.lit(""), 256)).alias("items_sha256"),
-        ((hit > 0) & (HIT_SHARE * hit >= F.col("n_words"))).alias("contaminated"),
+        F.coalesce("contaminated", F.lit(False)).alias("contaminated"),
     )
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that are not contaminated, with all their columns."""
-    bad = contamination_report(documents, benchmark).filter("contaminated").select("doc_id")
-    return documents.join(bad, "doc_id", "left_anti").select(documents.columns)
+    bad = contamination(documents, benchmark).filter("contaminated").select("key")
+    rows = documents.select(F.struct("*").alias("row"), text_key(F.col("text")).alias("key"))
+    return rows.join(bad, "key", "left_anti").select("row.*")
 
 
 def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:

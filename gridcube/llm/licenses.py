@@ -5,7 +5,8 @@ normalised to lower-case words and compared with known notices. Two word-pair
 sets A and B score 2 * |A and B| / (|A| + |B|). Windows run across line breaks
 and lie where a rare word pair stands as far from their start as in the
 notice. A text is compared only with notices of which it holds enough rare
-pairs; without them no passage can reach the wanted score.
+pairs, and a passage only with notices of a fitting size; no other can reach
+the wanted score.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcube.llm.components import text_key
 from gridcube.session import configure
 from gridcube.sources import tables
 
@@ -100,6 +102,14 @@ def notice_table(spark: SparkSession, notices: tuple[tuple[str, str], ...], min_
     return paired.select("license", "in_order", "notice_pairs", needed.alias("needed"), F.slice("ranked", 1, may_miss + needed).alias("rare"))
 
 
+def may_match(size: Column, other: Column, min_dice: float) -> Column:
+    """Whether sets of these sizes can score ``min_dice``.
+
+    The smaller set is all that two sets can share.
+    """
+    return 2 * F.least(size, other) >= (min_dice - 1e-9) * (size + other)
+
+
 def dice(pairs: Column, others: Column) -> Column:
     """Similarity of two arrays of word pairs; repeated pairs count once."""
     return 2 * F.size(F.array_intersect(pairs, others)) / (F.size(F.array_distinct(pairs)) + F.size(others))
@@ -113,7 +123,8 @@ def license_passages(
     Reads ``doc_id`` and ``text`` only. ``line`` counts from 0 and is -1 for
     the whole text, which is compared too if it has several lines. With
     ``windows``, notices inside longer passages or across lines are found as
-    well; ``line`` is then where they begin. Of several notices of one licence
+    well; ``line`` is then where they begin. Rows that share an id are taken
+    together. Of several notices of one licence
     the best score counts; ties between licences are all returned. Null and
     empty texts match nothing.
     """
@@ -124,7 +135,8 @@ def license_passages(
         documents.select("doc_id", "text", running_pairs(normalised_words(F.col("text"))).alias("pairs"))
         .join(F.broadcast(all_rare), F.arrays_overlap("all_rare", "pairs"))
         .select("doc_id", "text", "pairs", F.array_intersect("all_rare", "pairs").alias("held"))
-        .join(F.broadcast(table), (F.size("held") >= F.col("needed")) & (F.size(F.array_intersect("rare", "held")) >= F.col("needed")))
+        # No passage has more pairs than the text, so that short texts rule out long notices.
+        .join(F.broadcast(table), may_match(F.least(F.size("pairs"), F.size("notice_pairs")), F.size("notice_pairs"), min_dice) & (F.size("held") >= F.col("needed")) & (F.size(F.array_intersect("rare", "held")) >= F.col("needed")))
         .select("doc_id", "text", "pairs", "license", "in_order", "notice_pairs", F.array_intersect("rare", "held").alias("shared"))
     )
 
@@ -139,6 +151,7 @@ def license_passages(
     scored = (
         near.select("*", F.size(lines).alias("n_lines"), F.flatten(words_of).alias("line_of"))
         .select("doc_id", "license", "notice_pairs", "n_lines", F.explode(passages).alias("p"))
+        .filter(may_match(F.size("p.found"), F.size("notice_pairs"), min_dice))
         .select("doc_id", F.when(F.col("p.line") < F.col("n_lines"), F.col("p.line")).otherwise(-1).alias("line"), "license", dice(F.col("p.found"), F.col("notice_pairs")).alias("dice"))
     )
     return scored.filter(F.col("dice") >= min_dice).groupBy("doc_id", "line", "license").agg(F.max("dice").alias("dice"))
@@ -170,18 +183,20 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 
     Documents without a notice have an empty list and a null best licence.
     ``n_passages`` counts the lines on which a notice of the licence begins.
+    The result depends on the text alone: repeated rows have equal results,
+    and rows with a null id or one that others share have their own.
     """
-    documents = tables.read_table(configure(spark), folder, "documents")
+    documents = tables.read_table(configure(spark), folder, "documents").select("doc_id", "text", text_key(F.col("text")).alias("key"))
     found = (
-        license_passages(documents, NOTICES + FULL_TEXTS, windows=True)
-        .groupBy("doc_id", "license")
+        license_passages(documents.select(F.col("key").alias("doc_id"), "text"), NOTICES + FULL_TEXTS, windows=True)
+        .groupBy(F.col("doc_id").alias("key"), "license")
         .agg(F.max("dice").alias("dice"), F.greatest(F.count_if(F.col("line") >= 0), F.lit(1)).cast("long").alias("n_passages"))
-        .groupBy("doc_id")
+        .groupBy("key")
         .agg(F.sort_array(F.collect_list(F.struct((-F.col("dice")).alias("rank"), "license", "dice", "n_passages"))).alias("found"))
-        .select("doc_id", F.transform("found", lambda m: F.struct(m["license"].alias("license"), m["dice"].alias("dice"), m["n_passages"].alias("n_passages"))).alias("licenses"))
+        .select("key", F.transform("found", lambda m: F.struct(m["license"].alias("license"), m["dice"].alias("dice"), m["n_passages"].alias("n_passages"))).alias("licenses"))
     )
     none = F.array().cast("array<struct<license: string, dice: double, n_passages: bigint>>")
-    return documents.select("doc_id").join(found, "doc_id", "left").select(
+    return documents.select("doc_id", "key").join(found, "key", "left").select(
         "doc_id",
         F.get("licenses", F.lit(0))["license"].alias("best_license"),
         F.get("licenses", F.lit(0))["dice"].alias("best_dice"),

@@ -51,6 +51,22 @@ def test_a_long_line_of_one_repeated_notice(spark):
     assert {(r["line"], r["license"]): r["dice"] for r in rows} == brute(text) and rows
 
 
+def test_size_bounds_change_no_score(spark, monkeypatch):
+    texts = ["the mit license", licenses.NOTICES[3][1], licenses.NOTICES[3][1] + " More or less, as we said before.", "under the terms of the MIT license. " * 3, "\n".join(text for _, text in licenses.NOTICES)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scan = lambda: sorted(map(tuple, licenses.license_passages(df, min_dice=0.6, windows=True).collect()))
+    bounded = scan()
+    monkeypatch.setattr(licenses, "may_match", lambda size, other, min_dice: size >= 0)
+    assert bounded == scan() and len(bounded) > len(licenses.NOTICES)
+
+
+def test_rows_without_an_id_of_their_own(spark, scratch):
+    rows = [(None, "Released under the MIT License."), (None, "Nothing."), (1, "Nothing."), (1, "Licensed under CC BY 4.0."), (2, None), (3, "Released under the MIT License."), (3, "Released under the MIT License.")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = sorted(((r["doc_id"], r["best_license"]) for r in licenses.license_scan(spark, scratch).collect()), key=str)
+    assert got == sorted([(None, "MIT"), (None, None), (1, None), (1, "CC-BY-4.0"), (2, None), (3, "MIT"), (3, "MIT")], key=str)
+
+
 def test_every_document_is_reported(spark, small):
     rows = licenses.license_scan(spark, small).collect()
     docs = {d["doc_id"]: d["text"] for d in spark.read.parquet(f"{small}/documents.parquet").collect()}
