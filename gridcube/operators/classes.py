@@ -1,8 +1,9 @@
 """Value distributions of one day and the colour classes made from them.
 
-Exact operators rank the values of one file-day with a window partitioned
-by file; a file-day is bounded by the grid's size, so no partition grows
-with the archive. Approximate operators use Spark's one-pass sketches:
+Exact operators on one day rank its values with a window partitioned by
+file; a file-day is bounded by the grid's size, so no partition grows with
+the archive. Operators on all days, and those that look up classes of a given
+table, work on distinct values in sorted ranges. Approximate operators use Spark's one-pass sketches:
 ``histogram_numeric`` is a merge-nearest-bins streaming histogram (Ben-Haim
 and Tom-Tov), and ``percentile_approx`` a Greenwald-Khanna summary with a
 stated rank error.
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcube.functions.geo import lit_d
+from gridcube.operators.ranges import in_ranges
 
 # Number of equal-frequency colour classes used for day images.
 DEFAULT_CLASSES = 32768
@@ -197,44 +199,66 @@ def quantile_colors(
     return out.select("path", *keys, "class_id", F.coalesce("rgba", F.lit(0).cast("long")).alias("rgba"))
 
 
+def value_ranks(cells: DataFrame) -> DataFrame:
+    """Each distinct valid value of a file: (path, value, below, total).
+
+    ``below`` counts the file's valid values that are smaller, over all its
+    days, and ``total`` counts them all. Counts of equal values are added up
+    first and then summed over sorted ranges, so that no task sorts a file.
+    """
+    counts = valid_values(cells).groupBy("path", "value").agg(F.count("*").alias("n"))
+    placed = in_ranges(counts, "path", "value")
+    file = Window.partitionBy("path")
+    sums = placed.groupBy("path", "range").agg(F.sum("n").alias("n_range"))
+    starts = sums.select("path", "range", (F.sum("n_range").over(file.orderBy("range")) - F.col("n_range")).alias("start"), F.sum("n_range").over(file).alias("total"))
+    up = F.sum("n").over(Window.partitionBy("path", "range").orderBy("value")) - F.col("n")
+    return placed.withColumn("up", up).join(starts, ["path", "range"]).select("path", "value", (F.col("start") + F.col("up")).alias("below"), "total")
+
+
+def value_colors(cells: DataFrame, ramp_stops: DataFrame, n: int = DEFAULT_CLASSES, ramp: str = DEFAULT_RAMP) -> DataFrame:
+    """Colour of each distinct valid value of a file: (path, value, rgba).
+
+    The ``n`` classes are equally frequent among the values of all days
+    together. As in ``quantile_colors`` a value's class follows from its rank.
+    """
+    ranks = value_ranks(cells).withColumn("ramp", F.lit(ramp))
+    k = F.expr(f"below * {n} DIV total + 1").cast("int")
+    stops = F.broadcast(ramp_table(ramp_stops, ramp))
+    return ranks.join(stops, "ramp").select("path", "value", ramp_color(class_position(k, F.lit(n)), F.col("stops"))["rgba"].alias("rgba"))
+
+
+def value_classes(values: DataFrame, classes: DataFrame) -> DataFrame:
+    """The lowest class at or above each value: (path, value, class_id, rgba).
+
+    Distinct values and class limits are put into one order, in sorted ranges.
+    A value takes the limit that follows it there, or else the first one of
+    the ranges after its own. Values above the last limit have null classes.
+    """
+    limit = F.struct(F.col("upper").cast("double").alias("v"), "class_id", "rgba")
+    both = (
+        values.select("path", F.col("value").cast("double").alias("v")).distinct().withColumn("limit", F.lit(None).cast("struct<v: double, class_id: int, rgba: bigint>"))
+        .unionByName(classes.select("path", F.col("upper").cast("double").alias("v"), limit.alias("limit")))
+    )
+    placed = in_ranges(both, "path", "v")
+    # From high to low; a limit comes before a value that equals it, the lowest class last.
+    down = Window.partitionBy("path", "range").orderBy(F.desc("v"), F.desc_nulls_last("limit.class_id"))
+    later = Window.partitionBy("path").orderBy("range").rowsBetween(1, Window.unboundedFollowing)
+    nexts = placed.groupBy("path", "range").agg(F.min("limit").alias("least")).select("path", "range", F.first("least", ignorenulls=True).over(later).alias("next"))
+    found = placed.withColumn("here", F.last("limit", ignorenulls=True).over(down)).filter("limit is null").join(nexts, ["path", "range"])
+    hit = F.coalesce("here", "next")
+    return found.select("path", F.col("v").alias("value"), hit["class_id"].alias("class_id"), hit["rgba"].alias("rgba"))
+
+
 def class_of(cells: DataFrame, classes: DataFrame, keys: list[str]) -> DataFrame:
     """The lowest class whose upper limit is at or above each cell's value.
 
-    Cells and class limits of a file are merged into one ordering per file,
-    from high to low values with a limit sorting before a cell of equal
-    value (and equal limits from the highest class down), and each cell
-    takes the last limit seen before it: a running
-    window, with no range join and no join to the class table. Cells with
-    null values, or above the last limit, get class null and colour 0.
+    ``classes`` has the columns path, class_id, upper and rgba. Cells with null
+    values, above the last limit, or of a file without classes get class null
+    and colour 0.
     """
-    key_types = {k: cells.schema[k].dataType for k in keys}
-    c = cells.select(
-        "path",
-        *keys,
-        F.col("value").cast("double").alias("v"),
-        F.lit(0).alias("kind"),
-        F.lit(None).cast("int").alias("cid"),
-        F.lit(None).cast("long").alias("crgba"),
-    )
-    b = classes.select(
-        "path",
-        *[F.lit(None).cast(t).alias(k) for k, t in key_types.items()],
-        F.col("upper").alias("v"),
-        F.lit(1).alias("kind"),
-        F.col("class_id").alias("cid"),
-        F.col("rgba").alias("crgba"),
-    )
-    both = c.unionByName(b)
-    w = Window.partitionBy("path").orderBy(
-        F.col("v").desc_nulls_first(), F.col("kind").desc(), F.col("cid").desc()
-    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    has_value = F.col("v").isNotNull()
-    class_id = F.when(has_value, F.last("cid", ignorenulls=True).over(w))
-    rgba = F.when(has_value, F.last("crgba", ignorenulls=True).over(w))
-    out = both.select("path", *keys, "kind", class_id.alias("class_id"), rgba.alias("rgba"))
-    return out.where(F.col("kind") == 0).select(
-        "path", *keys, "class_id", F.coalesce("rgba", F.lit(0).cast("long")).alias("rgba")
-    )
+    valued = cells.select("path", *keys, F.col("value").cast("double").alias("value"))
+    found = value_classes(valued.where(F.col("value").isNotNull()), classes)
+    return valued.join(found, ["path", "value"], "left").select("path", *keys, "class_id", F.coalesce("rgba", F.lit(0).cast("long")).alias("rgba"))
 
 
 def colorize(day_cells: DataFrame, classes: DataFrame) -> DataFrame:

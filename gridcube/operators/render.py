@@ -105,6 +105,12 @@ def render_png(
     return src.groupBy(*keys).applyInPandas(draw, schema)
 
 
+@F.pandas_udf(BinaryType())
+def png_of(pixels: pd.Series, width: pd.Series) -> pd.Series:
+    """PNG of each row-major array of packed pixels."""
+    return pd.Series([encode_png(np.asarray(p, dtype=np.int64).reshape(-1, w)) for p, w in zip(pixels, width)])
+
+
 class _WriteDone(WriterCommitMessage):
     def __init__(self, count: int):
         self.count = count

@@ -116,9 +116,11 @@ def flip_columns(tiles: DataFrame) -> DataFrame:
     )
 
 
-def scatter(tiles: DataFrame, size: Column) -> DataFrame:
+def scatter(tiles: DataFrame, size: Column, kind: str = "float") -> DataFrame:
     """``entries`` of (idx, value) replaced by dense ``pixels``; gaps are null.
 
+    ``kind`` is the type of the values.
+
     The entries are merged with one placeholder for each index and sorted,
     then the first entry of each index is kept: a real value sorts before its
     placeholder. The sorted array is a column of its own, so that looking at
@@ -126,7 +128,7 @@ def scatter(tiles: DataFrame, size: Column) -> DataFrame:
     """
     holes = F.transform(
         F.sequence(F.lit(0), size - 1),
-        lambda i: F.struct(i.alias("idx"), F.lit(1).alias("hole"), F.lit(None).cast("float").alias("value")),
+        lambda i: F.struct(i.alias("idx"), F.lit(1).alias("hole"), F.lit(None).cast(kind).alias("value")),
     )
     real = F.transform(
         "entries", lambda e: F.struct(e["idx"].alias("idx"), F.lit(0).alias("hole"), e["value"].alias("value"))

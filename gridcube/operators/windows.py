@@ -205,3 +205,24 @@ def window_extent(windows: DataFrame, grids: DataFrame) -> DataFrame:
         (F.col("north") + F.col("sy")).alias("north"),
     )
     return center.unionByName(shifted)
+
+
+def north_up_position(y: F.Column, x: F.Column, y_start: F.Column, y_stop: F.Column, x_start: F.Column, x_stop: F.Column) -> tuple[F.Column, F.Column]:
+    """Row from the north and column from the west of a cell of an index window.
+
+    Reads the grid's steps ``dlat`` and ``dlon``.
+    """
+    row = F.when(F.col("dlat") > 0, y_stop - y).otherwise(y - y_start)
+    col = F.when(F.col("dlon") > 0, x - x_start).otherwise(x_stop - x)
+    return row.cast("int"), col.cast("int")
+
+
+def window_places(windows: DataFrame, grids: DataFrame) -> DataFrame:
+    """Every cell of every window with its ``row`` and ``col``, north up.
+
+    The columns of ``windows`` are kept.
+    """
+    placed = windows.join(grids.select("path", "dlat", "dlon"), "path")
+    placed = placed.withColumn("y", F.explode(F.sequence("y_start", "y_stop"))).withColumn("x", F.explode(F.sequence("x_start", "x_stop")))
+    row, col = north_up_position(*map(F.col, ("y", "x", "y_start", "y_stop", "x_start", "x_stop")))
+    return placed.select(*windows.columns, "y", "x", row.alias("row"), col.alias("col"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcube.operators import catalog, cells, tiles
-from gridcube.plans.upsert import UpsertCounts, content_id, path_exists, read_if_exists, upsert
+from gridcube.plans.upsert import UpsertCounts, content_id, read_if_exists, upsert
 from gridcube.sources import zones as zone_source
 from gridcube.sources.tables import Archive
 
@@ -36,6 +36,12 @@ def _write(df: DataFrame, location: str, partition_by: list[str] | None = None)
     w.parquet(location)
 
 
+def written(df: DataFrame, location: str) -> DataFrame:
+    """``df`` written to ``location`` and read back."""
+    _write(df, location)
+    return df.sparkSession.read.parquet(location)
+
+
 def write_catalog(raw: Archive, location: str) -> Written:
     """Write the variable catalog (one row per file variable)."""
     _write(catalog.grid_catalog(raw.nc_variables), location)
@@ -122,8 +128,10 @@ def upsert_late_cells(raw: Archive, location: str, cutoff: str = LATE_CUTOFF) ->
     Rerunning with the same location changes nothing.
     """
     c = F.to_timestamp(F.lit(cutoff))
-    if not path_exists(raw.spark, f"{location}/cells/_SUCCESS"):
+    # The first load is noted once its cells are complete, and before any update.
+    if read_if_exists(raw.spark, f"{location}/first_load") is None:
         write_curated_cells(raw, location, raw.grid_cells.where(F.col("loaded_at") < c))
+        _write(raw.spark.range(1).select(F.lit(cutoff).alias("loaded_before")), f"{location}/first_load")
     counts = upsert_cells(raw, location, raw.grid_cells.where(F.col("loaded_at") >= c))
     return read_curated(raw.spark, location), counts
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcube.operators import catalog, cells, classes, coverage, points, render, tiles, windows, zonal
-from gridcube.plans import jobs
+from gridcube.plans import jobs, maps
 from gridcube.plans.workspace import Workspace
 from gridcube.session import fresh_location
 from gridcube.sources import zones as zone_source
@@ -492,25 +492,39 @@ def overview_image(spark: SparkSession, folder: str, day: int = DEFAULT_DAY) ->
     return imgs.withColumn("t", F.lit(day))
 
 
-def render_png(spark: SparkSession, folder: str, day: int = DEFAULT_DAY) -> DataFrame:
-    """PNG of every zone window of one day, masked by its zone, per file."""
+def render_png(
+    spark: SparkSession, folder: str, day: int = DEFAULT_DAY, kinds: tuple[str, ...] = maps.KINDS, colors: DataFrame | None = None
+) -> DataFrame:
+    """PNGs of one day: whole grids, zone windows, and windows masked by their zones.
+
+    ``colors`` is a colour table (path, class_id, upper, rgba) to draw with, by
+    default that of each file's own values of the day.
+    """
+    return maps.images(Workspace(spark, folder), day, kinds, colors)
+
+
+def zone_window_images_pixels(spark: SparkSession, folder: str, day: int = DEFAULT_DAY, colors: DataFrame | None = None) -> DataFrame:
+    """Every pixel of the images of zone windows masked by their zones."""
     ws = Workspace(spark, folder)
-    colored = classes.quantile_colors(_day(ws, day), ws.raw.ramp_stops, ["y", "x"])
-    masked = zonal.mask_by_zone(ws.windows, ws.coverage("center"), colored.select(
-        "path", F.lit(day).alias("t"), "y", "x", F.col("rgba").alias("value")
-    ))
-    w = ws.windows.join(ws.regular_grids.select("path", "dlat", "dlon"), "path")
-    px = masked.join(w, ["zone_path", "ordinal", "path"]).where(
-        F.col("x").between(F.col("x_start"), F.col("x_stop"))
-    )
-    px = px.select(
-        "zone_path", "ordinal", "path", "x_start",
-        F.when(F.col("dlat") > 0, F.col("y_stop") - F.col("y")).otherwise(F.col("y") - F.col("y_start")).cast("int").alias("row"),
-        F.when(F.col("dlon") > 0, F.col("x") - F.col("x_start")).otherwise(F.col("x_stop") - F.col("x")).cast("int").alias("col"),
-        F.coalesce(F.col("value"), F.lit(0).cast("long")).alias("rgba"),
-        "n_cols", "n_rows",
-    )
-    return render.render_png(px, ["zone_path", "ordinal", "path", "x_start"], "n_cols", "n_rows")
+    return maps.image_pixels(ws, maps.colored_day(ws, day, colors), ("masked",)).select(*maps.ZONE_KEY, "x_start", "row", "col", "rgba")
+
+
+def overview_image_pixels(spark: SparkSession, folder: str, day: int = DEFAULT_DAY, colors: DataFrame | None = None) -> DataFrame:
+    """Every pixel of each file's whole map of one day."""
+    ws = Workspace(spark, folder)
+    return maps.image_pixels(ws, maps.colored_day(ws, day, colors), ("whole",)).select("path", "row", "col", "rgba")
+
+
+def daily_map_frames(spark: SparkSession, folder: str, colors: DataFrame | None = None) -> DataFrame:
+    """Each file's maps of all days in one colour table, for films and comparison.
+
+    The frames are written as a table and as one PNG file for each day.
+    """
+    location = fresh_location(spark, "map_frames")
+    frames = jobs.written(maps.day_frames(Workspace(spark, folder), colors), f"{location}/frames")
+    images = render.image_names(frames.select("path", "t", render.png_of("pixels", "width").alias("png")), ["path", "t"])
+    render.write_images(spark, images, f"{location}/images")
+    return frames
 
 
 def write_images(spark: SparkSession, folder: str, day: int = DEFAULT_DAY) -> DataFrame:
