@@ -163,6 +163,18 @@ def grid_axes(nc_axes: DataFrame) -> DataFrame:
     )
 
 
+def shared_grids(nc_axes: DataFrame) -> DataFrame:
+    """Which files share a grid: (path, grid_path, n_files).
+
+    Files share one if their latitudes are equal at each index, and their
+    longitudes once these lie in [-180, 180). The grid goes by the first of
+    their paths.
+    """
+    arrays = axis_arrays(nc_axes).select("path", "lats", F.transform("lons", signed_lon).alias("lons"))
+    grids = arrays.groupBy("lats", "lons").agg(F.sort_array(F.collect_list("path")).alias("paths"))
+    return grids.select(F.explode("paths").alias("path"), F.get("paths", F.lit(0)).alias("grid_path"), F.size("paths").cast("long").alias("n_files"))
+
+
 def regular_grids(grids: DataFrame) -> DataFrame:
     """Grids that later jobs may use: regular on both axes."""
     return grids.where(F.col("regular"))

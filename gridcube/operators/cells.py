@@ -85,6 +85,13 @@ def _checked(grid_cells: DataFrame, nc_variables: DataFrame, header_table: DataF
     return join_files(with_block(grid_cells), h, ["path", "variable"]).withColumn("reason", quarantine_reason())
 
 
+def usable_keys(grid_cells: DataFrame, header_table: DataFrame) -> DataFrame:
+    """Path and variable of each raw row that can be curated."""
+    keys = grid_cells.select("path", "variable", "t", "y", "x")
+    checked = join_files(with_block(keys), header_table.withColumn("has_header", F.lit(True)), ["path", "variable"])
+    return checked.where(quarantine_reason().isNull()).select("path", "variable")
+
+
 def quarantine_cells(grid_cells: DataFrame, nc_variables: DataFrame) -> DataFrame:
     """Distinct raw cell rows that cannot be curated, with the reason."""
     q = _checked(grid_cells, nc_variables).where(F.col("reason").isNotNull())

@@ -20,7 +20,7 @@ winding does not matter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcube.functions.geo import lit_d, signed_lon
@@ -162,3 +162,19 @@ def zone_cell_counts(center: DataFrame, shifted: DataFrame) -> DataFrame:
         F.count("in_s").alias("n_shifted"),
         F.count(F.when(F.col("in_c").isNotNull() & F.col("in_s").isNotNull(), 1)).alias("n_both"),
     )
+
+
+def coverage_runs(coverage: DataFrame) -> DataFrame:
+    """Covered cells as unbroken runs of columns: (zone, path, y, x_start, x_stop)."""
+    row = ["zone_path", "ordinal", "path", "y"]
+    run = F.col("x") - F.row_number().over(Window.partitionBy(*row).orderBy("x"))
+    return coverage.withColumn("run", run).groupBy(*row, "run").agg(F.min("x").alias("x_start"), F.max("x").alias("x_stop")).drop("run")
+
+
+def unfolded(masks: DataFrame, files: DataFrame) -> DataFrame:
+    """Covered cells of every file from the runs of its grid.
+
+    ``masks`` name their grid ``grid_path``; ``files`` says which files are on it.
+    """
+    cells = masks.join(files.select("path", "grid_path"), "grid_path")
+    return cells.select("zone_path", "ordinal", "path", "y", F.explode(F.sequence("x_start", "x_stop")).alias("x")).select(*COVERAGE_COLUMNS)

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcube.operators import catalog, cells, classes, coverage, points, render, tiles, windows, zonal
-from gridcube.plans import jobs, maps
+from gridcube.operators import blocks, catalog, cells, classes, climate, coverage, points, render, tiles, windows, zonal
+from gridcube.plans import jobs, maps, single
 from gridcube.plans.workspace import Workspace
 from gridcube.session import fresh_location
 from gridcube.sources import zones as zone_source
@@ -107,9 +107,12 @@ def scan_timestep(spark: SparkSession, folder: str, day: int = DEFAULT_DAY) -> D
 
 
 def _first_file(ws: Workspace) -> str | None:
-    """The first file, by path, holding curated cells of its data variable."""
-    row = ws.values.agg(F.min("path")).first()
-    return row[0] if row else None
+    """The first file, by path, holding usable cells of its data variable.
+
+    Looks at keys and headers only; no cell is curated for it.
+    """
+    usable = cells.usable_keys(ws.raw.grid_cells, ws.headers)
+    return cells.selected_cells(usable, ws.selection).agg(F.min("path")).first()[0]
 
 
 def scan_window(
@@ -167,6 +170,39 @@ def to_tiles(spark: SparkSession, folder: str) -> DataFrame:
     return tiles.to_tiles(ws.values, ws.shapes)
 
 
+# Summaries along time ----------------------------------------------------
+
+
+def time_blocks(spark: SparkSession, folder: str, edge: int = blocks.EDGE) -> DataFrame:
+    """Small blocks of cells that hold their whole year, written as a table."""
+    ws = Workspace(spark, folder)
+    packed = blocks.time_blocks(ws.curated_values, ws.headers, edge)
+    return jobs.written(blocks.stored_order(packed), fresh_location(spark, "time_blocks"))
+
+
+def climate_indices(spark: SparkSession, folder: str) -> DataFrame:
+    """Frost and summer days, extremes, rain and dry spells, written as a table."""
+    ws = Workspace(spark, folder)
+    return jobs.written(climate.climate_indices(ws.curated_values, ws.raw.nc_axes), fresh_location(spark, "climate_indices"))
+
+
+def monthly_grids(spark: SparkSession, folder: str) -> DataFrame:
+    """Each cell's mean, least and greatest value by month, written as a table."""
+    ws = Workspace(spark, folder)
+    return jobs.written(climate.monthly_grids(ws.curated_values, ws.raw.nc_axes), fresh_location(spark, "monthly_grids"))
+
+
+def ensemble_zone_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and range of all model runs of a scenario, by zone and date."""
+    return climate.ensemble_zone_series(zonal_daily_stats(spark, folder), Workspace(spark, folder).raw.nc_axes)
+
+
+def regrid_tiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Second-layout tiles on the quarter-degree lattice, written as a table."""
+    ws = Workspace(spark, folder)
+    return jobs.written(climate.regrid_tiles(ws.tiles, ws.raw.nc_axes), fresh_location(spark, "regridded"))
+
+
 # Zones -----------------------------------------------------------------
 
 
@@ -214,6 +250,19 @@ def zone_cell_counts(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.zone_cell_counts(ws.coverage("center"), ws.coverage("shifted"))
 
 
+def shared_zone_masks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each zone's mask once for each distinct grid, in runs of columns.
+
+    The masks are written as a table, beside one that names each file's grid.
+    """
+    ws = Workspace(spark, folder)
+    location = fresh_location(spark, "zone_masks")
+    files = jobs.written(ws.shared_grids, f"{location}/grids")
+    sizes = files.select("grid_path", "n_files").distinct()
+    masks = ws.masks("center").join(sizes, "grid_path")
+    return jobs.written(masks.select("zone_path", "ordinal", "grid_path", "y", "x_start", "x_stop", "n_files"), f"{location}/masks")
+
+
 def clip_to_envelope(spark: SparkSession, folder: str) -> DataFrame:
     """Cells of each zone window, every day."""
     ws = Workspace(spark, folder)
@@ -390,14 +439,10 @@ def region_report(spark: SparkSession, folder: str) -> DataFrame:
     request, and it also writes the three day-0 images per request and the
     status of every request.
     """
-    return _write_report(Workspace(spark, folder), fresh_location(spark, "region_report"))
-
-
-def _write_report(ws: Workspace, location: str) -> DataFrame:
-    """Write report, series, status and images of a workspace's requests."""
     from gridcube.plans import report
 
-    spark = ws.spark
+    ws = Workspace(spark, folder)
+    location = fresh_location(spark, "region_report")
     # Curate the requested files' cells once; the series, point values and
     # images all read this stored table.
     requested = ws.requests.where(F.col("program") == report.REPORT).select(F.col("nc_path").alias("path"))
@@ -425,15 +470,14 @@ def single_report(
     Without arguments, the inputs of the first request that can run. The
     series, the three images and the status are written as for
     ``region_report``, from which the rows differ only in having no request.
+    Inputs that cannot run give no rows, and a status that says why.
     Only the given file's cells and the given zone file are read.
     """
     if nc_path is None:
-        ok = Workspace(spark, folder).status.where("program = 'report' and status = 'ok'").agg(F.min("request_id").alias("request_id"))
-        first = Workspace(spark, folder).requests.join(ok, "request_id").first()
-        nc_path, zones_path, lat_lon = (first["nc_path"], first["zones_path"], first["lat_lon"]) if first else ("", "", "")
-    ws = Workspace(spark, folder)
-    ws.raw = ws.raw.only(nc_path, zones_path, lat_lon)
-    return _write_report(ws, fresh_location(spark, "single_report")).drop("request_id")
+        one = single.first_runnable(spark, folder)
+    else:
+        one = single.OneReport(spark, folder, nc_path, zones_path, lat_lon)
+    return single.write_report(one, fresh_location(spark, "single_report")) if one else spark.createDataFrame([], single.SCHEMA)
 
 
 def series_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -618,6 +618,115 @@ UNION ALL SELECT request_id, 'MEANS', t, zone_mean FROM rr
 UNION ALL SELECT request_id, 'MAXS', t, zone_max FROM rr
 UNION ALL SELECT request_id, 'VALUES', t, CAST(point_value AS DOUBLE) FROM rr"""
 
+CLIMATE_INDICES_SQL = _with(CATALOG_CTE, GRIDS_CTE, CURATED_CTE) + """,
+valid AS (
+  SELECT path, variable, y, x, t, lat, lon, CAST(value AS DOUBLE) AS v FROM curated
+  WHERE value IS NOT NULL AND variable IN ('tasmin', 'tasmax', 'pr')
+),
+dry AS (
+  SELECT path, variable, y, x, t - row_number() OVER (PARTITION BY path, variable, y, x ORDER BY t) AS spell
+  FROM valid WHERE variable = 'pr' AND v * 86400 < 1
+),
+spells AS (
+  SELECT path, variable, y, x, max(n) AS longest
+  FROM (SELECT path, variable, y, x, count(*) AS n FROM dry GROUP BY path, variable, y, x, spell) GROUP BY path, variable, y, x
+),
+cell AS (
+  SELECT path, variable, y, x, any_value(lat) AS lat, any_value(lon) AS lon, count(*) AS n_valid,
+         CAST(count(*) FILTER (WHERE v < 273.15) AS DOUBLE) AS frost, CAST(count(*) FILTER (WHERE v > 298.15) AS DOUBLE) AS summer,
+         min(v) AS low, max(v) AS high, sum(v * 86400) AS total
+  FROM valid GROUP BY path, variable, y, x
+)
+SELECT path, variable, y, x, 'frost_days' AS index_name, lat, lon, n_valid, frost AS value FROM cell WHERE variable = 'tasmin'
+UNION ALL SELECT path, variable, y, x, 'coldest_night', lat, lon, n_valid, low FROM cell WHERE variable = 'tasmin'
+UNION ALL SELECT path, variable, y, x, 'summer_days', lat, lon, n_valid, summer FROM cell WHERE variable = 'tasmax'
+UNION ALL SELECT path, variable, y, x, 'hottest_day', lat, lon, n_valid, high FROM cell WHERE variable = 'tasmax'
+UNION ALL SELECT path, variable, y, x, 'total_mm', lat, lon, n_valid, total FROM cell WHERE variable = 'pr'
+UNION ALL SELECT c.path, c.variable, c.y, c.x, 'longest_dry_spell', c.lat, c.lon, c.n_valid, CAST(coalesce(s.longest, 0) AS DOUBLE)
+FROM cell c LEFT JOIN spells s USING (path, variable, y, x) WHERE c.variable = 'pr'"""
+
+DATES_CTE = """
+dates AS (
+  SELECT path, idx AS t, DATE '1950-01-01' + CAST(floor(coord) AS INT) AS date FROM ax WHERE axis = 'time'
+)"""
+
+MONTHLY_GRIDS_SQL = _with(CATALOG_CTE, GRIDS_CTE, CURATED_CTE, DATES_CTE) + """
+SELECT c.path, c.variable, CAST(date_trunc('month', d.date) AS DATE) AS month, c.y, c.x, count(*) AS n_days, count(c.value) AS n_valid,
+       avg(CAST(c.value AS DOUBLE)) AS mean_value, min(c.value) AS min_value, max(c.value) AS max_value
+FROM curated c JOIN dates d ON d.path = c.path AND d.t = c.t
+GROUP BY c.path, c.variable, month, c.y, c.x"""
+
+TIME_BLOCKS_SQL = _with(CATALOG_CTE, GRIDS_CTE, CURATED_CTE) + """,
+parts AS (
+  SELECT DISTINCT c.path, c.variable, c.y // 4 * 4 AS y_start, c.x // 4 * 4 AS x_start,
+         least(4, h.ny_decl - c.y // 4 * 4) AS n_rows, least(4, h.nx_decl - c.x // 4 * 4) AS n_cols, h.nt_decl AS n_days
+  FROM curated c JOIN headers h ON h.path = c.path AND h.variable = c.variable
+),
+places AS (
+  SELECT p.*, i.i, y_start + i.i // n_days // n_cols AS y, x_start + i.i // n_days % n_cols AS x, i.i % n_days AS t
+  FROM parts p, range(0, 16 * 366) i(i) WHERE i.i < n_rows * n_cols * n_days
+)
+SELECT p.path, p.variable, p.y_start, p.x_start, CAST(p.n_rows AS INT) AS n_rows, CAST(p.n_cols AS INT) AS n_cols,
+       CAST(p.n_days AS INT) AS n_days, list(c.value ORDER BY p.i) AS values
+FROM places p LEFT JOIN curated c ON c.path = p.path AND c.variable = p.variable AND c.t = p.t AND c.y = p.y AND c.x = p.x
+GROUP BY ALL"""
+
+REGRID_TILES_SQL = TILES_CTE + f""",
+{GRIDS_CTE.strip()},
+pixels AS (
+  SELECT path, t, n_cols, unnest(range(0, len(pixels))) AS k, unnest(pixels) AS v, fill_value FROM tiles_fill WHERE status = 'ok'
+),
+placed AS (
+  SELECT p.path, p.t, la.coord AS lat, {_signed("lo.coord")} AS lon, CASE WHEN NOT ({_isnan("p.v")} OR (p.fill_value IS NOT NULL AND p.v = p.fill_value)) THEN p.v END AS value
+  FROM pixels p JOIN ax la ON la.path = p.path AND la.axis = 'lat' AND la.idx = p.k // p.n_cols
+  JOIN ax lo ON lo.path = p.path AND lo.axis = 'lon' AND lo.idx = p.k % p.n_cols
+)
+SELECT path, t, floor(lat * 4) / 4 + 0.125 AS lat, floor(lon * 4) / 4 + 0.125 AS lon, count(*) AS n_pixels, count(value) AS n_valid,
+       avg(CAST(value AS DOUBLE)) AS mean_value
+FROM placed GROUP BY ALL"""
+
+ENSEMBLE_ZONE_SERIES_SQL = f"""
+WITH stats AS ({ZONAL_DAILY_STATS_SQL}),
+named AS (SELECT *, string_split(string_split(path, '/')[-1], '_') AS parts FROM stats WHERE zone_mean IS NOT NULL),
+times AS (SELECT DISTINCT path, idx AS t, DATE '1950-01-01' + CAST(floor(coord) AS INT) AS date FROM nc_axes WHERE axis = 'time')
+SELECT zone_path, ordinal, variable, parts[4] AS scenario, date, count(*) AS n_runs, avg(zone_mean) AS run_mean, min(zone_mean) AS run_min, max(zone_mean) AS run_max
+FROM named JOIN times USING (path, t) WHERE len(parts) = 6 GROUP BY ALL"""
+
+SHARED_ZONE_MASKS_SQL = f"""
+WITH cov AS ({ZONE_COVERAGE_SQL}),
+axes AS (
+  SELECT path, list(coord ORDER BY idx) FILTER (WHERE axis = 'lat') AS lats, list({_signed("coord")} ORDER BY idx) FILTER (WHERE axis = 'lon') AS lons
+  FROM (SELECT DISTINCT path, axis, idx, coord FROM nc_axes) WHERE path IN (SELECT path FROM ({GRID_AXES_SQL}) WHERE regular) GROUP BY path
+),
+grids_of AS (SELECT min(path) AS grid_path, count(*) AS n_files FROM axes GROUP BY lats, lons),
+runs AS (
+  SELECT c.*, g.n_files, x - row_number() OVER (PARTITION BY zone_path, ordinal, path, y ORDER BY x) AS run
+  FROM cov c JOIN grids_of g ON g.grid_path = c.path
+)
+SELECT zone_path, ordinal, path AS grid_path, y, min(x) AS x_start, max(x) AS x_stop, n_files FROM runs GROUP BY zone_path, ordinal, path, y, run, n_files"""
+
+_DAY_COLORS = f"""
+WITH colors AS ({COLORIZE_SQL}),
+grid AS (SELECT * FROM ({GRID_AXES_SQL}) WHERE regular AND path IN (SELECT path FROM colors))"""
+
+OVERVIEW_IMAGE_PIXELS_SQL = _DAY_COLORS + """
+SELECT g.path, CAST(r.r AS INT) AS row, CAST(c.c AS INT) AS col, coalesce(k.rgba, 0) AS rgba
+FROM grid g JOIN range(0, 2000) r(r) ON r.r < g.ny JOIN range(0, 2000) c(c) ON c.c < g.nx
+LEFT JOIN colors k ON k.path = g.path AND k.y = CASE WHEN g.dlat > 0 THEN g.ny - 1 - r.r ELSE r.r END
+ AND k.x = CASE WHEN g.dlon > 0 THEN c.c ELSE g.nx - 1 - c.c END"""
+
+ZONE_WINDOW_IMAGES_PIXELS_SQL = _DAY_COLORS + f""",
+win AS ({ENVELOPE_TO_WINDOW_SQL}),
+cov AS ({ZONE_COVERAGE_SQL})
+SELECT w.zone_path, w.ordinal, w.path, w.x_start,
+       CAST(CASE WHEN g.dlat > 0 THEN w.y_stop - yy.y ELSE yy.y - w.y_start END AS INT) AS row,
+       CAST(CASE WHEN g.dlon > 0 THEN xx.x - w.x_start ELSE w.x_stop - xx.x END AS INT) AS col,
+       CASE WHEN v.y IS NULL THEN 0 ELSE coalesce(k.rgba, 0) END AS rgba
+FROM win w JOIN grid g ON g.path = w.path
+JOIN range(0, 2000) yy(y) ON yy.y BETWEEN w.y_start AND w.y_stop JOIN range(0, 2000) xx(x) ON xx.x BETWEEN w.x_start AND w.x_stop
+LEFT JOIN cov v ON v.zone_path = w.zone_path AND v.ordinal = w.ordinal AND v.path = w.path AND v.y = yy.y AND v.x = xx.x
+LEFT JOIN colors k ON k.path = w.path AND k.y = yy.y AND k.x = xx.x"""
+
 ORACLES = {
     "grid_catalog": GRID_CATALOG_SQL,
     "select_variable": SELECT_VARIABLE_SQL,
@@ -667,4 +776,12 @@ ORACLES = {
     "request_status": REQUEST_STATUS_SQL,
     "region_report": REGION_REPORT_SQL,
     "series_report": SERIES_REPORT_SQL,
+    "climate_indices": CLIMATE_INDICES_SQL,
+    "monthly_grids": MONTHLY_GRIDS_SQL,
+    "time_blocks": TIME_BLOCKS_SQL,
+    "regrid_tiles": REGRID_TILES_SQL,
+    "ensemble_zone_series": ENSEMBLE_ZONE_SERIES_SQL,
+    "shared_zone_masks": SHARED_ZONE_MASKS_SQL,
+    "overview_image_pixels": OVERVIEW_IMAGE_PIXELS_SQL,
+    "zone_window_images_pixels": ZONE_WINDOW_IMAGES_PIXELS_SQL,
 }

@@ -26,7 +26,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = configure(spark)
         self.raw = Archive(spark, folder)
-        self._coverage: dict[str, DataFrame] = {}
+        self._masks: dict[str, DataFrame] = {}
 
     # Headers -----------------------------------------------------------
     @cached_property
@@ -108,13 +108,25 @@ class Workspace:
     def windows(self) -> DataFrame:
         return materialize_small(windows.envelope_to_window(self.envelopes, self.regular_grids))
 
+    @cached_property
+    def shared_grids(self) -> DataFrame:
+        """The grid of each regular file, one row for each file."""
+        regular = self.raw.nc_axes.join(self.regular_grids.select("path"), "path", "left_semi")
+        return materialize_small(catalog.shared_grids(regular))
+
+    def masks(self, registration: str = "center") -> DataFrame:
+        """Each zone's mask, once for each distinct grid, as runs of columns."""
+        if registration not in self._masks:
+            first = self.shared_grids.select(F.col("grid_path").alias("path")).distinct()
+            known = self.windows.join(first, "path", "left_semi") if registration == "center" else None
+            grids = self.regular_grids.join(first, "path", "left_semi")
+            covered = coverage.zone_coverage(self.zones, grids, self.axes, registration, known)
+            self._masks[registration] = materialize_small(coverage.coverage_runs(covered).withColumnRenamed("path", "grid_path"))
+        return self._masks[registration]
+
     def coverage(self, registration: str = "center") -> DataFrame:
-        if registration not in self._coverage:
-            known = self.windows if registration == "center" else None
-            self._coverage[registration] = materialize_small(
-                coverage.zone_coverage(self.zones, self.regular_grids, self.axes, registration, known)
-            )
-        return self._coverage[registration]
+        """The cells of each file that each zone covers."""
+        return coverage.unfolded(self.masks(registration), self.shared_grids)
 
     @cached_property
     def axes(self) -> DataFrame:
