@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcube.llm.components import connected_components, stored
@@ -35,6 +35,8 @@ BANDS, BAND_VALUES = 48, 6
 RING = 1 << 20
 # Members of one leader that a unit of work takes from each of two blocks.
 BLOCK_MEMBERS = 1000
+# Stands for the blocks that small groups share; nodes are not negative.
+MIXED = -1
 
 CACHED_WORDS = 500_000
 # Ids (8 bytes each) up to this number are broadcast to select documents.
@@ -192,7 +194,9 @@ def connect_members(rows: DataFrame, min_percent: int) -> DataFrame:
 
     ``rows`` are (leader, node, group, shingles). A leader's members are dealt
     into blocks, and each pair of blocks is one unit of work, so that neither
-    memory nor a single task bounds how many there may be.
+    memory nor a single task bounds how many there may be. Members of a large
+    group meet only those of others: where most copies are connected already,
+    the work grows with their number, not with its square.
     """
 
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,13 +210,21 @@ def connect_members(rows: DataFrame, min_percent: int) -> DataFrame:
             new = np.flatnonzero(groups != groups[component])
             yield pa.RecordBatch.from_arrays([pa.array(nodes[component[new]]), pa.array(nodes[new])], names=["a", "b"])
 
-    counts = rows.groupBy("leader").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
-    blocks = counts.filter("low < high").select("leader", F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    # Large groups have blocks of their own, which are not compared with each other; small ones share blocks.
+    leader = Window.partitionBy("leader")
+    counts = rows.groupBy("leader", "group").agg(F.count("*").alias("n")).withColumn("groups", F.count("*").over(leader)).filter("groups > 1")
+    pooled = counts.select("leader", "group", "n", F.when(F.col("n") >= BLOCK_MEMBERS, F.col("group")).otherwise(F.lit(MIXED).cast("long")).alias("pool"))
+    pools = pooled.groupBy("leader", "pool").agg(F.ceil(F.sum("n") / BLOCK_MEMBERS).cast("int").alias("blocks"))
+    blocks = stored(pools.select("leader", "pool", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")), "member-blocks")
+    others = blocks.select(F.col("leader").alias("of"), F.col("pool").alias("other_pool"), F.col("block").alias("other_block"))
+    ordered = F.struct("pool", "block") <= F.struct("other_pool", "other_block")
+    units = blocks.join(others, (F.col("leader") == F.col("of")) & ordered & ((F.col("pool") == MIXED) | (F.col("pool") != F.col("other_pool"))))
+    units = units.withColumns({"low": F.xxhash64("pool", "block"), "high": F.xxhash64("other_pool", "other_block")})
+    sides = units.select("leader", "pool", "block", "low", "high").union(units.select("leader", "other_pool", "other_block", "low", "high")).distinct()
+    dealt = rows.join(pooled.drop("n").join(pools, ["leader", "pool"]), ["leader", "group"]).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     return (
-        rows.join(blocks, "leader")
-        .select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .select("leader", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "group", "shingles")
+        dealt.join(sides, ["leader", "pool", "block"])
+        .select("leader", "low", "high", "node", "group", "shingles")
         .repartition("leader", "low", "high")
         .sortWithinPartitions("leader", "low", "high", "group", "node")
         .mapInArrow(connect, "a long, b long")

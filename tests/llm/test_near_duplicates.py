@@ -86,3 +86,19 @@ def test_components_of_chains(spark):
     chain = [(k, k + 1) for k in range(40)] + [(100, 101), (105, 101)]
     rows = components.connected_components(spark.createDataFrame(chain, "a long, b long")).collect()
     assert {r["node"]: r["component"] for r in rows} == {k: 0 for k in range(41)} | {100: 100, 101: 100, 105: 100}
+
+
+def test_members_of_large_and_small_groups(spark, monkeypatch):
+    """Groups that have blocks of their own still meet all others."""
+    monkeypatch.setattr(nd, "BLOCK_MEMBERS", 4)
+    rng = random.Random(8)
+    starts = [rng.randrange(0, 60, 3) for _ in range(60)]
+    groups = [0] * 20 + [20] * 9 + [*range(29, 60)]
+    sets = [np.arange(start, start + 40, dtype=np.uint64) for start in starts]
+    df = spark.createDataFrame([(1, k, g, bytearray(s.tobytes())) for k, (g, s) in enumerate(zip(groups, sets))], "leader long, node long, group long, shingles binary")
+    known = [(g, k) for k, g in enumerate(groups) if g != k]
+    near = [(a, b) for a in range(60) for b in range(a) if len(np.intersect1d(sets[a], sets[b])) * 100 >= 80 * len(np.union1d(sets[a], sets[b]))]
+    schema = "a long, b long"
+    component = lambda links: {r["node"]: r["component"] for r in components.connected_components(links).collect() if r["node"] != r["component"]}
+    found = component(spark.createDataFrame(known, schema).unionByName(nd.connect_members(df, 80)))
+    assert found == component(spark.createDataFrame(known + near, schema))
