@@ -60,6 +60,12 @@ class WordHashes(dict):
 WORDS = WordHashes()
 
 
+def forget_words() -> None:
+    """Give memory back after a task, as its worker goes on to others."""
+    WORDS.clear()
+    pa.default_memory_pool().release_unused()
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> HALF)) * MIX
     return values ^ (values >> HALF)
@@ -126,6 +132,7 @@ def fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
                 [nodes, batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.binary())],
                 names=["node", "doc_id", "n_shingles", "digest", "bands"],
             )
+        forget_words()
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         read, "node long, doc_id long, n_shingles long, digest binary, bands binary"
@@ -314,6 +321,7 @@ def shingle_sets(documents: DataFrame, wanted: DataFrame, shingle_words: int) ->
             sets = [shingle_set(text.as_py(), shingle_words).tobytes() for text in batch.column(0)]
             digests = [xxhash.xxh3_128_digest(s) for s in sets]
             yield pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), pa.array(sets, pa.binary())], names=["digest", "shingles"])
+        forget_words()
 
     ids = broadcast_if_small(wanted.select(F.col("doc_id").alias("wanted_id")).distinct(), BROADCAST_IDS)
     texts = documents.select("doc_id", "text").join(ids, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")

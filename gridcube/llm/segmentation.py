@@ -42,13 +42,14 @@ BLOCK_CHARACTERS = 400_000
 
 # Pieces lie within these parts of a text, and in most models within the finer ones.
 WORDS = re.compile("▁*[^▁]+|▁+")
-LETTERS = r"\W\d_¹²³¼½¾"
-FINE_WORDS = re.compile(f"▁*(?:[^{LETTERS}]+|(?:(?!▁)[{LETTERS}])+)|▁+")
+# Ranges of letters up to U+D7FF; a set of ranges is matched faster than classes.
+LETTERS = "".join(f"{run[0]}-{run[-1]}" for run in re.findall(r"[^\W\d_¹²³¼½¾]+", "".join(map(chr, range(0xD800)))))
+FINE_WORDS = re.compile(f"▁*(?:[{LETTERS}]+|[^{LETTERS}▁]+)|▁+")
 ODD = np.uint64(0x9E3779B97F4A7C15)
 MIX = np.uint64(0xD6E8FEB86659FD93)
 TABLE_BITS = 19
 # Beyond so many nodes only the most frequent one in so many words is kept.
-KEPT_NODES, KEPT_SHARE = 1_000_000, 4
+KEPT_NODES, KEPT_SHARE = 800_000, 4
 DECODED_ROWS = 64
 
 SEGMENTED = "doc_id long, sample int, ids array<int>, log_probability double, inclusion double"
@@ -408,6 +409,7 @@ def sample_segmentations(documents: DataFrame, samples: int = SAMPLES, seed: int
                     ids, texts, held = [], [], 0
             if ids:
                 yield from sample_block(pieces, ids, texts, samples, seed, checksums)
+        pa.default_memory_pool().release_unused()  # the worker goes on to other tasks
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(segment, SEGMENTED + (f", {CHECKSUM} long" if checksums else ""))
 
