@@ -130,11 +130,12 @@ def license_passages(
     """
     # The notices are constants of this module or an argument of its caller, never data.
     table = notice_table(documents.sparkSession, notices, min_dice)
-    all_rare = table.agg(F.array_distinct(F.flatten(F.collect_list("rare"))).alias("all_rare"))
+    # So many constants are looked up in a set that is built once, not for each text.
+    all_rare = [row["pair"] for row in table.select(F.explode("rare").alias("pair")).distinct().collect()]
     near = (
         documents.select("doc_id", "text", running_pairs(normalised_words(F.col("text"))).alias("pairs"))
-        .join(F.broadcast(all_rare), F.arrays_overlap("all_rare", "pairs"))
-        .select("doc_id", "text", "pairs", F.array_intersect("all_rare", "pairs").alias("held"))
+        .select("doc_id", "text", "pairs", F.array_distinct(F.filter("pairs", lambda pair: pair.isin(all_rare))).alias("held"))
+        .filter(F.size("held") > 0)
         # No passage has more pairs than the text, so that short texts rule out long notices.
         .join(F.broadcast(table), may_match(F.least(F.size("pairs"), F.size("notice_pairs")), F.size("notice_pairs"), min_dice) & (F.size("held") >= F.col("needed")) & (F.size(F.array_intersect("rare", "held")) >= F.col("needed")))
         .select("doc_id", "text", "pairs", "license", "in_order", "notice_pairs", F.array_intersect("rare", "held").alias("shared"))
