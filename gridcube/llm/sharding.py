@@ -13,11 +13,13 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridcube.llm.components import stored
 from gridcube.session import configure, fresh_location
 from gridcube.sources import tables
 
@@ -25,6 +27,11 @@ SHARDS = 40
 # A shard is permuted in lanes of about so many rows, each sorted by one task.
 LANE_ROWS = 65_536
 ROW_OVERHEAD = 16
+# The driver draws the matrix for so many blocks of partitions at most; tasks
+# divide each block among its partitions.
+MATRIX_BLOCKS = 256
+# Numbers of the matrix that may be broadcast, 8 bytes each.
+BROADCAST_NUMBERS = 4_000_000
 
 
 def hypergeometric(rng: np.random.Generator, good: int, bad: int, draws: int) -> int:
@@ -64,6 +71,89 @@ def communication_matrix(partition_rows: list[int], shard_rows: list[int], seed:
     return matrix
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def drawn(good: Column, bad: Column, draws: Column, uniform: Column) -> Column:
+    """``hypergeometric`` as a column expression, from a uniform number in [0, 1).
+
+    Weights are relative to that of the least outcome. One pass adds them up,
+    the next counts the outcomes that lie below the wanted share of their sum.
+    """
+    least, most = F.greatest(F.lit(0), draws - bad), F.least(good, draws)
+    total = (good + bad).cast("double")
+    mode = F.floor((draws + 1.0) * ((good + 1) / (total + 2)))
+    spread = F.sqrt(draws * (good / total) * (bad / total)) * 12 + 20
+    limits = F.struct(
+        F.greatest(least, F.floor(mode - spread)).alias("low"), F.least(most, F.floor(mode + spread)).alias("high"), uniform.alias("uniform")
+    )
+
+    def invert(at: Column) -> Column:
+        steps = F.sequence(at["low"], at["high"] - 1)
+
+        def following(weight: Column, k: Column) -> Column:
+            return weight * ((good - k) / (k + 1.0)) * ((draws - k) / (bad - draws + k + 1.0))
+
+        def add(state: Column, k: Column) -> Column:
+            return let(following(state["weight"], k), lambda w: F.struct(w.alias("weight"), (state["sum"] + w).alias("sum")))
+
+        def count(state: Column, k: Column) -> Column:
+            return F.struct(
+                following(state["weight"], k).alias("weight"),
+                (state["left"] - state["weight"]).alias("left"),
+                (state["below"] + F.when(state["left"] >= state["weight"], 1).otherwise(0)).alias("below"),
+            )
+
+        one = F.lit(1.0)
+        mass = F.aggregate(steps, F.struct(one.alias("weight"), one.alias("sum")), add, lambda state: state["sum"])
+        start = F.struct(one.alias("weight"), (at["uniform"] * mass).alias("left"), F.lit(0).alias("below"))
+        return at["low"] + F.aggregate(steps, start, count, lambda state: state["below"])
+
+    return F.when(least >= most, least).otherwise(let(limits, invert)).cast("long")
+
+
+def divided_blocks(blocks: DataFrame, seed: int) -> DataFrame:
+    """Each partition's share of what its block sends: (part, ends).
+
+    ``blocks`` has ``parts``, an array of (part, n), and ``room``, the rows
+    that the block sends to each shard. ``ends`` are running totals over the
+    shards. The random numbers are hashes of partition and shard, so a task
+    that runs again draws the same.
+    """
+
+    def share(part: Column, room: Column) -> Column:
+        """What one partition sends to each shard, given the room left there."""
+
+        def take(state: Column, free: Column) -> Column:
+            shard = F.size(state["sent"])
+            uniform = F.shiftrightunsigned(F.xxhash64(part["part"], shard, F.lit(seed)), 11) / float(1 << 53)
+            others = state["open"] - free
+            return let(
+                drawn(free, others, state["left"], uniform),
+                lambda n: F.struct((state["left"] - n).alias("left"), others.alias("open"), F.concat(state["sent"], F.array(n)).alias("sent")),
+            )
+
+        everywhere = F.aggregate(room, F.lit(0).cast("long"), lambda total, free: total + free)
+        start = F.struct(part["n"].alias("left"), everywhere.alias("open"), F.array().cast("array<bigint>").alias("sent"))
+        return F.aggregate(room, start, take, lambda state: state["sent"])
+
+    def send(state: Column, part: Column) -> Column:
+        return let(
+            share(part, state["room"]),
+            lambda sent: F.struct(
+                F.zip_with(state["room"], sent, lambda free, n: free - n).alias("room"),
+                F.concat(state["matrix"], F.array(F.struct(part["part"].alias("part"), sent.alias("sent")))).alias("matrix"),
+            ),
+        )
+
+    none = F.array().cast("array<struct<part: bigint, sent: array<bigint>>>")
+    matrix = F.aggregate("parts", F.struct(F.col("room"), none.alias("matrix")), send, lambda state: state["matrix"])
+    ends = F.transform("sent", lambda n, k: F.aggregate(F.slice("sent", 1, k + 1), F.lit(0).cast("long"), lambda total, m: total + m))
+    return blocks.select(F.inline(matrix)).select("part", ends.alias("ends"))
+
+
 def shuffle_into_shards(rows: DataFrame, shards: int = SHARDS, seed: int = 7) -> DataFrame:
     """All rows with their ``shard`` (from 0) and ``slot`` (gapless from 0 in it).
 
@@ -71,7 +161,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int = SHARDS, seed: int = 7) ->
     any other; an empty table gives an empty result. Input columns named
     ``shard`` or ``slot`` are replaced. The random order is stored with the
     rows before use, so a task that runs again sends the same rows to the same
-    shards. The driver holds one number for each input partition and shard.
+    shards. The driver holds one number for each block of partitions and
+    shard, of at most ``MATRIX_BLOCKS`` blocks.
     """
     spark = rows.sparkSession
     kept = [c for c in rows.columns if c.lower() not in ("shard", "slot")]
@@ -84,16 +175,20 @@ def shuffle_into_shards(rows: DataFrame, shards: int = SHARDS, seed: int = 7) ->
         .write.parquet(path)
     )
     permuted = spark.read.parquet(path)
-    counts = sorted((r["part"], r["n"]) for r in permuted.groupBy("part").agg(F.count("*").alias("n")).collect())
+    partitions = stored(permuted.groupBy("part").agg(F.count("*").alias("n")), "partition-rows")
+    in_block = F.pmod("part", F.lit(MATRIX_BLOCKS)).alias("block")
+    counts = sorted((r["block"], r["n"]) for r in partitions.groupBy(in_block).agg(F.sum("n").alias("n")).collect())
     total = sum(n for _, n in counts)
     sizes = [total // shards + (k < total % shards) for k in range(shards)]
     matrix = communication_matrix([n for _, n in counts], sizes, seed)
-    ends = [{"part": part, "ends": np.cumsum(sent).tolist()} for (part, _), sent in zip(counts, matrix)]
-    pieces = spark.range(1).select(
-        F.inline(F.from_json(F.lit(json.dumps(ends)), "array<struct<part: bigint, ends: array<bigint>>>"))
-    )
+    drawn_rooms = json.dumps([{"block": block, "room": sent} for (block, _), sent in zip(counts, matrix)])
+    rooms = spark.range(1).select(F.inline(F.from_json(F.lit(drawn_rooms), "array<struct<block: bigint, room: array<bigint>>>")))
+    blocks = partitions.groupBy(in_block).agg(F.sort_array(F.collect_list(F.struct("part", "n"))).alias("parts")).join(rooms, "block")
+    pieces = stored(divided_blocks(blocks, seed), "shard-pieces")
+    if pieces.count() * shards <= BROADCAST_NUMBERS:
+        pieces = F.broadcast(pieces)
     lanes = max(1, math.ceil(total / (shards * LANE_ROWS)))
-    placed = permuted.join(F.broadcast(pieces), "part").select(
+    placed = permuted.join(pieces, "part").select(
         "row",
         "second",
         "part",

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from gridcube.llm import sharding
 
@@ -22,6 +23,33 @@ def test_hypergeometric_distribution():
     assert abs(np.mean(huge) - 10**6 / 11) < 100
 
 
+def test_column_draws_follow_the_distribution(spark):
+    uniform = ((F.col("id") + 0.5) / 7000).alias("u")
+    draws = spark.range(7000).select(uniform, *(F.lit(n).cast("long").alias(c) for c, n in (("good", 3), ("bad", 5), ("n", 4))))
+    found = Counter(r[0] for r in draws.select(sharding.drawn(F.col("good"), F.col("bad"), F.col("n"), F.col("u"))).collect())
+    assert found == {0: 500, 1: 3000, 2: 3000, 3: 500}
+    huge = spark.range(1, 200).select(sharding.drawn(F.lit(10**10), F.lit(10**11), F.lit(10**6), F.col("id") / 200).alias("k"))
+    values = [r["k"] for r in huge.collect()]
+    assert values == sorted(values) and abs(np.mean(values) - 10**6 / 11) < 10 and 250 < np.std(values) < 300
+
+
+def test_blocks_are_divided_exactly(spark):
+    parts, room = [5, 0, 17, 3, 40], [20, 0, 25, 20]
+    rows = [(list(enumerate(parts)), room)]
+    blocks = spark.createDataFrame(rows, "parts array<struct<part: bigint, n: bigint>>, room array<bigint>")
+    ends = {r["part"]: r["ends"] for r in sharding.divided_blocks(blocks, 1).collect()}
+    matrix = np.diff(np.array([ends[k] for k in range(5)]), axis=1, prepend=0)
+    assert (matrix >= 0).all() and matrix.sum(axis=1).tolist() == parts and matrix.sum(axis=0).tolist() == room
+
+
+def test_many_partitions_in_few_blocks_without_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "MATRIX_BLOCKS", 2)
+    monkeypatch.setattr(sharding, "BROADCAST_NUMBERS", 0)
+    rows = sharding.shuffle_into_shards(spark.range(0, 901, 1, 9), 4).collect()
+    assert sorted(r["id"] for r in rows) == list(range(901))
+    assert sorted(Counter(r["shard"] for r in rows).values()) == [225, 225, 225, 226]
+
+
 def test_sizes_and_slots(spark):
     df = spark.createDataFrame([(k // 3, None if k % 5 else "x", k) for k in range(1003)], "doc_id long, shard string, n long")
     rows = sharding.shuffle_into_shards(df, 7).collect()
