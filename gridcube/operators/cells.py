@@ -27,16 +27,16 @@ BLOCK_DAYS, BLOCKS = 16, 32
 BROADCAST_FILES = 2000
 
 
-def join_files(cells: DataFrame, files: DataFrame, keys: list[str]) -> DataFrame:
-    """Left join of cells, with their ``block``, to a table of one row per file.
+def join_files(cells: DataFrame, files: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+    """Join of cells, with their ``block``, to a table of one row per file.
 
     No join key names a file alone unless the table is broadcast: a large
     file's cells are matched block by block.
     """
     if files.limit(BROADCAST_FILES + 1).count() <= BROADCAST_FILES:
-        return cells.join(F.broadcast(files), keys, "left")
+        return cells.join(F.broadcast(files), keys, how)
     repeated = files.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))))
-    return cells.join(repeated, [*keys, "block"], "left")
+    return cells.join(repeated, [*keys, "block"], how)
 
 
 def with_block(cells: DataFrame) -> DataFrame:
@@ -86,10 +86,10 @@ def _checked(grid_cells: DataFrame, nc_variables: DataFrame, header_table: DataF
 
 
 def usable_keys(grid_cells: DataFrame, header_table: DataFrame) -> DataFrame:
-    """Path and variable of each raw row that can be curated."""
+    """Path, variable and day of each raw row that can be curated."""
     keys = grid_cells.select("path", "variable", "t", "y", "x")
     checked = join_files(with_block(keys), header_table.withColumn("has_header", F.lit(True)), ["path", "variable"])
-    return checked.where(quarantine_reason().isNull()).select("path", "variable")
+    return checked.where(quarantine_reason().isNull()).select("path", "variable", "t")
 
 
 def quarantine_cells(grid_cells: DataFrame, nc_variables: DataFrame) -> DataFrame:
@@ -149,7 +149,8 @@ def curate_cells(
 
 def selected_cells(curated: DataFrame, selection: DataFrame) -> DataFrame:
     """Curated cells of each file's selected data variable only."""
-    return curated.join(selection.select("path", "variable"), ["path", "variable"], "left_semi")
+    chosen = selection.select("path", "variable")
+    return join_files(with_block(curated), chosen, ["path", "variable"], "left_semi").drop("block")
 
 
 def late_corrections(grid_cells: DataFrame) -> DataFrame:
@@ -178,7 +179,7 @@ def missing_cells_report(grid_cells: DataFrame, nc_variables: DataFrame) -> Data
     """Per file, variable and day: counts of valid, fill and NaN cells."""
     latest = latest_delivery(grid_cells)
     h = headers(nc_variables).select("path", "variable", "fill_value")
-    c = latest.join(h, ["path", "variable"], "left")
+    c = join_files(with_block(latest), h, ["path", "variable"])
     v = F.col("value")
     nan = F.isnan(v)
     fill = ~nan & (v == F.col("fill_value")).eqNullSafe(True)
@@ -209,7 +210,7 @@ def file_completeness(grid_cells: DataFrame, nc_variables: DataFrame) -> DataFra
         F.get(F.col("shape"), 1).alias("ny"),
         F.get(F.col("shape"), 2).alias("nx"),
     )
-    cells = grid_cells.join(data.select("path", "variable").distinct(), ["path", "variable"], "left_semi")
+    cells = selected_cells(grid_cells, data.select("path", "variable").distinct())
     per_day = cells.groupBy("path", "variable", "t").agg(
         F.count_distinct("y", "x").alias("n_cells")
     )

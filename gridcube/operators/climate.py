@@ -64,6 +64,34 @@ def climate_indices(cells: DataFrame, nc_axes: DataFrame) -> DataFrame:
     return placed.select(*CELL, "lat", "lon", "n_valid", F.explode(indices).alias("i")).select(*CELL, "i.index_name", "lat", "lon", "n_valid", "i.value")
 
 
+def gap_free_series(cells: DataFrame, headers: DataFrame) -> DataFrame:
+    """Every day of each cell's temperatures, missing days on a straight line.
+
+    One row for each cell with a valid day, and each day that its file
+    declares. A missing day lies between the nearest valid days before and
+    after; before the first and after the last it stays null. ``gap_days`` is
+    the length of the unbroken run of missing days, 0 on valid days. Rain does
+    not run on from day to day, so only ``tasmin`` and ``tasmax`` are completed.
+    """
+    valid = cells.where(F.col("variable").isin("tasmin", "tasmax") & F.col("value").isNotNull())
+    series = valid.groupBy(*CELL).agg(F.sort_array(F.collect_list(F.struct("t", F.col("value").cast("double").alias("value")))).alias("days"))
+    placed = join_files(
+        series.withColumn("block", F.pmod("y", F.lit(BLOCKS)).cast("int")), headers.select("path", "variable", "nt_decl"), ["path", "variable"], "inner"
+    )
+
+    def edge(t: Column) -> Column:
+        return F.array(F.struct(t.cast("int").alias("t"), F.lit(None).cast("double").alias("value")))
+
+    # A stretch runs from one valid day to the next; the first begins before day 0.
+    stretches = F.arrays_zip(F.concat(edge(F.lit(-1)), "days").alias("left"), F.concat("days", edge(F.col("nt_decl"))).alias("right"))
+    each = placed.select(*CELL, F.explode(stretches).alias("s")).select(*CELL, "s.left", "s.right")
+    days = each.select(*CELL, "left", "right", F.explode(F.sequence(F.col("left.t"), F.col("right.t") - 1)).alias("t")).where("t >= 0")
+    start, length = F.col("left.value"), F.col("right.t") - F.col("left.t")
+    on_line = start + (F.col("right.value") - start) * ((F.col("t") - F.col("left.t")) / length)
+    known = F.col("t") == F.col("left.t")
+    return days.select(*CELL, "t", F.when(known, start).otherwise(on_line).alias("value"), F.when(known, 0).otherwise(length - 1).alias("gap_days"))
+
+
 def day_dates(nc_axes: DataFrame) -> DataFrame:
     """The date of each day of each file: (path, t, date).
 

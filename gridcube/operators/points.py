@@ -72,11 +72,15 @@ def nearest_cell(points: DataFrame, requests: DataFrame, grids: DataFrame, nc_ax
     )
 
 
-def sample_points(nearest: DataFrame, cells: DataFrame) -> DataFrame:
-    """Daily value of each request's nearest cell, no interpolation."""
-    n = broadcast_if_small(nearest.select("request_id", "path", "y", "x"), BROADCAST_POINT_ROWS)
+def sample_points(nearest: DataFrame, cells: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Daily value of each request's nearest cell, no interpolation.
+
+    ``extra`` columns of ``nearest`` are carried through.
+    """
+    extra = extra or []
+    n = broadcast_if_small(nearest.select("request_id", "path", "y", "x", *extra), BROADCAST_POINT_ROWS)
     # Below the latest-delivery aggregation, so that other cells never move.
     wanted = broadcast_if_small(nearest.select("path", "y", "x").distinct(), BROADCAST_POINT_ROWS)
     cells = cells.join(wanted, ["path", "y", "x"], "left_semi")
     j = cells.select("path", "t", "y", "x", "value").join(n, ["path", "y", "x"])
-    return j.select("request_id", "t", "value")
+    return j.select("request_id", "t", "value", *extra)

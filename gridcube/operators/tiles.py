@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcube.operators.catalog import grid_catalog
+from gridcube.operators.cells import join_files, with_block
 
 # Default number of tiles read by a dump request.
 DEFAULT_DUMP_TILES = 7
@@ -143,10 +144,11 @@ def to_tiles(cells: DataFrame, shapes: DataFrame) -> DataFrame:
 
     ``shapes`` gives (path, variable, ny, nx).
     """
-    c = cells.join(shapes, ["path", "variable"])
+    c = join_files(with_block(cells), shapes, ["path", "variable"], "inner")
     c = c.where((F.col("y") < F.col("ny")) & (F.col("x") < F.col("nx")))
     idx = (F.col("y") * F.col("nx") + F.col("x")).cast("int")
-    grouped = c.groupBy("path", "variable", "t", "ny", "nx").agg(
+    # A day has one block, so the join's partitions serve the grouping too.
+    grouped = c.groupBy("path", "variable", "block", "t", "ny", "nx").agg(
         F.collect_list(F.struct(idx.alias("idx"), F.col("value").alias("value"))).alias("entries")
     )
     size = (F.col("ny") * F.col("nx")).cast("int")

@@ -151,14 +151,14 @@ def first_tile(spark: SparkSession, folder: str) -> DataFrame:
     ws = Workspace(spark, folder)
     sel = ws.values
     t0 = sel.groupBy("path").agg(F.min("t").alias("t"))
-    return sel.join(t0, ["path", "t"], "left_semi").select("path", "t", "y", "x", "value")
+    return cells.join_files(cells.with_block(sel), t0, ["path", "t"], "left_semi").select("path", "t", "y", "x", "value")
 
 
 def north_up(spark: SparkSession, folder: str) -> DataFrame:
     """Image position of every cell: north at the top, west at the left."""
     ws = Workspace(spark, folder)
     g = ws.regular_grids.select("path", "dlat", "dlon", "ny", "nx")
-    c = ws.values.join(g, "path")
+    c = cells.join_files(cells.with_block(ws.values), g, ["path"], "inner")
     row = F.when(F.col("dlat") > 0, F.col("ny") - 1 - F.col("y")).otherwise(F.col("y"))
     col = F.when(F.col("dlon") > 0, F.col("x")).otherwise(F.col("nx") - 1 - F.col("x"))
     return c.select("path", "t", row.cast("int").alias("row"), col.cast("int").alias("col"), "value")
@@ -186,6 +186,12 @@ def climate_indices(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.written(climate.climate_indices(ws.curated_values, ws.raw.nc_axes), fresh_location(spark, "climate_indices"))
 
 
+def gap_free_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Each cell's daily temperatures with missing days bridged, written as a table."""
+    ws = Workspace(spark, folder)
+    return jobs.written(climate.gap_free_series(ws.curated_values, ws.headers), fresh_location(spark, "gap_free_series"))
+
+
 def monthly_grids(spark: SparkSession, folder: str) -> DataFrame:
     """Each cell's mean, least and greatest value by month, written as a table."""
     ws = Workspace(spark, folder)
@@ -324,6 +330,14 @@ def sample_points(spark: SparkSession, folder: str) -> DataFrame:
     return points.sample_points(ws.nearest, ws.values)
 
 
+def point_series_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily series at the point of each report request whose zone file fails."""
+    ws = Workspace(spark, folder)
+    failed = ws.status.where(F.col("status").isin("bad_zone_file", "no_zone")).select("request_id", "status")
+    placed = ws.nearest.join(failed, "request_id")
+    return points.sample_points(placed, ws.values, ["status", "lat", "lon"]).select("request_id", "t", "status", "lat", "lon", "value")
+
+
 # Tiles of the second layout -------------------------------------------
 
 

@@ -586,6 +586,12 @@ SELECT p.request_id, p.program,
        ELSE 'ok' END AS status
 FROM points p"""
 
+POINT_SERIES_REPORT_SQL = f"""
+WITH status AS ({REQUEST_STATUS_SQL}), nearest AS ({NEAREST_CELL_SQL}), series AS ({SAMPLE_POINTS_SQL})
+SELECT s.request_id, s.t, k.status, n.lat, n.lon, s.value
+FROM series s JOIN nearest n ON n.request_id = s.request_id
+JOIN status k ON k.request_id = s.request_id AND k.status IN ('bad_zone_file', 'no_zone')"""
+
 REGION_REPORT_SQL = _with(CATALOG_CTE, GRIDS_CTE, CURATED_CTE, ZONES_CTE, COVERAGE_CTE, POINTS_CTE, NEAREST_CTE) + f""",
 cov AS ({_coverage(False)}),
 rq AS (
@@ -645,6 +651,26 @@ UNION ALL SELECT path, variable, y, x, 'total_mm', lat, lon, n_valid, total FROM
 UNION ALL SELECT c.path, c.variable, c.y, c.x, 'longest_dry_spell', c.lat, c.lon, c.n_valid, CAST(coalesce(s.longest, 0) AS DOUBLE)
 FROM cell c LEFT JOIN spells s USING (path, variable, y, x) WHERE c.variable = 'pr'"""
 
+GAP_FREE_SERIES_SQL = _with(CATALOG_CTE, GRIDS_CTE, CURATED_CTE) + """,
+valid AS (
+  SELECT path, variable, y, x, t, CAST(value AS DOUBLE) AS v FROM curated WHERE value IS NOT NULL AND variable IN ('tasmin', 'tasmax')
+),
+days AS (
+  SELECT c.*, CAST(r.t AS INT) AS t, h.nt_decl AS nt FROM (SELECT DISTINCT path, variable, y, x FROM valid) c
+  JOIN headers h ON h.path = c.path AND h.variable = c.variable JOIN range(0, 4000) r(t) ON r.t < h.nt_decl
+),
+around AS (
+  SELECT d.*, v.v,
+         max(CASE WHEN v.v IS NOT NULL THEN d.t END) OVER before AS t0, max_by(v.v, CASE WHEN v.v IS NOT NULL THEN d.t END) OVER before AS v0,
+         min(CASE WHEN v.v IS NOT NULL THEN d.t END) OVER after AS t1, min_by(v.v, CASE WHEN v.v IS NOT NULL THEN d.t END) OVER after AS v1
+  FROM days d LEFT JOIN valid v ON v.path = d.path AND v.variable = d.variable AND v.y = d.y AND v.x = d.x AND v.t = d.t
+  WINDOW before AS (PARTITION BY d.path, d.variable, d.y, d.x ORDER BY d.t ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         after AS (PARTITION BY d.path, d.variable, d.y, d.x ORDER BY d.t ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+)
+SELECT path, variable, y, x, t, CASE WHEN v IS NOT NULL THEN v ELSE v0 + (v1 - v0) * (t - t0) / (t1 - t0) END AS value,
+       CAST(CASE WHEN v IS NOT NULL THEN 0 ELSE coalesce(t1, nt) - coalesce(t0, -1) - 1 END AS INT) AS gap_days
+FROM around"""
+
 DATES_CTE = """
 dates AS (
   SELECT path, idx AS t, DATE '1950-01-01' + CAST(floor(coord) AS INT) AS date FROM ax WHERE axis = 'time'
@@ -728,6 +754,8 @@ LEFT JOIN cov v ON v.zone_path = w.zone_path AND v.ordinal = w.ordinal AND v.pat
 LEFT JOIN colors k ON k.path = w.path AND k.y = yy.y AND k.x = xx.x"""
 
 ORACLES = {
+    "gap_free_series": GAP_FREE_SERIES_SQL,
+    "point_series_report": POINT_SERIES_REPORT_SQL,
     "grid_catalog": GRID_CATALOG_SQL,
     "select_variable": SELECT_VARIABLE_SQL,
     "fill_values": FILL_VALUES_SQL,

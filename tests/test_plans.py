@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
+import pytest
+
+from gridcube.operators import cells
 from gridcube.plans import queries
 
 
@@ -39,3 +44,19 @@ def test_cells_outside_zones_are_not_shuffled(spark, small):
     logical = df._jdf.queryExecution().optimizedPlan().toString()
     aggregate = logical.index("max_by(")
     assert "LeftSemi" in logical[aggregate:]
+
+
+@pytest.mark.parametrize("name", ["to_tiles", "north_up", "first_tile", "missing_cells_report"])
+def test_no_file_is_shuffled_into_one_task(spark, small, monkeypatch, name):
+    """With too many files to broadcast, cells still move by blocks of days."""
+    monkeypatch.setattr(cells, "BROADCAST_FILES", 0)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = getattr(queries, name)(spark, small)
+        plan = df._jdf.queryExecution().executedPlan()
+        joins = [line for line in plan.toString().splitlines() if "SortMergeJoin" in line or "ShuffledHashJoin" in line]
+        assert joins and all(re.search(r"\b(block|t)#", line) for line in joins), joins
+        assert df.count() > 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

@@ -61,3 +61,12 @@ def test_monthly_days_add_up(spark, small):
     dated = Workspace(spark, small).curated_values.join(climate.day_dates(catalog.distinct_axes(Workspace(spark, small).raw.nc_axes)), ["path", "t"])
     days = dated.groupBy("path", "variable", "y", "x").agg(F.count("*").alias("n"))
     assert months.exceptAll(days).isEmpty() and days.exceptAll(months).isEmpty()
+
+
+def test_gaps_are_bridged_on_a_straight_line(spark):
+    # Made-up cell: days 1, 2 and 5 of 8 have values, day 3 has a null and the rest no row.
+    rows = [("f", "tasmax", t, 0, 0, v) for t, v in ((1, 10.0), (2, 20.0), (3, None), (5, 50.0))] + [("f", "pr", 0, 0, 0, 1.0)]
+    cells = spark.createDataFrame(rows, "path string, variable string, t int, y int, x int, value float")
+    headers = spark.createDataFrame([("f", "tasmax", 8), ("f", "pr", 8)], "path string, variable string, nt_decl int")
+    found = sorted((r["t"], r["value"], r["gap_days"]) for r in climate.gap_free_series(cells, headers).collect())
+    assert found == [(0, None, 1), (1, 10.0, 0), (2, 20.0, 0), (3, 30.0, 2), (4, 40.0, 2), (5, 50.0, 0), (6, None, 2), (7, None, 2)]
