@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from gridcube.operators import cells
+from gridcube.operators import cells, zonal
 from gridcube.plans import queries
 
 
@@ -60,3 +61,23 @@ def test_no_file_is_shuffled_into_one_task(spark, small, monkeypatch, name):
         assert df.count() > 0
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_zone_windows_are_broadcast_as_runs(spark, monkeypatch):
+    """A window costs one row for each grid row, however many columns it has."""
+    counted = []
+    small_enough = zonal.broadcast_if_small
+    monkeypatch.setattr(zonal, "broadcast_if_small", lambda df, most: counted.append(df.count()) or small_enough(df, most))
+    windows = spark.createDataFrame([("z", 0, "f", 0, 999, 0, 4)], "zone_path string, ordinal int, path string, x_start int, x_stop int, y_start int, y_stop int")
+    cells = spark.createDataFrame([("f", 0, 2, 999, 1.5), ("f", 0, 2, 1000, 2.5)], "path string, t int, y int, x int, value float")
+    assert [tuple(r) for r in zonal.clip_to_envelope(windows, cells).collect()] == [("z", 0, "f", 0, 2, 999, 1.5)]
+    assert counted and max(counted) == 5
+
+
+def test_headers_of_many_files_are_broadcast_once(spark):
+    """Rows without arrays are not repeated for blocks of days once there are a few thousand files."""
+    files = spark.range(2500).select(F.col("id").cast("string").alias("path"), F.lit(1).alias("ny_decl"))
+    rows = cells.with_block(spark.createDataFrame([("7", 40)], "path string, t int"))
+    joined = cells.join_files(rows, files, ["path"])
+    assert "Generate" not in plan_of(joined)
+    assert [r["ny_decl"] for r in joined.collect()] == [1]
