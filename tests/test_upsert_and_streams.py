@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from compare import compare_rows
 from gridcube.plans import jobs
 from gridcube.plans.reference_sql import DESCRIBE_TILES_SQL, INGEST_CELLS_SQL
+from gridcube.plans.upsert import upsert
 from gridcube.sources.tables import Archive
 from gridcube.streaming import ingest
 
@@ -73,3 +74,24 @@ def test_curated_write_rerun_leaves_same_table(spark, small, scratch):
     assert compare_rows(again.table, small, INGEST_CELLS_SQL) == []
     reasons = {r["reason"] for r in again.quarantine.select("reason").distinct().collect()}
     assert reasons <= {"no_header", "outside_shape"}
+
+
+def test_upsert_writes_few_files_for_a_partition(spark, scratch):
+    """Days of one file stay together instead of each going to a task of its own."""
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        _upsert_twice(spark, scratch)
+    finally:
+        spark.conf.set(coalesce, "true")
+
+
+def _upsert_twice(spark, scratch):
+    rows = spark.range(400).selectExpr("concat('f', id % 4) AS path", "cast(id DIV 4 AS int) AS t", "id AS v", "1L AS at")
+    target = os.path.join(scratch, "table")
+    first = upsert(spark, target, rows, ["path", "t"], ["path"], "at", f"{scratch}/one", spread=["t"])
+    assert (first.inserted, first.replaced) == (400, 0)
+    later = rows.selectExpr("path", "t + 99 AS t", "-v AS v", "IF(path = 'f0', 2L, 1L) AS at")
+    second = upsert(spark, target, later, ["path", "t"], ["path"], "at", f"{scratch}/two", spread=["t"])
+    assert (second.inserted, second.replaced) == (396, 1)
+    assert len(spark.read.parquet(target).inputFiles()) <= 4 + int(spark.conf.get("spark.sql.shuffle.partitions"))
