@@ -8,7 +8,7 @@ read from one or a few rows, found by the statistics of the stored files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcube.operators.cells import join_files, with_block
@@ -19,18 +19,24 @@ EDGE = 4
 BLOCK_COLUMNS = ["path", "variable", "y_start", "x_start", "n_rows", "n_cols", "n_days", "values"]
 
 
+def block_starts(edge: int = EDGE) -> dict[str, Column]:
+    """The first row and column of the block that holds a cell."""
+    return {f"{c}_start": F.col(c) - F.pmod(F.col(c), F.lit(edge)) for c in ("y", "x")}
+
+
 def time_blocks(cells: DataFrame, headers: DataFrame, edge: int = EDGE) -> DataFrame:
     """Curated cells packed into blocks of ``edge`` by ``edge`` cells.
 
     ``headers`` gives each variable's declared shape. Missing and absent cells
-    are null. Rows are sorted for lookups by path, variable and place.
+    are null. Cells may come with their ``block_starts``.
     """
+    for name, start in block_starts(edge).items():
+        cells = cells if name in cells.columns else cells.withColumn(name, start)
     shaped = join_files(with_block(cells), headers.select("path", "variable", "nt_decl", "ny_decl", "nx_decl"), ["path", "variable"])
-    y_start, x_start = (F.col(c) - F.pmod(F.col(c), F.lit(edge)) for c in ("y", "x"))
     placed = shaped.select(
-        "path", "variable", "t", "y", "x", "value", y_start.alias("y_start"), x_start.alias("x_start"),
-        F.least(F.lit(edge), F.col("ny_decl") - y_start).cast("int").alias("n_rows"),
-        F.least(F.lit(edge), F.col("nx_decl") - x_start).cast("int").alias("n_cols"),
+        "path", "variable", "t", "y", "x", "value", "y_start", "x_start",
+        F.least(F.lit(edge), F.col("ny_decl") - F.col("y_start")).cast("int").alias("n_rows"),
+        F.least(F.lit(edge), F.col("nx_decl") - F.col("x_start")).cast("int").alias("n_cols"),
         F.col("nt_decl").cast("int").alias("n_days"),
     )
     place = ((F.col("y") - F.col("y_start")) * F.col("n_cols") + F.col("x") - F.col("x_start")) * F.col("n_days") + F.col("t")
