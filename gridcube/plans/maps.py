@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcube.operators import classes, render, windows
+from gridcube.operators.cells import BROADCAST_FILES, PLAIN_ROWS, tasks_for
 from gridcube.operators.tiles import scatter
 from gridcube.plans.workspace import Workspace
+from gridcube.session import broadcast_if_small
 
 KINDS = ("whole", "clipped", "masked")
 IMAGE_KEY = ["image", "zone_path", "ordinal", "path", "x_start"]
@@ -85,6 +87,9 @@ def day_frames(ws: Workspace, colors: DataFrame | None = None) -> DataFrame:
     zero = F.lit(0)
     row, col = windows.north_up_position(F.col("y"), F.col("x"), zero, F.col("ny") - 1, zero, F.col("nx") - 1)
     entry = F.struct((row * F.col("nx") + col).cast("int").alias("idx"), F.col("rgba").alias("value"))
-    packed = colored.join(grids, "path").groupBy("path", "t", "ny", "nx").agg(F.collect_list(entry).alias("entries"))
+    # Pixels are dealt before they are grouped: lists of parts of days would only fill memory.
+    placed = colored.join(broadcast_if_small(grids, BROADCAST_FILES * PLAIN_ROWS), "path").select("path", "t", "ny", "nx", entry.alias("entry"))
+    dealt = placed.repartition(tasks_for(ws.raw.grid_cells), "path", "t")
+    packed = dealt.groupBy("path", "t", "ny", "nx").agg(F.collect_list("entry").alias("entries"))
     dense = scatter(packed, F.col("ny") * F.col("nx"), "long")
     return dense.select("path", "t", F.col("ny").alias("height"), F.col("nx").alias("width"), F.transform("pixels", lambda p: F.coalesce(p, F.lit(0).cast("long"))).alias("pixels"))

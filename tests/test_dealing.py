@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridcube.operators import cells
+from gridcube.plans import maps, queries
 from gridcube.plans.workspace import Workspace
+from gridcube.streaming import ingest
 
 
 @pytest.fixture()
@@ -37,3 +39,27 @@ def test_reports_on_deliveries_take_more_tasks(spark, small, few_rows_a_task):
 def test_days_are_known_without_the_cells(spark, small):
     ws = Workspace(spark, small)
     assert sorted(ws.days.collect()) == sorted(ws.values.select("path", "variable", "t").distinct().collect())
+
+
+def test_map_frames_take_more_tasks(spark, small, few_rows_a_task):
+    tasks, whole = tasks_of(maps.day_frames(Workspace(spark, small)), "path", "t")
+    assert whole and tasks > 8
+
+
+def test_cells_of_touched_days_are_not_shuffled(spark):
+    table = spark.range(100).selectExpr("concat('f', id % 2) AS path", "cast(id DIV 10 AS int) AS t", "id AS value")
+    days = spark.createDataFrame([("f0", 1), ("f1", 3)], "path string, t int")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        found = ingest.of_days(table, days)
+        assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+        assert {r["value"] for r in found.collect()} == {10, 12, 14, 16, 18, 31, 33, 35, 37, 39}
+    finally:
+        spark.conf.set(threshold, before)
+
+
+def test_series_are_read_from_one_table(spark, small):
+    files = queries.series_report(spark, small).inputFiles()
+    assert files and all(f.endswith(".parquet") for f in files)
