@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridcube.operators import cells, zonal
 from gridcube.plans import queries
+from gridcube.plans.workspace import Workspace
 
 
 def plan_of(df) -> str:
@@ -81,3 +82,28 @@ def test_headers_of_many_files_are_broadcast_once(spark):
     joined = cells.join_files(rows, files, ["path"])
     assert "Generate" not in plan_of(joined)
     assert [r["ny_decl"] for r in joined.collect()] == [1]
+
+
+def test_many_zone_runs_leave_the_cells_where_they_lie(spark):
+    """With hundreds of thousands of runs, cells still meet their zones without a shuffle."""
+    places = spark.range(200_001).selectExpr("'z' AS zone_path", "cast(id % 1000 AS int) AS ordinal", "'f' AS path", "cast(id DIV 1000 AS int) AS y", "3 AS x")
+    cells = spark.createDataFrame([("f", 0, 2, 3, 1.5), ("f", 0, 200, 3, 2.5), ("f", 0, 2, 4, 3.5)], "path string, t int, y int, x int, value float")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        met = zonal.at_places(cells, places)
+        plan = met._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+        found = sorted((r["value"], r["ordinal"]) for r in met.collect())
+        assert found == [(1.5, k) for k in range(1000)] + [(2.5, 0)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+@pytest.mark.parametrize("registration", ["center", "shifted"])
+def test_statistics_from_runs_equal_those_from_cells(spark, medium, registration):
+    ws = Workspace(spark, medium)
+    of_cells, of_runs = (zonal.zonal_daily_stats(c(registration), ws.values, ws.days) for c in (ws.coverage, ws.coverage_runs))
+    key = ["zone_path", "ordinal", "path", "t", "n_covered", "n_valid", "zone_min", "zone_max"]
+    rows = sorted(map(str, of_runs.select(*key).collect()))
+    assert rows and rows == sorted(map(str, of_cells.select(*key).collect()))
