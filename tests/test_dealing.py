@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridcube.operators import cells
-from gridcube.plans import maps, queries
+from gridcube.plans import maps, queries, upsert
 from gridcube.plans.workspace import Workspace
 from gridcube.streaming import ingest
 
@@ -60,6 +60,20 @@ def test_cells_of_touched_days_are_not_shuffled(spark):
         spark.conf.set(threshold, before)
 
 
+def test_rows_of_touched_partitions_are_not_shuffled(spark):
+    table = spark.range(40).selectExpr("concat('f', id % 4) AS path", "id AS value")
+    updates = spark.createDataFrame([("f1", 7), ("f1", 8), ("f9", 9)], "path string, value long")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        found = upsert.touched_rows(table, updates, ["path"])
+        assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+        assert {r["value"] for r in found.collect()} == set(range(1, 40, 4))
+    finally:
+        spark.conf.set(threshold, before)
+
+
 def test_series_are_read_from_one_table(spark, small):
     files = queries.series_report(spark, small).inputFiles()
     assert files and all(f.endswith(".parquet") for f in files)
