@@ -36,6 +36,21 @@ def test_reports_on_deliveries_take_more_tasks(spark, small, few_rows_a_task):
         assert tasks_of(rows, *cells.DAY)[0] > 8
 
 
+def test_large_files_are_read_in_small_parts(spark, scratch):
+    settings = {"spark.sql.files.maxPartitionBytes": "128m", "spark.sql.files.minPartitionNum": "1"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        rows = spark.range(4_000_000).select(F.rand(1).alias("value")).coalesce(1)
+        rows.write.option("parquet.block.size", 1 << 20).parquet(f"{scratch}/grid_cells.parquet")
+        read = Workspace(spark, scratch).raw.grid_cells.groupBy(F.spark_partition_id()).count().collect()
+        assert sum(r["count"] for r in read) == 4_000_000 and max(r["count"] for r in read) < 2_000_000
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def test_days_are_known_without_the_cells(spark, small):
     ws = Workspace(spark, small)
     assert sorted(ws.days.collect()) == sorted(ws.values.select("path", "variable", "t").distinct().collect())
