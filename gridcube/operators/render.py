@@ -3,8 +3,8 @@
 Pixels arrive as rows (image key, row, col, rgba). ``render_png`` groups
 them by image and encodes each group in one task with NumPy and zlib
 (``applyInPandas``): an image is bounded by its grid's size, and many images
-render in parallel. ``write_images`` is a Python data source whose writer
-runs on the executors and writes one file per image.
+render in parallel. ``write_files`` is a Python data source whose writer
+runs on the executors and writes one file per image or list.
 """
 
 from __future__ import annotations
@@ -116,43 +116,53 @@ class _WriteDone(WriterCommitMessage):
         self.count = count
 
 
-class _ImageFileWriter(DataSourceWriter):
+class _FileWriter(DataSourceWriter):
     def __init__(self, folder: str):
         self.folder = folder
 
     def write(self, iterator):
         filesystem, root = open_folder(self.folder)
-        filesystem.create_dir(root, recursive=True)
+        made = None
         n = 0
         for row in iterator:
-            with filesystem.open_output_stream(f"{root}/{row['name']}") as out:
-                out.write(bytes(row["png"]))
+            target = f"{root}/{row['name']}"
+            parent = target.rpartition("/")[0]
+            if parent != made:
+                filesystem.create_dir(parent, recursive=True)
+                made = parent
+            with filesystem.open_output_stream(target) as out:
+                out.write(bytes(row["content"]))
             n += 1
         return _WriteDone(n)
 
 
-class ImageFiles(DataSource):
-    """Writes rows (name string, png binary) to ``<path>/<name>``, overwriting."""
+class NamedFiles(DataSource):
+    """Writes rows (name string, content binary) to ``<path>/<name>``, overwriting."""
 
     @classmethod
     def name(cls) -> str:
-        return "gridcube_images"
+        return "gridcube_files"
 
     def schema(self) -> str:
-        return "name string, png binary"
+        return "name string, content binary"
 
     def writer(self, schema, overwrite: bool) -> DataSourceWriter:
-        return _ImageFileWriter(self.options["path"])
+        return _FileWriter(self.options["path"])
 
 
-def write_images(spark: SparkSession, images: DataFrame, folder: str) -> None:
-    """Write each (name, png) row to ``folder/name`` from the executors."""
-    spark.dataSource.register(ImageFiles)
-    images.select("name", "png").write.format(ImageFiles.name()).mode("append").option(
+def write_files(spark: SparkSession, files: DataFrame, folder: str) -> None:
+    """Write each (name, content) row to ``folder/name`` from the executors; names may have subfolders."""
+    spark.dataSource.register(NamedFiles)
+    files.select("name", "content").write.format(NamedFiles.name()).mode("append").option(
         "path", folder
     ).save()
 
 
+def write_images(spark: SparkSession, images: DataFrame, folder: str) -> None:
+    """Write each (name, png) row to ``folder/name`` from the executors."""
+    write_files(spark, images.select("name", F.col("png").alias("content")), folder)
+
+
 def image_names(images: DataFrame, parts: list[str], suffix: str = ".png") -> DataFrame:
     """Add a file name built from key columns, joined with underscores.
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from gridcube.operators import blocks, catalog, climate
-from gridcube.plans import queries
+from gridcube.plans import queries, report
 from gridcube.plans.workspace import Workspace
 
 
@@ -70,3 +71,14 @@ def test_gaps_are_bridged_on_a_straight_line(spark):
     headers = spark.createDataFrame([("f", "tasmax", 8), ("f", "pr", 8)], "path string, variable string, nt_decl int")
     found = sorted((r["t"], r["value"], r["gap_days"]) for r in climate.gap_free_series(cells, headers).collect())
     assert found == [(0, None, 1), (1, 10.0, 0), (2, 20.0, 0), (3, 30.0, 2), (4, 40.0, 2), (5, 50.0, 0), (6, None, 2), (7, None, 2)]
+
+
+def test_each_list_is_one_file_and_nothing_else(spark, scratch):
+    rows = [(r, name, t, None if t == 3 else r + t / 4) for r in (7, 8) for name in ("MINS", "MEANS") for t in (10, 3, 0, 2)]
+    series = spark.createDataFrame(rows, "request_id long, series string, t int, value double")
+    report.write_series(series, f"{scratch}/lists")
+    files = {str(f.relative_to(f"{scratch}/lists")): f.read_text() for f in Path(f"{scratch}/lists").rglob("*") if f.is_file()}
+    assert set(files) == {f"request_id={r}/series={name}/values.csv" for r in (7, 8) for name in ("MINS", "MEANS")}
+    assert files["request_id=7/series=MINS/values.csv"].splitlines() == ["t,value", "0,7.0", "2,7.5", "3,", "10,9.5"]
+    back = spark.read.csv(f"{scratch}/lists", header=True, schema="t int, value double, request_id long, series string").select(*series.columns)
+    assert sorted(back.collect(), key=str) == sorted(series.collect(), key=str)
